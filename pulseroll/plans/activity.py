@@ -47,11 +47,11 @@ def _prepare(events: DataFrame, options: ActivityOptions) -> DataFrame:
 
 def slice_events(feed: DataFrame, messages: DataFrame, first: dt.date | str | None,
                  last: dt.date | str | None = None, options: ActivityOptions = DEFAULT,
-                 days: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                 days: list[dt.date] | None = None) -> tuple[DataFrame, DataFrame]:
     """Both event tables restricted to the report days, with ``event_date``.
 
     ``first``/``last`` select a contiguous range (pushed into the scan); ``days``
-    selects an explicit set of dates; with neither, every day is kept.
+    selects an explicit list of dates; with neither, every day is kept.
     """
     feed, messages = _prepare(feed, options), _prepare(messages, options)
     if days is not None:
@@ -64,7 +64,7 @@ def slice_events(feed: DataFrame, messages: DataFrame, first: dt.date | str | No
 
 def user_activity(feed: DataFrame, messages: DataFrame, first: dt.date | str | None,
                   last: dt.date | str | None = None, options: ActivityOptions = DEFAULT,
-                  days: DataFrame | None = None) -> DataFrame:
+                  days: list[dt.date] | None = None) -> DataFrame:
     """The per-user table (T3) for the selected days."""
     f, m = slice_events(feed, messages, first, last, options, days)
     feed_daily = activity.feed_user_daily(f)
@@ -75,7 +75,7 @@ def user_activity(feed: DataFrame, messages: DataFrame, first: dt.date | str | N
 
 def segment_base(feed: DataFrame, messages: DataFrame, first: dt.date | str | None,
                  last: dt.date | str | None = None, options: ActivityOptions = DEFAULT,
-                 days: DataFrame | None = None) -> DataFrame:
+                 days: list[dt.date] | None = None) -> DataFrame:
     """The summed segment base that both summaries derive from."""
     return summaries.segment_base(user_activity(feed, messages, first, last, options, days))
 

@@ -81,11 +81,32 @@ def all_days(events: DataFrame, zone: str = UTC, time_col: str = "time") -> Data
     return with_event_date(events, zone, time_col)
 
 
-def on_days(events: DataFrame, days: DataFrame, zone: str = UTC,
+def day_runs(days: list[dt.date]) -> list[tuple[dt.date, dt.date]]:
+    """Sorted distinct ``days`` merged into runs of consecutive dates ``(first, last)``."""
+    runs: list[tuple[dt.date, dt.date]] = []
+    for d in sorted(set(days)):
+        if runs and (d - runs[-1][1]).days == 1:
+            runs[-1] = (runs[-1][0], d)
+        else:
+            runs.append((d, d))
+    return runs
+
+
+def on_days(events: DataFrame, days: list[dt.date], zone: str = UTC,
             time_col: str = "time") -> DataFrame:
-    """Events of the dates listed in the one-column DataFrame ``days`` (``event_date``)."""
-    return with_event_date(events, zone, time_col).join(
-        days.select("event_date").distinct(), "event_date", "left_semi")
+    """Events on any of the dates ``days``, with ``event_date``.
+
+    Consecutive dates are merged into instant ranges and OR-ed, so the filter
+    still reaches the Parquet scan.
+    """
+    runs = day_runs(days)
+    if not runs:
+        return with_event_date(events.where(F.lit(False)), zone, time_col)
+    cond = None
+    for first, last in runs:
+        c = in_days(time_col, first, last, zone)
+        cond = c if cond is None else cond | c
+    return with_event_date(events.where(cond), zone, time_col)
 
 
 def require_columns(df: DataFrame, *names: str) -> None:
