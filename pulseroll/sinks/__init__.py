@@ -1,7 +1 @@
 """Sinks: day-partitioned output tables and relational databases."""
-
-from pulseroll.sinks.tables import (TableSpec, append, copies, create_if_missing, long_table,
-                                    read, replace_day, replace_days, wide_table)
-
-__all__ = ["TableSpec", "append", "copies", "create_if_missing", "long_table", "read",
-           "replace_day", "replace_days", "wide_table"]

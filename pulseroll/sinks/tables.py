@@ -72,14 +72,17 @@ def create_if_missing(spark: SparkSession, spec: TableSpec) -> None:
 
 
 def _checked(df: DataFrame, spec: TableSpec, order: list[str]) -> DataFrame:
-    """Select ``order`` by name, cast to declared types, failing the write on any NULL."""
-    declared = {f.name: f.dataType for f in spec.schema.fields}
+    """Select ``order`` by name, cast to declared types, failing the write on a NULL
+    in any column the schema declares non-nullable."""
+    fields = {f.name: f for f in spec.schema.fields}
     cols = []
     for name in order:
-        c = F.col(name).cast(declared[name])
-        msg = f"NULL in {spec.name}.{name}"
-        cols.append(F.when(c.isNull(), F.raise_error(F.lit(msg)).cast(declared[name]))
-                    .otherwise(c).alias(name))
+        dtype = fields[name].dataType
+        c = F.col(name).cast(dtype)
+        if not fields[name].nullable:
+            msg = f"NULL in {spec.name}.{name}"
+            c = F.when(c.isNull(), F.raise_error(F.lit(msg)).cast(dtype)).otherwise(c)
+        cols.append(c.alias(name))
     return df.select(*cols)
 
 
@@ -134,18 +137,24 @@ def copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: str = PARTITION) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_by: str | list[str] = PARTITION
+                      ) -> None:
     """Write ``df`` as Parquet under ``path`` partitioned by ``partition_by``.
 
     Dynamic partition overwrite: exactly the partitions present in ``df`` are
     replaced, every other partition already stored is kept.
     """
+    parts = [partition_by] if isinstance(partition_by, str) else list(partition_by)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_by).parquet(path))
+     .partitionBy(*parts).parquet(path))
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType,
-                     partition_by: str = PARTITION) -> DataFrame:
-    """Read a folder written by :func:`write_partitioned` with the given data schema."""
-    full = T.StructType([*schema.fields, T.StructField(partition_by, T.DateType(), True)])
+                     partitions: T.StructType | None = None) -> DataFrame:
+    """Read a folder written by :func:`write_partitioned` with the given data schema.
+
+    ``partitions`` declares the partition columns (default: ``event_date DATE``).
+    """
+    parts = partitions or T.StructType([T.StructField(PARTITION, T.DateType(), True)])
+    full = T.StructType([*schema.fields, *parts.fields])
     return spark.read.schema(full).parquet(path)
