@@ -137,8 +137,8 @@ def profile_conflicts_daily(feed: DataFrame, messages: DataFrame) -> DataFrame:
     out = []
     for service, df in _tagged(feed, messages):
         profiles = (df.where(F.col("user_id").isNotNull())
-                    .withColumn("event_date", event_date("time"))
-                    .groupBy("event_date", "user_id", *schemas.PROFILE).agg()
+                    .select(event_date("time").alias("event_date"), "user_id", *schemas.PROFILE)
+                    .distinct()
                     .groupBy("event_date", "user_id").agg(F.count(F.lit(1)).alias("profiles"))
                     .where(F.col("profiles") >= 2))
         out.append(profiles.select(F.lit(service).alias("service"), "event_date", "user_id",

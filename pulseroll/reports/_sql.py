@@ -34,9 +34,9 @@ def reference_sql(name: str, **params: object) -> str:
     if "day" in values:
         values.setdefault("first", values["day"])
         values.setdefault("last", values["day"])
-    activity = Template(_text("user_activity_daily")).substitute(values)
-    values["user_activity"] = activity
-    values["segment_base"] = Template(_text("segment_base")).substitute(values)
+    if "first" in values:
+        values["user_activity"] = Template(_text("user_activity_daily")).substitute(values)
+        values["segment_base"] = Template(_text("segment_base")).substitute(values)
     return Template(_text(name)).substitute(values)
 
 

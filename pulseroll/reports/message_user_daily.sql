@@ -1,8 +1,7 @@
--- Messenger metrics of users who both sent and received on the UTC report day.
+-- Messenger metrics of users who both sent and received on the UTC report days.
 WITH m AS (
   SELECT *, CAST(time AT TIME ZONE 'UTC' AS DATE) AS event_date FROM message_actions
-  WHERE time >= TIMESTAMPTZ '${day} 00:00:00+00'
-    AND time < TIMESTAMPTZ '${day} 00:00:00+00' + INTERVAL 1 DAY),
+  WHERE CAST(time AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '${first}' AND DATE '${last}'),
 sent AS (
   SELECT event_date, user_id, gender, os, age,
          count(reciever_id) AS messages_sent, count(DISTINCT reciever_id) AS users_sent

@@ -1,9 +1,8 @@
--- Recipient side of the messenger extract for one UTC report day.
+-- Recipient side of the messenger extract for the UTC report days.
 SELECT CAST(time AT TIME ZONE 'UTC' AS DATE) AS event_date, reciever_id AS user_id,
        CAST(count(user_id) AS BIGINT) AS messages_received,
        CAST(count(DISTINCT user_id) AS BIGINT) AS users_received
 FROM message_actions
-WHERE time >= TIMESTAMPTZ '${day} 00:00:00+00'
-  AND time < TIMESTAMPTZ '${day} 00:00:00+00' + INTERVAL 1 DAY
+WHERE CAST(time AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '${first}' AND DATE '${last}'
   AND reciever_id IS NOT NULL
 GROUP BY 1, reciever_id
