@@ -48,19 +48,18 @@ def write_days(spark: SparkSession, base: DataFrame, wide: TableSpec, long: Tabl
                days: Iterable[dt.date], mode: str = REPLACE_DAY) -> None:
     """Write both summaries of each of ``days`` from a persisted segment ``base``.
 
-    The two summaries are small and cached for the loop, so each day's write
-    only filters cached rows, whatever the number of days.
+    Replacing writes all days with rows in one job per table and clears days
+    without rows; appending writes day by day.
     """
-    level = StorageLevel.MEMORY_AND_DISK
-    segment = summaries.segment_daily(base).repartition("event_date").persist(level)
-    dimension = summaries.dimension_daily(base).repartition("event_date").persist(level)
-    try:
-        for day in sorted(set(days)):
-            _write(spark, wide, segment, day, mode)
-            _write(spark, long, dimension, day, mode)
-    finally:
-        segment.unpersist()
-        dimension.unpersist()
+    days = sorted(set(days))
+    segment, dimension = summaries.segment_daily(base), summaries.dimension_daily(base)
+    if mode == REPLACE_DAY:
+        sink.replace_days(spark, wide, segment, days)
+        sink.replace_days(spark, long, dimension, days)
+        return
+    for day in days:
+        _write(spark, wide, segment, day, mode)
+        _write(spark, long, dimension, day, mode)
 
 
 def run_daily(spark: SparkSession, feed: DataFrame, messages: DataFrame, wide: TableSpec,

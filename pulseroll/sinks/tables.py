@@ -10,7 +10,8 @@ as it is written, since Parquet tables do not enforce NOT NULL themselves.
   a static overwrite that leaves exactly the given rows for D, clears D when
   there are none, and touches no other day, so reruns are idempotent.
 * :func:`replace_days` does the same for a set of days from one (small,
-  persisted) result, one static overwrite per day.
+  persisted) result: one dynamic-partition overwrite for the days with rows,
+  and a clearing static overwrite for each day without.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterable
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -114,20 +116,47 @@ def replace_day(spark: SparkSession, spec: TableSpec, df: DataFrame, day: dt.dat
         spark.catalog.dropTempView(view)
 
 
+@contextmanager
+def _session_setting(spark: SparkSession, key: str, value: str):
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 def replace_days(spark: SparkSession, spec: TableSpec, df: DataFrame,
                  days: Iterable[dt.date]) -> None:
     """Replace every day of ``days`` with ``df``'s rows of that day (empty days are cleared).
 
-    ``df`` is persisted for the loop, so its plan runs once however many days
-    are written; it should be a summary, not raw events.
+    The days that have rows are replaced by one dynamic-partition ``INSERT
+    OVERWRITE``; days without rows get a static overwrite that clears them.
+    ``df`` is persisted meanwhile, so its plan runs once; it should be a
+    summary, not raw events.
     """
     days = sorted(set(days))
     if not days:
         return
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = df.where(F.col(PARTITION).isin(days)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        present = {r[0] for r in cached.select(PARTITION).distinct().collect()}
+        if present:
+            view = _view(_checked(cached, spec, [*spec.data_columns, PARTITION]))
+            cols = ", ".join(f"`{c}`" for c in [*spec.data_columns, PARTITION])
+            try:
+                with _session_setting(spark, "spark.sql.sources.partitionOverwriteMode",
+                                      "dynamic"):
+                    spark.sql(f"INSERT OVERWRITE TABLE {spec.name} PARTITION (`{PARTITION}`) "
+                              f"SELECT {cols} FROM {view}")
+            finally:
+                spark.catalog.dropTempView(view)
         for day in days:
-            replace_day(spark, spec, cached, day)
+            if day not in present:
+                replace_day(spark, spec, cached, day)
     finally:
         cached.unpersist()
 
