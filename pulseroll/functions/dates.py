@@ -53,7 +53,7 @@ def unix_day(ts: Column, zone: str = UTC) -> Column:
 
 
 def event_date(ts: Column | str, zone: str = UTC) -> Column:
-    """Local calendar date of the instant ``ts`` in ``zone`` (F1, ``toDate``)."""
+    """Local calendar date of the instant ``ts`` in ``zone`` (``toDate``)."""
     col = F.col(ts) if isinstance(ts, str) else ts
     return F.date_from_unix_date(unix_day(col, zone))
 
@@ -70,7 +70,7 @@ def in_days(ts: Column | str, first: dt.date | str, last: dt.date | str | None =
 
 
 def report_day(as_of: dt.date | str | None = None) -> dt.date:
-    """The report day of a run: the day before ``as_of`` (F2, ``yesterday()``).
+    """The report day of a run: the day before ``as_of`` (``yesterday()``).
 
     ``as_of`` defaults to the current UTC date and is resolved once per run, so
     both services and both outputs of a run always share one day.

@@ -1,6 +1,6 @@
-"""Profile settlement and labelling (F3 to F5).
+"""Profile settlement and labelling.
 
-The default rules reproduce the reference job exactly: the feed's value wins
+The default rules are those of the established daily reports: the feed's value wins
 column by column; gender code 1 is 'male' and anything else, a missing code
 included, is 'female'; ages fall into fixed bands where the first upper bound
 that the age is below wins, and a missing age fails every comparison and lands
@@ -23,14 +23,14 @@ MALE, FEMALE, UNKNOWN = "male", "female", "unknown"
 
 
 def settle(primary: Column, fallback: Column) -> Column:
-    """The primary side's value where present, else the fallback's (F3)."""
+    """The primary side's value where present, else the fallback's."""
     return F.coalesce(primary, fallback)
 
 
 def gender_label(code: Column, unknown: str | None = None) -> Column:
-    """Gender code to label (F4).
+    """Gender code to label.
 
-    With ``unknown=None`` (the reference rule) 1 is 'male' and everything else is
+    With ``unknown=None`` (the default rule) 1 is 'male' and everything else is
     'female'. With a label, 0 is 'female' and any other code or NULL gets it.
     """
     if unknown is None:
@@ -40,9 +40,9 @@ def gender_label(code: Column, unknown: str | None = None) -> Column:
 
 def age_band(age: Column, bounds: Sequence[int] = AGE_BOUNDS,
              labels: Sequence[str] = AGE_LABELS, unknown: str | None = None) -> Column:
-    """Age in years to band label (F5); the first bound the age is below wins.
+    """Age in years to band label; the first bound the age is below wins.
 
-    With ``unknown=None`` a NULL age lands in the last band, as in the reference.
+    With ``unknown=None`` a NULL age lands in the last band.
     """
     if len(labels) != len(bounds) + 1:
         raise ValueError("need exactly one more label than bounds")

@@ -1,10 +1,10 @@
-"""Per-user daily activity (T1 to T3).
+"""Per-user daily activity.
 
 All operators take events that already carry ``event_date`` (see
 :func:`pulseroll.sources.day_slice`) and key every grouping and join by it, so
 one call can cover one day or a whole range without mixing days.
 
-Aggregation always happens before the joins, as in the reference: both sides
+Aggregation always happens before the joins, which the results depend on: both sides
 of each join hold at most a handful of rows per user and day, so a heavy
 account never fans a join out. Heavy keys in the aggregations are absorbed by
 map-side partial aggregation; exact distinct counts are planned by Spark as an
@@ -26,7 +26,7 @@ _PROFILE = list(schemas.PROFILE)
 
 
 def feed_user_daily(feed: DataFrame, like: str = LIKE, view: str = VIEW) -> DataFrame:
-    """Likes and views per day, user and logged profile (T1: A1).
+    """Likes and views per day, user and logged profile.
 
     NULL is a value of its own in every grouping column, actions are compared
     exactly, and a group with only other actions still appears with zeros.
@@ -78,9 +78,9 @@ def messages_received_daily(messages: DataFrame, approx_rsd: float | None = None
 
 def message_user_daily(messages: DataFrame, how: str = "inner",
                        approx_rsd: float | None = None) -> DataFrame:
-    """Messenger metrics per day, user and sender profile (T2: A2, A3, J1).
+    """Messenger metrics per day, user and sender profile.
 
-    ``how='inner'`` is the reference rule: only users who both sent and received
+    ``how='inner'`` is the default rule: only users who both sent and received
     that day survive. ``how='full'`` keeps senders who received nothing and
     recipients who sent nothing (those get NULL profile and sent metrics).
     A user with two sender profiles gets the received counts on both rows.
@@ -107,7 +107,7 @@ def message_edges_daily(messages: DataFrame) -> DataFrame:
 def user_activity_daily(feed_daily: DataFrame, message_daily: DataFrame,
                         unknown_gender: str | None = None,
                         unknown_age: str | None = None) -> DataFrame:
-    """Both services per user, with one settled and labelled profile (T3: J2, F3-F5).
+    """Both services per user, with one settled and labelled profile.
 
     A full outer match on (event_date, user_id): every feed row pairs with every
     messenger row of the same user and day, and unmatched rows stay alone (a

@@ -1,4 +1,4 @@
-"""Wide and long daily summaries (T4, T6 to T9: A4, A5, P3 to P5, U1, O1).
+"""Wide and long daily summaries.
 
 Both summaries are derived from one *segment base*: the per-user activity rows
 summed by (event_date, gender, os, age) with NULL os kept as a group. The base
@@ -35,7 +35,7 @@ def segment_base(activity: DataFrame) -> DataFrame:
 
 
 def segment_daily(base: DataFrame) -> DataFrame:
-    """Wide summary: one row per day x gender x os x age band, NULL os left out (T4)."""
+    """Wide summary: one row per day x gender x os x age band, NULL os left out."""
     return (
         base.where(F.col("os").isNotNull())
         .groupBy(*schemas.SEGMENT_KEY)
@@ -45,7 +45,7 @@ def segment_daily(base: DataFrame) -> DataFrame:
 
 
 def summary_by_dimension(base: DataFrame, dim: str) -> DataFrame:
-    """Long summary of one dimension: metric is its name, metric_value its value (A5)."""
+    """Long summary of one dimension: metric is its name, metric_value its value."""
     if dim not in schemas.DIMS:
         raise ValueError(f"unknown dimension {dim!r}")
     return (
@@ -57,7 +57,7 @@ def summary_by_dimension(base: DataFrame, dim: str) -> DataFrame:
 
 
 def dimension_daily(base: DataFrame, dims: Sequence[str] = schemas.DIMS) -> DataFrame:
-    """Long summary: the blocks of ``dims`` stacked, with no grand total (T9, U1).
+    """Long summary: the blocks of ``dims`` stacked, with no grand total.
 
     Equivalent to ``GROUPING SETS ((event_date, gender), (event_date, os),
     (event_date, age))`` with NULL values dropped per set.
@@ -72,7 +72,7 @@ def dimension_daily(base: DataFrame, dims: Sequence[str] = schemas.DIMS) -> Data
 
 
 def dimension_daily_ordered(long: DataFrame, dims: Sequence[str] = schemas.DIMS) -> DataFrame:
-    """The long summary in display order with a 1-based ``position`` (O1).
+    """The long summary in display order with a 1-based ``position``.
 
     Blocks come in the order of ``dims``; within a block rows are ordered by day
     and then ``metric_value`` by Unicode code point.

@@ -1,7 +1,7 @@
 """Composed plans from event tables to the per-user table and the summaries.
 
 :class:`ActivityOptions` gathers the rule switches. The defaults reproduce the
-reference job; every other setting is an explicit, opt-in correction.
+established daily rules; every other setting is an explicit, opt-in correction.
 """
 
 from __future__ import annotations
@@ -21,10 +21,10 @@ class ActivityOptions:
     """How the per-user table is built.
 
     zone: calendar zone of the day boundaries.
-    messages_how: 'inner' keeps only users who both sent and received (reference);
+    messages_how: 'inner' keeps only users who both sent and received (default);
         'full' keeps every sender and recipient.
-    unknown_gender / unknown_age: label for codes the reference folds into
-        'female' / '60+' (None keeps the reference rule).
+    unknown_gender / unknown_age: label for codes the default rules fold into
+        'female' / '60+' (None keeps the default rule).
     deduplicate: drop redelivered identical rows from both event tables first.
     approx_rsd: relative standard deviation for approximate distinct peers.
     """
@@ -65,7 +65,7 @@ def slice_events(feed: DataFrame, messages: DataFrame, first: dt.date | str | No
 def user_activity(feed: DataFrame, messages: DataFrame, first: dt.date | str | None,
                   last: dt.date | str | None = None, options: ActivityOptions = DEFAULT,
                   days: list[dt.date] | None = None) -> DataFrame:
-    """The per-user table (T3) for the selected days."""
+    """The per-user table for the selected days."""
     f, m = slice_events(feed, messages, first, last, options, days)
     feed_daily = activity.feed_user_daily(f)
     message_daily = activity.message_user_daily(m, options.messages_how, options.approx_rsd)

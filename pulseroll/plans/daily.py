@@ -1,11 +1,11 @@
-"""The daily job (T11) and the jobs built on it: backfills, request replays and
+"""The daily job and the jobs built on it: backfills, request replays and
 reprocessing of days that received late rows.
 
 A run resolves its report day once, computes the segment base for that day in
 one pass over both event tables, persists that small base, and writes both
 summaries from it. ``replace_day`` (the default) makes every write idempotent,
 so a retry, a rerun or a restart after a stop at any point converges to one
-copy of the day; ``append`` reproduces the reference's plain loads.
+copy of the day; ``append`` gives plain loads, where a rerun duplicates the day.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ MODES = (REPLACE_DAY, APPEND)
 
 
 def create_summary_tables(spark: SparkSession, wide: TableSpec, long: TableSpec) -> None:
-    """Create both summary tables unless they exist (S4); repeating it is harmless."""
+    """Create both summary tables unless they exist; repeating it is harmless."""
     sink.create_if_missing(spark, wide)
     sink.create_if_missing(spark, long)
 

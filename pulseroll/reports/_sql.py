@@ -13,7 +13,7 @@ from importlib import resources
 from string import Template
 
 # Rule settings of the per-user table as SQL fragments; the defaults are the
-# reference rules.
+# default rules.
 ACTIVITY_DEFAULTS = {
     "zone": "UTC",
     "feed_source": "feed_actions",

@@ -1,11 +1,11 @@
-"""Day-partitioned output tables (S4, S5) with append and replace-a-day writes.
+"""Day-partitioned output tables with append and replace-a-day writes.
 
 Tables are catalog tables stored as Parquet and partitioned by ``event_date``.
 Writes select columns by name in the table's own order (a partitioned table
 keeps its partition column last), and every value is checked to be non-null
 as it is written, since Parquet tables do not enforce NOT NULL themselves.
 
-* :func:`append` adds rows, as the reference's loads do; a rerun duplicates.
+* :func:`append` adds rows (plain loads); a rerun duplicates.
 * :func:`replace_day` runs ``INSERT OVERWRITE ... PARTITION (event_date = D)``,
   a static overwrite that leaves exactly the given rows for D, clears D when
   there are none, and touches no other day, so reruns are idempotent.
@@ -94,7 +94,7 @@ def read(spark: SparkSession, spec: TableSpec) -> DataFrame:
 
 
 def append(spark: SparkSession, spec: TableSpec, df: DataFrame) -> None:
-    """Append ``df`` to the table (S5): stored rows are never changed."""
+    """Append ``df`` to the table: stored rows are never changed."""
     order = spark.table(spec.name).columns
     _checked(df, spec, order).write.insertInto(spec.name)
 

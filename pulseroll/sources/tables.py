@@ -1,4 +1,4 @@
-"""Event-table sources (S2, S3) and the day slice (P1).
+"""Event-table sources and the day slice.
 
 A source is either a DataFrame, a catalog table name, or a path to a Parquet
 file or folder. Sources are read lazily and conformed to the declared schema,
@@ -36,12 +36,12 @@ def read_source(spark: SparkSession, source: Source, schema: T.StructType,
 
 
 def read_feed_actions(spark: SparkSession, source: Source) -> DataFrame:
-    """Feed events: one row per view, like or other action (S2)."""
+    """Feed events: one row per view, like or other action."""
     return read_source(spark, source, schemas.FEED_ACTIONS, "feed_actions")
 
 
 def read_message_actions(spark: SparkSession, source: Source) -> DataFrame:
-    """Messenger events: one row per message sent (S3)."""
+    """Messenger events: one row per message sent."""
     return read_source(spark, source, schemas.MESSAGE_ACTIONS, "message_actions")
 
 
@@ -61,13 +61,13 @@ def table_path(folder: str, name: str) -> str:
 
 
 def with_event_date(events: DataFrame, zone: str = UTC, time_col: str = "time") -> DataFrame:
-    """Add ``event_date``, the calendar date of ``time`` in ``zone`` (F1)."""
+    """Add ``event_date``, the calendar date of ``time`` in ``zone``."""
     return events.withColumn("event_date", event_date(time_col, zone))
 
 
 def day_slice(events: DataFrame, first: dt.date | str, last: dt.date | str | None = None,
               zone: str = UTC, time_col: str = "time") -> DataFrame:
-    """Events whose ``time`` falls on a day from ``first`` to ``last`` in ``zone`` (P1).
+    """Events whose ``time`` falls on a day from ``first`` to ``last`` in ``zone``.
 
     The filter is an instant range on the raw column, so it is pushed into the
     Parquet scan; ``event_date`` is then derived per row so that several days can

@@ -29,9 +29,9 @@ def test_age_unknown_label(spark):
 
 def test_gender_labels(spark):
     df = spark.createDataFrame([(1,), (0,), (2,), (None,)], "g int")
-    reference = [r[0] for r in df.select(gender_label(F.col("g"))).collect()]
+    default = [r[0] for r in df.select(gender_label(F.col("g"))).collect()]
     unknown = [r[0] for r in df.select(gender_label(F.col("g"), "unknown")).collect()]
-    assert reference == ["male", "female", "female", "female"]
+    assert default == ["male", "female", "female", "female"]
     assert unknown == ["male", "female", "unknown", "unknown"]
 
 

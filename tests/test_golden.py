@@ -1,4 +1,4 @@
-"""Hand-derived edge cases of the reference rules on one report day."""
+"""Hand-derived edge cases of the default rules on one report day."""
 
 from __future__ import annotations
 
