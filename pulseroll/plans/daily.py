@@ -144,19 +144,45 @@ def replay_run_requests(spark: SparkSession, feed: DataFrame, messages: DataFram
         days = sorted({d for _, d, _ in plan})
         base = segment_base(feed, messages, None, options=options, days=days)
         base = base.persist(StorageLevel.MEMORY_AND_DISK)
+        level = StorageLevel.MEMORY_AND_DISK
+        segment = summaries.segment_daily(base).persist(level)
+        dimension = summaries.dimension_daily(base).persist(level)
         try:
-            segment = summaries.segment_daily(base).repartition("event_date").persist()
-            dimension = summaries.dimension_daily(base).repartition("event_date").persist()
-            for _, day, mode in plan:
-                _write(spark, wide, segment, day, mode)
-                _write(spark, long, dimension, day, mode)
+            _apply_in_order(spark, plan, segment, dimension, wide, long)
+        finally:
             segment.unpersist()
             dimension.unpersist()
-        finally:
             base.unpersist()
     return sink.copies(sink.read(spark, wide))
 
 
+def _apply_in_order(spark: SparkSession, plan: list, segment: DataFrame, dimension: DataFrame,
+                    wide: TableSpec, long: TableSpec) -> None:
+    """Apply (position, day, mode) requests in order.
+
+    A replace touches only its own day, so replaces of different days commute
+    and a repeated replace is a no-op: each run of consecutive replace requests
+    is written as one multi-day replace. Appends are written one by one, after
+    every earlier replace.
+    """
+    pending: list[dt.date] = []
+
+    def flush() -> None:
+        if pending:
+            sink.replace_days(spark, wide, segment, pending)
+            sink.replace_days(spark, long, dimension, pending)
+            pending.clear()
+
+    for _, day, mode in sorted(plan):
+        if mode == REPLACE_DAY:
+            pending.append(day)
+        else:
+            flush()
+            _write(spark, wide, segment, day, mode)
+            _write(spark, long, dimension, day, mode)
+    flush()
+
+
 def late_touched_days(feed: DataFrame, messages: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Days (UTC) with a late row whose ``loaded_at`` is at or after ``cutoff``.
 
