@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from helpers import rows_of
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pulseroll.operators import activity, quality, summaries
@@ -20,9 +21,11 @@ from pulseroll import schemas
 
 
 def _split_by_loaded_at(df, folder, parts):
-    """Write ``df`` as ``parts`` files in loaded_at order, returning their folders."""
-    ranked = df.withColumn("_q", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("loaded_at")))
+    """Write ``df`` as ``parts`` files in loaded_at order, returning their folders.
+
+    The ordering window runs in one task; it is used on small test tables only.
+    """
+    ranked = df.withColumn("_q", F.ntile(parts).over(Window.orderBy("loaded_at")))
     paths = []
     for i in range(1, parts + 1):
         path = os.path.join(folder, f"part{i}")
