@@ -5,16 +5,32 @@ place of long lists, so that two runs are easy to compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseroll.llm import decontamination
+from pulseroll.llm import decontamination, secret_scan
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def _listed(spans) -> Column:
+    """Spans as kind:start:end, comma-joined."""
+    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+
+def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where secrets stand in each document: counts of those found by pattern alone,
+    a digest of their places, and all places with those confirmed by decoding."""
+    found = secret_scan.scan_secrets(_table(spark, source_dir, "documents"))
+    base = F.filter("secrets", lambda s: s["kind"].isin(*secret_scan.BASE_KINDS))
+    counts = [F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in secret_scan.BASE_KINDS]
+    return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"),
+                        _listed("secrets").alias("spans"))
+
+
 def document_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of each document stands in the evaluation benchmark, and in which items."""
     found = decontamination.find_contamination(_table(spark, source_dir, "documents"),
