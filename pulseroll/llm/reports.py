@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseroll.llm import decontamination, secret_scan
+from pulseroll.llm import decontamination, quality_classifier, secret_scan
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -31,6 +31,21 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
                         _listed("secrets").alias("spans"))
 
 
+def _held_out(one_in: int) -> Column:
+    """Documents kept out of training, chosen by a checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string")) % one_in == 0
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality, learned from the labelled ones."""
+    documents, labels = _table(spark, source_dir, "documents"), _table(spark, source_dir, "labels")
+    learned = documents.where(~_held_out(5)).join(labels.select("doc_id", "quality"), "doc_id")
+    model = quality_classifier.train_quality(learned, metadata=["n_chars"])
+    scored = quality_classifier.score_quality(documents, model, metadata=["n_chars"])
+    return scored.select("doc_id", _held_out(5).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def document_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of each document stands in the evaluation benchmark, and in which items."""
     found = decontamination.find_contamination(_table(spark, source_dir, "documents"),

@@ -126,3 +126,34 @@ def per_document(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sum of the values of each document's words."""
     sums = np.concatenate([[0], np.cumsum(values)])
     return sums[first[1:]] - sums[first[:-1]]
+
+
+def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of every run of ``size`` words that lies in one document."""
+    count = max(len(words.hash) - size + 1, 0)
+    last = np.repeat(words.first[1:], np.diff(words.first)) - size
+    at = np.flatnonzero(np.arange(count) <= last[:count])
+    total = np.zeros(len(at), np.uint64)
+    for step in range(size):
+        total = total * np.uint64(BASE) + words.hash[at + step]
+    return at, mix(total)
+
+
+def repeated(keys: np.ndarray) -> np.ndarray:
+    """Which keys occur more than once."""
+    order = np.argsort(keys)
+    same = np.zeros(len(keys) + 1, bool)
+    same[1:-1] = keys[order][1:] == keys[order][:-1]
+    found = np.zeros(len(keys), bool)
+    found[order] = same[1:] | same[:-1]
+    return found
+
+
+def repeated_windows(words: Words, size: int) -> np.ndarray:
+    """Which words lie in a run of ``size`` words that its document holds twice or more."""
+    at, keys = windows(words, size)
+    at = at[repeated(keys ^ mix(words.document[at].astype(np.uint64) + np.uint64(1)))]
+    covered = np.zeros(len(words.hash), bool)
+    for step in range(size):
+        covered[at + step] = True
+    return covered
