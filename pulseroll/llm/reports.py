@@ -5,10 +5,12 @@ place of long lists, so that two runs are easy to compare.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseroll.llm import decontamination, quality_classifier, secret_scan
+from pulseroll.llm import decontamination, quality_classifier, secret_scan, sentencepiece_transducer
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -46,6 +48,17 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+def document_pieces(spark: SparkSession, source_dir: str, model_file: str | None = None) -> DataFrame:
+    """Piece ids of each document, and whether they decode to the same text. The model is
+    a file on the driver, by default the piece model in the folder TOKENIZER_DIR."""
+    model = sentencepiece_transducer.PieceTransducer.load(
+        model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = sentencepiece_transducer.encode_pieces(_table(spark, source_dir, "documents").select("doc_id", "text"), model)
+    decoded = sentencepiece_transducer.decode_pieces(encoded, model, text="decoded")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids",
+                          F.col("text").eqNullSafe(F.col("decoded")).alias("round_trip"))
+
+
 def document_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of each document stands in the evaluation benchmark, and in which items."""
     found = decontamination.find_contamination(_table(spark, source_dir, "documents"),
