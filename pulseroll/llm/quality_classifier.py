@@ -137,19 +137,21 @@ def fit(x: Features, labels: np.ndarray, *, factors: int = 8, epochs: int = 12,
     return model
 
 
-def train_quality(labelled: DataFrame, *, text: str = "text", label: str = "quality", metadata: Sequence[str] = (),
-                  most_rows: int = 12_000, **settings) -> FactorisationMachine:
-    """Fit a model to labelled documents (label 1 good, 0 bad; rows without one are left out).
-
-    At most ``most_rows`` different texts are used, those that hash lowest, so the model
-    depends neither on the order of rows nor on their number. Copies of a text count once,
-    with their mean label. Only features reach the driver, never texts.
+def train_quality(documents: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text",
+                  label: str = "quality", metadata: Sequence[str] = (), most_rows: int = 10_000,
+                  **settings) -> FactorisationMachine:
+    """Fit a model to the documents that ``labels`` marks as good (1) or bad (0).
+
+    At most ``most_rows`` labels are used, those whose key hashes lowest, so the model
+    depends neither on the order of rows nor on their number. Labels that are null, or have
+    no document, teach nothing. Only features reach the driver, never texts.
     """
-    rows = labelled.where(F.col(label).isNotNull()).withColumn("order", F.xxhash64(text))
-    last = rows.select("order").distinct().orderBy("order").limit(most_rows).agg(F.max("order")).first()[0]
-    chosen = (rows.where(F.col("order") <= F.lit(last)).groupBy("order")
-              .agg(F.max(text).alias("text"), F.avg(label).alias("label"),
-                   *[F.max(F.col(c).cast("double")).alias(f"metadata_{i}") for i, c in enumerate(metadata)]))
+    chosen = (labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
+              .select(F.xxhash64(key).alias("order"), F.col(key).alias("key"), F.col(label).cast("double").alias("label"))
+              .orderBy("order", "label").limit(most_rows))
+    chosen = (documents.select(F.col(key).alias("key"), F.col(text).alias("text"),
+                               *[F.col(c).cast("double").alias(f"metadata_{i}") for i, c in enumerate(metadata)])
+              .join(F.broadcast(chosen), "key").drop("key"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
@@ -157,15 +159,15 @@ def train_quality(labelled: DataFrame, *, text: str = "text", label: str = "qual
             offsets = pa.array(x.first, pa.int32())
             yield pa.record_batch({"order": part["order"], "label": part["label"],
                                    "index": pa.ListArray.from_arrays(offsets, pa.array(x.index, pa.int32())),
-                                   "value": pa.ListArray.from_arrays(offsets, pa.array(x.value, pa.float64()))})
+                                   "value": pa.ListArray.from_arrays(offsets, pa.array(x.value.astype(np.float32)))})
 
-    rows = chosen.mapInArrow(extract, "order long, label double, index array<int>, value array<double>").toArrow()
-    rows = rows.sort_by("order").combine_chunks()
+    rows = chosen.mapInArrow(extract, "order long, label double, index array<int>, value array<float>").toArrow()
+    rows = rows.sort_by([("order", "ascending"), ("label", "ascending")]).combine_chunks()
     if not len(rows):
-        return fit(Features(np.zeros(0, np.int64), np.zeros(0), np.zeros(1, np.int64)), np.zeros(0), **settings)
+        return fit(Features(np.zeros(0, np.int32), np.zeros(0), np.zeros(1, np.int64)), np.zeros(0), **settings)
     index, value = rows["index"].combine_chunks(), rows["value"].combine_chunks()
     counts = index.value_lengths().to_numpy()
-    x = Features(index.flatten().to_numpy().astype(np.int64), value.flatten().to_numpy(), np.concatenate([[0], np.cumsum(counts)]))
+    x = Features(index.flatten().to_numpy(), value.flatten().to_numpy(), np.concatenate([[0], np.cumsum(counts)]))
     return fit(x, rows["label"].to_numpy(), **settings)
 
 

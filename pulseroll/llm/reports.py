@@ -41,8 +41,7 @@ def _held_out(one_in: int) -> Column:
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """How likely each document is to be of good quality, learned from the labelled ones."""
     documents, labels = _table(spark, source_dir, "documents"), _table(spark, source_dir, "labels")
-    learned = documents.where(~_held_out(5)).join(labels.select("doc_id", "quality"), "doc_id")
-    model = quality_classifier.train_quality(learned, metadata=["n_chars"])
+    model = quality_classifier.train_quality(documents, labels.where(~_held_out(5)), metadata=["n_chars"])
     scored = quality_classifier.score_quality(documents, model, metadata=["n_chars"])
     return scored.select("doc_id", _held_out(5).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))

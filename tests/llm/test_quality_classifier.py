@@ -27,10 +27,10 @@ def test_learns_what_only_pairs_tell():
 
 def test_held_out_accuracy(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
-    rows = spark.read.parquet(f"{folder}/documents.parquet").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    documents, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
     held = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    model = train_quality(rows.where(~held), metadata=["n_chars"])
-    scored = score_quality(rows.where(held), model, metadata=["n_chars"]).select("score", "quality").toPandas()
+    model = train_quality(documents, labels.where(~held), metadata=["n_chars"])
+    scored = score_quality(documents.join(labels, "doc_id").where(held), model, metadata=["n_chars"]).select("score", "quality").toPandas()
     good, bad = (scored.score[scored.quality == q].to_numpy() for q in (1, 0))
     assert (good[:, None] > bad).mean() > 0.98
     assert (good >= 0.3).mean() > 0.98 and (bad < 0.3).mean() > 0.9
@@ -41,7 +41,7 @@ def test_rows_of_any_kind(spark):
     rows = [(1, None, 1, None, "x"), (1, "", 0, 5, None), (2, "word " * 300_000, 1, 2**60, ""), (2, "# $ %", None, -5, ""), (2, "# $ %", 0, -5, "")]
     documents = spark.createDataFrame(rows, schema)
     for labelled in (documents, documents.limit(0)):
-        model = train_quality(labelled, metadata=["size"])
+        model = train_quality(documents, labelled, metadata=["size"])
         got = score_quality(documents, model, metadata=["size"]).toPandas()
         assert len(got) == 5 and got.score.between(0, 1).all()
         assert got.score[3] == got.score[4]
