@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,19 +23,24 @@ from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
+#: Where no piece goes on from one of these to a character outside words, a part ends there.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ž"
 INFINITE = float("inf")
 #: Encoded parts that a task remembers before it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 
 
 class PieceTransducer:
     """Encodes texts to piece ids and back; holds only plain tables, so tasks can get it."""
 
-    def __init__(self, pieces: dict[str, float], ids: dict[str, int], byte_ids: list[int], outputs: list[bytes]):
-        self.scores, self.ids, self.byte_ids, self.outputs = pieces, ids, byte_ids, outputs
-        self.longest = max(map(len, pieces), default=1)
-        controls = "".join(re.escape(chr(c)) for c in range(32) if chr(c) not in pieces)
-        self.parts = re.compile(f"[{controls}]|{SPACE}*[^{SPACE}{controls}]+|{SPACE}+")
+    def __init__(self, scores: dict[str, float], codes: dict[str | int, bytes], outputs: list[bytes]):
+        self.scores, self.codes, self.outputs = scores, codes, outputs
+        self.prefixes = {piece[:n] for piece in scores for n in range(1, len(piece) + 1)}
+        controls = "".join(re.escape(chr(c)) for c in range(32) if chr(c) not in scores)
+        part = f"[{controls}]|[ {SPACE}]*[^ {SPACE}{controls}]+|[ {SPACE}]+"
+        if not any(re.search(f"[{LETTERS}]\\W", piece) for piece in scores):
+            part = f"[ {SPACE}]*[{LETTERS}]+(?!\\w)|{part}"
+        self.parts = re.compile(part)
         self._reset()
 
     def _reset(self) -> None:
@@ -68,7 +72,8 @@ class PieceTransducer:
             outputs[i] = names[i].replace(SPACE, " ").encode()
         for b, i in enumerate(byte_ids):
             outputs[i] = bytes([b])
-        return cls({names[i]: model.get_score(i) for i in plain}, {names[i]: i for i in plain}, byte_ids, outputs)
+        codes = {names[i]: np.int32(i).tobytes() for i in plain} | {b: np.int32(i).tobytes() for b, i in enumerate(byte_ids)}
+        return cls({names[i]: model.get_score(i) for i in plain}, codes, outputs)
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text by the merge order itself: best score first, leftmost of equals."""
@@ -90,46 +95,48 @@ class PieceTransducer:
         return self.neighbours[pair]
 
     def shortest_path(self, part: str) -> list[str]:
-        """Pieces on the lightest path through a part of a normalised text."""
-        best: list[tuple[float, str]] = [(0.0, "")]
-        for end in range(1, len(part) + 1):
-            found = (INFINITE, part[end - 1])
-            for start in range(max(0, end - self.longest), end):
+        """Pieces on the lightest path through a part of a normalised text. Weights are 0 or
+        infinite, so the first finite way to reach a place is the lightest."""
+        last: list[str | None] = [""] + [None] * len(part)
+        for start in range(len(part)):
+            before = last[start]
+            for end in range(start + 1, len(part) + 1):
                 piece = part[start:end]
-                if piece in self.scores or end - start == 1:
-                    cost, before = best[start]
-                    if cost < found[0] and (cost := cost + self.weight(before, piece)) < found[0]:
-                        found = (cost, piece)
-            best.append(found)
+                if piece not in self.prefixes and end > start + 1:
+                    break
+                if last[end] is None and (piece in self.scores or end == start + 1) and not self.weight(before, piece):
+                    last[end] = piece
         pieces, end = [], len(part)
         while end:
-            pieces.append(best[end][1])
-            end -= len(pieces[-1])
+            pieces.append(last[end])
+            end -= len(last[end])
         return pieces[::-1]
 
     def encode_part(self, part: str) -> bytes:
         """Ids of a part, as 32-bit integers; characters that are no piece become bytes."""
-        ids = chain.from_iterable([self.ids[p]] if p in self.ids else [self.byte_ids[b] for b in p.encode()]
-                                  for p in self.shortest_path(part))
-        return np.fromiter(ids, np.int32).tobytes()
+        return b"".join([self.codes.get(p) or b"".join(self.codes[b] for b in p.encode()) for p in self.shortest_path(part)])
 
     def encode(self, text: str) -> bytes:
         found = []
-        for part in self.parts.findall(SPACE + text.replace(" ", SPACE)) if text else ():
+        for part in self.parts.findall(" " + text) if text else ():
             ids = self.known.get(part)
             if ids is None:
                 if len(self.known) > REMEMBERED:
                     self.known.clear()
-                ids = self.encode_part(part)
+                ids = self.encode_part(part.replace(" ", SPACE))
                 if len(part) < 64:
                     self.known[part] = ids
             found.append(ids)
         return b"".join(found)
 
-    def decode(self, ids) -> str:
-        """The text of a sequence of ids; bytes that form no character become U+FFFD."""
-        text = b"".join(map(self.outputs.__getitem__, ids)).decode(errors="replace")
-        return text[1:] if text.startswith(" ") else text
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """Texts of lists of ids; null stays null, and bytes that form no character become U+FFFD."""
+        ids, offsets = lists.flatten(), np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())])
+        written = pa.array(self.outputs, pa.large_binary()).take(ids)
+        ends = np.frombuffer(written.buffers()[1], np.int64)[:len(ids) + 1][offsets].tolist()
+        data = memoryview(written.buffers()[2] or b"")
+        texts = [str(data[a:b], "utf-8", "replace") for a, b in zip(ends, ends[1:])]
+        return pa.array([t[1:] if t.startswith(" ") else t for t in texts], pa.string(), mask=np.asarray(lists.is_null()))
 
 
 def _with_column(frame: DataFrame, name: str, kind: T.DataType, source: str, convert) -> DataFrame:
@@ -160,7 +167,4 @@ def encode_pieces(documents: DataFrame, model: PieceTransducer, *, text: str = "
 
 def decode_pieces(encoded: DataFrame, model: PieceTransducer, *, ids: str = "ids", text: str = "text") -> DataFrame:
     """The rows with a column ``text`` decoded from piece ids; null ids give null."""
-    def convert(lists: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else model.decode(x) for x in lists.to_pylist()], pa.string())
-
-    return _with_column(encoded, text, T.StringType(), ids, convert)
+    return _with_column(encoded, text, T.StringType(), ids, model.decode)

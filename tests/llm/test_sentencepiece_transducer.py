@@ -2,6 +2,7 @@ import os
 import pickle
 import random
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -32,7 +33,7 @@ def test_same_pieces_as_the_published_encoder(spark, data_dir, model, model_file
     texts += [r.text for r in spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).collect()]
     for text in texts:
         assert ids(model, text) == published.encode(text), text[:200]
-        assert model.decode(ids(model, text)) == text.replace("▁", " ")
+    assert model.decode(pa.array([ids(model, t) for t in texts], pa.list_(pa.int32()))).to_pylist() == [t.replace("▁", " ") for t in texts]
 
 
 def test_rows_of_any_kind(spark, model):
