@@ -10,7 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseroll.llm import decontamination, quality_classifier, secret_scan, sentencepiece_transducer
+from pulseroll.llm import (decontamination, html_extraction, jaccard_join, language_id, lm_scoring, quality_classifier,
+                           quality_rules, secret_scan, sentencepiece_transducer, substring_dedup)
+from pulseroll.llm.lattice import Vocabulary
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -47,11 +49,52 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+def _piece_model(model_file: str | None) -> str:
+    return model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_language(spark: SparkSession, source_dir: str, model_file: str | None = None) -> DataFrame:
+    """The likeliest language of each document, learned from those whose language is known."""
+    documents = _table(spark, source_dir, "documents")
+    model = language_id.train_languages(documents.where(~_held_out(5)), Vocabulary.load(_piece_model(model_file)))
+    return language_id.identify_language(documents.select("doc_id", "text"), model).select(
+        "doc_id", _held_out(5).alias("held_out"), "lang_pred", "score")
+
+
+def document_likelihood(spark: SparkSession, source_dir: str, model_file: str | None = None) -> DataFrame:
+    """Log probability of each document by two models learned from nine tenths of them."""
+    scored = lm_scoring.score_likelihood(_table(spark, source_dir, "documents"), ~_held_out(10),
+                                         Vocabulary.load(_piece_model(model_file)))
+    return scored.select("doc_id", _held_out(10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, by thresholds of their language and source."""
+    return quality_rules.judge_quality(_table(spark, source_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def document_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The component of near-duplicate documents that each one belongs to."""
+    return jaccard_join.near_duplicates(_table(spark, source_dir, "documents"))
+
+
+def document_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What stays of each document without passages that earlier documents have."""
+    kept = substring_dedup.drop_repeated_passages(_table(spark, source_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of each page."""
+    pages = html_extraction.extract_text(_table(spark, source_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
 def document_pieces(spark: SparkSession, source_dir: str, model_file: str | None = None) -> DataFrame:
     """Piece ids of each document, and whether they decode to the same text. The model is
     a file on the driver, by default the piece model in the folder TOKENIZER_DIR."""
-    model = sentencepiece_transducer.PieceTransducer.load(
-        model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    model = sentencepiece_transducer.PieceTransducer.load(_piece_model(model_file))
     encoded = sentencepiece_transducer.encode_pieces(_table(spark, source_dir, "documents").select("doc_id", "text"), model)
     decoded = sentencepiece_transducer.decode_pieces(encoded, model, text="decoded")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids",
