@@ -106,7 +106,7 @@ def backfill_days(spark: SparkSession, feed: DataFrame, messages: DataFrame, wid
 
 def normalized_mode(mode: F.Column) -> F.Column:
     """A request's write mode trimmed and lower-cased; NULL means ``replace_day``."""
-    return F.coalesce(F.lower(F.trim(mode)), F.lit(REPLACE_DAY))
+    return F.coalesce(F.lower(F.regexp_replace(mode, r"^\s+|\s+$", "")), F.lit(REPLACE_DAY))
 
 
 def resolve_run_requests(requests: DataFrame) -> DataFrame:

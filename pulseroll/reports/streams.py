@@ -1,9 +1,8 @@
 """Streaming reports: each runs a streaming query over the source folder's files
 until everything available is processed, then returns the maintained table.
 
-The event tables are streamed file by file (one file per micro-batch), so a
-folder to which new Parquet files are added keeps the tables current when the
-query runs with a processing-time trigger instead.
+A table may be a single file or a folder of files. New files added to a folder
+keep the tables current when the query runs with a processing-time trigger instead.
 """
 
 from __future__ import annotations
@@ -18,11 +17,23 @@ from pulseroll.streaming import daily as streaming
 from pulseroll.streaming import ingest as stream_ingest
 
 
+FILES_PER_BATCH = 1000
+
+
+def _files(spark: SparkSession, source_dir: str, table: str) -> dict[str, str | int | None]:
+    """Where a table's files are: in its own folder, or one named file among others."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{source_dir}/{table}.parquet")
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    place = ({"path": path.toString(), "glob": None} if system.getFileStatus(path).isDirectory()
+             else {"path": source_dir, "glob": f"{table}.parquet"})
+    return {**place, "max_files_per_trigger": FILES_PER_BATCH}
+
+
 def _run(spark: SparkSession, source_dir: str, label: str, services: tuple[str, ...],
          table_name: str, schema, refresh) -> DataFrame:
     db = fresh_database(spark, label)
     table = TableSpec(f"{db}.{table_name}", schema)
-    streams = {s: streaming.event_stream(spark, source_dir, s, glob=f"{s}_actions.parquet")
+    streams = {s: streaming.event_stream(spark, service=s, **_files(spark, source_dir, f"{s}_actions"))
                for s in services}
     query = streaming.maintain(spark, streams, fresh_location(spark, f"{label}_landing"),
                                [streaming.Maintained(table, refresh)],
@@ -65,7 +76,7 @@ def stream_late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_ingest_landed_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landing lines parsed continuously into distinct valid events."""
     root = fresh_location(spark, "stream_ingest")
-    lines = stream_ingest.line_stream(spark, source_dir, glob="landed_events.parquet")
+    lines = stream_ingest.line_stream(spark, **_files(spark, source_dir, "landed_events"))
     query = stream_ingest.ingest_stream(spark, lines, root,
                                         fresh_location(spark, "stream_ingest_checkpoint"))
     query.awaitTermination()

@@ -115,3 +115,16 @@ def test_ingest_stream_in_batches_equals_batch_ingest(spark, odd):
     quarantined = stream_ingest.read_quarantine(spark, root)
     batch_q = landing_reports.quarantine_landed_events(spark, odd)
     assert rows_of(quarantined) == rows_of(batch_q)
+
+
+def test_tables_stored_as_folders(spark, small, scratch):
+    """A folder of several files gives the rows that the single file gives."""
+    from pulseroll.reports import streams
+
+    for table in ("feed_actions", "message_actions", "landed_events"):
+        spark.read.parquet(f"{small}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    for report in (streams.stream_feed_user_daily, streams.stream_late_arrivals, streams.stream_ingest_landed_events):
+        one, several = report(spark, small), report(spark, scratch)
+        keys = [c for c in one.columns if c not in ("ingest_batch", "received_at")]
+        assert one.count() > 0 and one.select(*keys).exceptAll(several.select(*keys)).isEmpty()
+        assert one.count() == several.count()
