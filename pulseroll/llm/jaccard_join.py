@@ -25,6 +25,10 @@ from pulseroll.llm.tables import cells_of, components, count_cells, stored
 from pulseroll.llm.words import BASE, Words, chunks, mix, split_words, windows
 
 
+#: Shingles are counted in so many cells, as a power of two; the order needs no exact counts.
+RARITY_BITS = 22
+
+
 def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each document, one document after the other, and where each
     begins. A document with fewer words than a shingle has all of them as its only one."""
@@ -55,13 +59,14 @@ def near_duplicates(documents: DataFrame, *, key: str = "doc_id", text: str = "t
     Texts without words have no shingles and link with nothing. Rows with equal texts
     always link; rows that share a key are judged by their own texts. Other columns are ignored.
     """
-    rarity = count_cells(documents, lambda part: shingle_sets(split_words(part["text"], lower=True), shingle)[0], text)
+    rarity = count_cells(documents, lambda part: shingle_sets(split_words(part["text"], lower=True), shingle)[0],
+                         text, bits=RARITY_BITS)
     level = (np.log2(rarity.astype(np.float32) + 1)).astype(np.uint8)
 
     def ordered(part: pa.RecordBatch) -> Iterator[np.ndarray]:
         """Each document's shingles, rarest first; the rarity stands in the highest bits."""
         keys, first = shingle_sets(split_words(part["text"], lower=True), shingle)
-        ranks = (level[cells_of(keys)].astype(np.uint64) << np.uint64(59)) | (keys >> np.uint64(5))
+        ranks = (level[cells_of(keys, RARITY_BITS)].astype(np.uint64) << np.uint64(59)) | (keys >> np.uint64(5))
         for a, b in zip(first, first[1:]):
             yield np.sort(ranks[a:b])
 
@@ -106,10 +111,10 @@ def near_duplicates(documents: DataFrame, *, key: str = "doc_id", text: str = "t
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs whose whole sets are similar enough."""
         pairs = stored(pairs, "pairs")
-        sets = stored(sets_of(pairs), "ranks")
+        sets = sets_of(pairs)
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in (whole.slice(i, 500) for whole in batches for i in range(0, len(whole), 500)):
                 good = []
                 for x, y in zip(batch["x"], batch["y"]):
                     x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))

@@ -20,6 +20,8 @@ from pulseroll.llm.tables import cells_of, count_cells, stored
 from pulseroll.llm.words import BASE, Words, chunks, mix, split_words, windows
 
 ROUNDS = 3
+#: Symbols are counted in so many cells, as a power of two.
+SYMBOL_BITS = 24
 BUCKET_BYTES = 16 << 20
 
 
@@ -94,7 +96,7 @@ def drop_repeated_passages(documents: DataFrame, *, key: str = "doc_id", text: s
         at, _, symbol = represent(words, size)
         return mix(np.unique(np.stack([words.document[at].astype(np.uint64), symbol]), axis=1)[1]) if len(at) else symbol
 
-    shared = np.packbits(count_cells(documents, symbols, text) > 1)
+    shared = np.packbits(count_cells(documents, symbols, text, bits=SYMBOL_BITS) > 1)
     volume = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
     buckets = int(volume // BUCKET_BYTES) + 16
 
@@ -103,7 +105,7 @@ def drop_repeated_passages(documents: DataFrame, *, key: str = "doc_id", text: s
             part = part.filter(part["key"].is_valid())
             words = split_words(part["text"])
             at, keys, symbol = represent(words, size)
-            cell = cells_of(mix(symbol))
+            cell = cells_of(mix(symbol), SYMBOL_BITS)
             found = np.flatnonzero((shared[cell >> 3] >> (7 - (cell & 7))) & 1)
             bucket = (keys[found] % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pulseroll.llm.words import chunks
 from pulseroll.storage import fresh_location
 
-CELLS = 1 << 24
+#: Cells that are counted and shipped together.
 SLICE = 1 << 18
 
 
@@ -24,22 +24,25 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def cells_of(keys: np.ndarray) -> np.ndarray:
+def cells_of(keys: np.ndarray, bits: int) -> np.ndarray:
     """Cells of 64-bit hashes: their highest bits."""
-    return (keys >> np.uint64(40)).astype(np.int64)
+    return (keys >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def count_cells(documents: DataFrame, keys: Callable[[pa.RecordBatch], np.ndarray], text: str = "text") -> np.ndarray:
-    """How often hashes fall into each of ``CELLS`` cells, over all documents, up to 65535.
+def count_cells(documents: DataFrame, keys: Callable[[pa.RecordBatch], np.ndarray], text: str = "text", *,
+                bits: int) -> np.ndarray:
+    """How often hashes fall into each of ``2**bits`` cells, over all documents, up to 65535.
 
     A cell counts all hashes that share it, so a count is never too low. The table has one
     size for any input, which bounds what the driver and the tasks hold.
     """
+    cells = 1 << bits
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS, np.uint32)
+        total = np.zeros(cells, np.uint32)
         for part in chunks(batches):
-            np.add.at(total, cells_of(keys(part)), 1)
-        yield from rows({i: total[i * SLICE:(i + 1) * SLICE] for i in range(CELLS // SLICE)})
+            np.add.at(total, cells_of(keys(part), bits), 1)
+        yield from rows({i: total[i * SLICE:(i + 1) * SLICE] for i in range(cells // SLICE)})
 
     def rows(slices: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         for i, counts in slices.items():
@@ -53,7 +56,7 @@ def count_cells(documents: DataFrame, keys: Callable[[pa.RecordBatch], np.ndarra
                 total[i] = np.minimum(total.get(i, 0) + np.frombuffer(counts.as_buffer(), np.uint16).astype(np.uint32), 65535)
         yield from rows(total)
 
-    schema, result = "slice int, counts binary", np.zeros(CELLS, np.uint16)
+    schema, result = "slice int, counts binary", np.zeros(cells, np.uint16)
     parts = documents.select(F.col(text).alias("text")).mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema)
     for row in parts.toLocalIterator():
         result[row["slice"] * SLICE:(row["slice"] + 1) * SLICE] = np.frombuffer(row["counts"], np.uint16)

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes worked on at once; a longer text makes a chunk of its own.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 BASE = 0x9E3779B97F4A7C15
 WHITE_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
