@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulseroll.llm.lattice import Lattice, Vocabulary, count_scores, rank_scores
+from pulseroll.llm.lattice import Lattice, Vocabulary, WordScores, count_scores, rank_scores
 from pulseroll.llm.words import chunks, split_words
 
 LETTER = re.compile(r"[^\W\d_]")
@@ -76,10 +76,10 @@ def identify_language(documents: DataFrame, model: LanguageModel, *, text: str =
     schema = T.StructType([*documents.select(*kept).schema.fields, T.StructField(name, T.StringType()),
                            T.StructField(score, T.DoubleType())])
 
-    def judge(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    def judge(texts: pa.Array, scores: WordScores) -> tuple[pa.Array, pa.Array]:
         words = split_words(texts, lower=True)
         _, at, place = np.unique(words.hash, return_index=True, return_inverse=True)
-        each = Lattice.of(words, at, model.vocabulary).words(model.scores)[place]
+        each = scores.of(words, at)[place]
         sums = np.concatenate([np.zeros((1, len(model.languages))), np.cumsum(each, axis=0)])
         total = sums[words.first[1:]] - sums[words.first[:-1]]
         chance = np.exp(total - total.max(axis=1, keepdims=True))
@@ -90,9 +90,10 @@ def identify_language(documents: DataFrame, model: LanguageModel, *, text: str =
                 pa.array(np.where(known, chance.max(axis=1), 0.0)))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores = WordScores(model.vocabulary, model.scores)
         for part in chunks(batches, "__text"):
             if model.languages:
-                found = judge(part["__text"])
+                found = judge(part["__text"], scores)
             else:
                 found = pa.array([UNKNOWN] * len(part)), pa.array(np.zeros(len(part)))
             yield pa.record_batch([*part.columns[:-1], *found], names=[*kept, name, score])

@@ -18,6 +18,8 @@ from pulseroll.llm.words import Spans, Words
 SPACE = "▁"
 #: Longer words are scored in parts of so many bytes.
 LONGEST = 256
+#: Scored words that a task remembers before it starts anew.
+REMEMBERED = 1 << 18
 
 
 @dataclass
@@ -130,6 +132,32 @@ class Lattice:
         return used
 
 
+class WordScores:
+    """Log probabilities of words, one column for each column of piece scores. Words scored
+    before are remembered, as most words of a text were in those before it."""
+
+    def __init__(self, vocabulary: Vocabulary, scores: np.ndarray):
+        self.vocabulary, self.scores = vocabulary, scores
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.known = np.zeros(0, np.uint64), np.zeros((0, self.scores.shape[1]))
+
+    def of(self, words: Words, chosen: np.ndarray) -> np.ndarray:
+        """Scores of the chosen words, whose hashes are distinct and ascend."""
+        hashes = words.hash[chosen]
+        new = ~np.isin(hashes, self.hashes, assume_unique=True)
+        if len(self.hashes) + new.sum() > REMEMBERED:
+            self._forget()
+            new[:] = True
+        if new.any():
+            fresh = Lattice.of(words, chosen[new], self.vocabulary).words(self.scores)
+            merged = np.concatenate([self.hashes, hashes[new]])
+            order = np.argsort(merged, kind="stable")
+            self.hashes, self.known = merged[order], np.concatenate([self.known, fresh])[order]
+        return self.known[np.searchsorted(self.hashes, hashes)]
+
+
 @dataclass
 class _Table:
     """Looks hashes up in a vocabulary; a small table of seen prefixes rules most out."""

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulseroll.llm.lattice import Lattice, Vocabulary, count_scores, rank_scores
+from pulseroll.llm.lattice import Lattice, Vocabulary, WordScores, count_scores, rank_scores
 from pulseroll.llm.words import chunks, per_document, split_words
 
 
@@ -82,10 +82,11 @@ def score_likelihood(documents: DataFrame, training: Column, vocabulary: Vocabul
     schema = T.StructType([*rows.select("row", "key").schema.fields, *[T.StructField(n, t) for n, t in fields.items()]])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_scores = WordScores(vocabulary, scores)
         for part in chunks(batches):
             words = split_words(part["text"], lower=True)
             found, at, place = np.unique(words.hash, return_index=True, return_inverse=True)
-            spelled = Lattice.of(words, at, vocabulary).words(scores)[:, 0] / np.log(10) + word_score
+            spelled = word_scores.of(words, at)[:, 0] / np.log(10) + word_score
             near = np.searchsorted(hashes[:-1], found)
             common = hashes[near] == found
             n_words, rare = np.diff(words.first), ~common[place]
