@@ -4,7 +4,9 @@ A global ``row_number()`` window moves every row into one task. Instead the
 rows are range-partitioned by the ordering key, each partition's size is
 counted (one small row per partition), and a row's position is its rank within
 its partition plus the sizes of all earlier partitions. Every stage stays
-parallel, and only the per-partition counts are ever gathered.
+parallel, and only the per-partition counts are ever gathered. The partitioned
+rows are stored once: range bounds come from a sample, so computing them again
+could cut the rows elsewhere than they were counted.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulseroll.storage import staged
+
 
 def with_position(df: DataFrame, order_by: Sequence[str], name: str = "position",
                   partitions: int | None = None) -> DataFrame:
@@ -23,7 +27,8 @@ def with_position(df: DataFrame, order_by: Sequence[str], name: str = "position"
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     keys = [F.col(c) for c in order_by]
-    ranged = df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id())
+    ranged = staged(df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id()),
+                    "ordered")
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",

@@ -158,29 +158,10 @@ def replay_run_requests(spark: SparkSession, feed: DataFrame, messages: DataFram
 
 def _apply_in_order(spark: SparkSession, plan: list, segment: DataFrame, dimension: DataFrame,
                     wide: TableSpec, long: TableSpec) -> None:
-    """Apply (position, day, mode) requests in order.
-
-    A replace touches only its own day, so replaces of different days commute
-    and a repeated replace is a no-op: each run of consecutive replace requests
-    is written as one multi-day replace. Appends are written one by one, after
-    every earlier replace.
-    """
-    pending: list[dt.date] = []
-
-    def flush() -> None:
-        if pending:
-            sink.replace_days(spark, wide, segment, pending)
-            sink.replace_days(spark, long, dimension, pending)
-            pending.clear()
-
+    """Apply (position, day, mode) requests in order, each writing its day to both tables."""
     for _, day, mode in sorted(plan):
-        if mode == REPLACE_DAY:
-            pending.append(day)
-        else:
-            flush()
-            _write(spark, wide, segment, day, mode)
-            _write(spark, long, dimension, day, mode)
-    flush()
+        _write(spark, wide, segment, day, mode)
+        _write(spark, long, dimension, day, mode)
 
 
 def late_touched_days(feed: DataFrame, messages: DataFrame, cutoff: dt.datetime) -> DataFrame:

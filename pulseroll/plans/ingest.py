@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 
 from pulseroll import schemas
 from pulseroll.functions.dates import event_date
-from pulseroll.sinks.tables import read_partitioned, write_partitioned
+from pulseroll.sinks.tables import PARTITION, read_partitioned, write_partitioned
 from pulseroll.sources import landing
-from pulseroll.storage import fresh_location
+from pulseroll.storage import fresh_location, staged
 
 FEED_EVENTS = schemas.T.StructType([
     *[f for f in schemas.FEED_ACTIONS.fields if f.name != "loaded_at"],
@@ -36,12 +37,40 @@ class IngestResult:
     events: DataFrame
 
 
+def _add(new: DataFrame, path: str, schema: schemas.T.StructType,
+         merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Add rows to a partitioned table: the days they fall on are written anew from the
+    stored and the new rows together, all other days are kept."""
+    new.limit(0).write.mode("append").partitionBy(PARTITION).parquet(path)
+    days = [r[0] for r in new.select(PARTITION).distinct().collect()]
+    touched = F.col(PARTITION).isin([d for d in days if d is not None])
+    if None in days:
+        touched |= F.col(PARTITION).isNull()
+    stored = read_partitioned(new.sparkSession, path, schema).where(touched)
+    write_partitioned(staged(merge(stored, new), "merged"), path)
+
+
+def _merge_events(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Each event once, with its earliest ``received_at``."""
+    keys = [c for c in new.columns if c != "received_at"]
+    return stored.unionByName(new).groupBy(*keys).agg(F.min("received_at").alias("received_at"))
+
+
+def _merge_lines(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """All lines; those of a file that is ingested again replace their earlier copies."""
+    again = new.select(F.col("file_name").alias("_file"), F.col("line_no").alias("_line"))
+    same = F.col("file_name").eqNullSafe(F.col("_file")) & F.col("line_no").eqNullSafe(F.col("_line"))
+    return stored.join(again, same, "left_anti").unionByName(new)
+
+
 def ingest_to_tables(spark: SparkSession, lines: DataFrame, root: str | None = None
                      ) -> IngestResult:
     """Parse ``lines`` once and write feed events, message events and the quarantine.
 
     Event tables are partitioned by UTC event date; the quarantine by landing
-    file date. ``root`` defaults to a new folder under the shared checkpoint folder.
+    file date, if the file name has one. ``root`` defaults to a new folder under the
+    shared checkpoint folder. Lines ingested into a root that already has tables are
+    added to them; copies of stored events are stored once.
     """
     root = (root or fresh_location(spark, "ingest")).rstrip("/")
     parsed = landing.parse_lines(schemas.conform(lines, schemas.LANDED_EVENTS, "landed_events"))
@@ -49,12 +78,12 @@ def ingest_to_tables(spark: SparkSession, lines: DataFrame, root: str | None = N
     try:
         valid = landing.valid_events(parsed)
         paths = (f"{root}/feed_events", f"{root}/message_events", f"{root}/quarantine")
-        for frame, path in ((landing.feed_events(valid), paths[0]),
-                            (landing.message_events(valid), paths[1])):
-            write_partitioned(frame.withColumn("event_date", event_date("time")), path)
+        for frame, path, schema in ((landing.feed_events(valid), paths[0], FEED_EVENTS),
+                                    (landing.message_events(valid), paths[1], MESSAGE_EVENTS)):
+            _add(frame.withColumn(PARTITION, event_date("time")), path, schema, _merge_events)
         quarantined = landing.quarantined_lines(parsed).withColumn(
-            "event_date", F.to_date(F.regexp_extract("file_name", r"dt=(\d{4}-\d{2}-\d{2})", 1)))
-        write_partitioned(quarantined, paths[2])
+            PARTITION, F.regexp_extract("file_name", r"dt=(\d{4}-\d{2}-\d{2})", 1).try_cast("date"))
+        _add(quarantined, paths[2], QUARANTINE, _merge_lines)
     finally:
         parsed.unpersist()
     feed = read_partitioned(spark, paths[0], FEED_EVENTS)

@@ -1,19 +1,22 @@
 """Landing the event tables partitioned by UTC event date.
 
 Daily runs that read a landed table prune to their day's partition instead of
-relying on row-group statistics. Landing a set of days replaces exactly those
-days (dynamic partition overwrite) and keeps every row: repeats, NULLs and
-far-off dates included.
+relying on row-group statistics. The first landing keeps every row: repeats,
+NULLs and far-off dates included. Later ones name the days that they replace.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseroll import schemas
 from pulseroll.functions.dates import event_date
 from pulseroll.sinks.tables import read_partitioned, write_partitioned
+from pulseroll.sources.tables import on_days
 
 SERVICES = {"feed": schemas.FEED_ACTIONS, "message": schemas.MESSAGE_ACTIONS}
 
@@ -22,16 +25,37 @@ def landed_path(root: str, service: str) -> str:
     return f"{root.rstrip('/')}/{service}_actions"
 
 
-def land(events: DataFrame, root: str, service: str) -> None:
-    """Write one event table under ``root`` partitioned by its UTC ``event_date``."""
+def land(events: DataFrame, root: str, service: str, days: Iterable[dt.date] | None = None
+         ) -> None:
+    """Write one event table under ``root`` partitioned by its UTC ``event_date``.
+
+    With ``days``, exactly these days are replaced by all rows that ``events`` has for
+    them, so ``events`` must be the complete table and not only its late rows; a day
+    without rows becomes empty. Without ``days`` every row is landed, which fails if
+    the table has been landed before.
+    """
     conformed = schemas.conform(events, SERVICES[service], f"{service}_actions")
-    write_partitioned(conformed.withColumn("event_date", event_date("time")),
-                      landed_path(root, service))
+    path = landed_path(root, service)
+    if days is None:
+        conformed.withColumn("event_date", event_date("time")).write.partitionBy("event_date").parquet(path)
+        return
+    days = sorted(set(days))
+    rows = on_days(conformed, days)
+    write_partitioned(rows, path)
+    filled = {r[0] for r in rows.select("event_date").distinct().collect()}
+    emptied = (read_landed(events.sparkSession, root, service).select("event_date")
+               .where(F.col("event_date").isin([d for d in days if d not in filled])).distinct().collect())
+    for row in emptied:
+        (rows.limit(0).drop("event_date").write.mode("overwrite")
+         .parquet(f"{path}/event_date={row['event_date'].isoformat()}"))
 
 
-def land_events(feed: DataFrame, messages: DataFrame, root: str) -> None:
-    land(feed, root, "feed")
-    land(messages, root, "message")
+def land_events(feed: DataFrame, messages: DataFrame, root: str,
+                days: Iterable[dt.date] | None = None) -> None:
+    """Land both event tables; see :func:`land`."""
+    days = None if days is None else list(days)
+    land(feed, root, "feed", days)
+    land(messages, root, "message", days)
 
 
 def read_landed(spark: SparkSession, root: str, service: str) -> DataFrame:

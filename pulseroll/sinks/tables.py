@@ -11,7 +11,8 @@ as it is written, since Parquet tables do not enforce NOT NULL themselves.
   there are none, and touches no other day, so reruns are idempotent.
 * :func:`replace_days` does the same for a set of days from one (small,
   persisted) result: one dynamic-partition overwrite for the days with rows,
-  and a clearing static overwrite for each day without.
+  and a clearing static overwrite for each day without. No write changes or
+  depends on a session setting, so several writers can share a session.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterable
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -116,25 +116,18 @@ def replace_day(spark: SparkSession, spec: TableSpec, df: DataFrame, day: dt.dat
         spark.catalog.dropTempView(view)
 
 
-@contextmanager
-def _session_setting(spark: SparkSession, key: str, value: str):
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+def _location(spark: SparkSession, spec: TableSpec) -> str:
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {spec.name}")
+    return details.where("col_name = 'Location'").first()["data_type"]
 
 
 def replace_days(spark: SparkSession, spec: TableSpec, df: DataFrame,
                  days: Iterable[dt.date]) -> None:
     """Replace every day of ``days`` with ``df``'s rows of that day (empty days are cleared).
 
-    The days that have rows are replaced by one dynamic-partition ``INSERT
-    OVERWRITE``; days without rows get a static overwrite that clears them.
+    The days that have rows are replaced by one dynamic-partition overwrite of
+    the table's folder, and their partitions are made known to the catalog; days
+    without rows get a static overwrite that clears them.
     ``df`` is persisted meanwhile, so its plan runs once; it should be a
     summary, not raw events.
     """
@@ -145,15 +138,12 @@ def replace_days(spark: SparkSession, spec: TableSpec, df: DataFrame,
     try:
         present = {r[0] for r in cached.select(PARTITION).distinct().collect()}
         if present:
-            view = _view(_checked(cached, spec, [*spec.data_columns, PARTITION]))
-            cols = ", ".join(f"`{c}`" for c in [*spec.data_columns, PARTITION])
-            try:
-                with _session_setting(spark, "spark.sql.sources.partitionOverwriteMode",
-                                      "dynamic"):
-                    spark.sql(f"INSERT OVERWRITE TABLE {spec.name} PARTITION (`{PARTITION}`) "
-                              f"SELECT {cols} FROM {view}")
-            finally:
-                spark.catalog.dropTempView(view)
+            write_partitioned(_checked(cached, spec, [*spec.data_columns, PARTITION]),
+                              _location(spark, spec))
+            added = " ".join(f"PARTITION (`{PARTITION}` = DATE '{day.isoformat()}')"
+                             for day in sorted(present))
+            spark.sql(f"ALTER TABLE {spec.name} ADD IF NOT EXISTS {added}")
+            spark.catalog.refreshTable(spec.name)
         for day in days:
             if day not in present:
                 replace_day(spark, spec, cached, day)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pulseroll.sinks.tables import TableSpec, long_table, wide_table
 
@@ -27,6 +27,14 @@ def fresh_location(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/pulseroll/{label}-{uuid.uuid4().hex}"
 
 
+def staged(frame: DataFrame, label: str) -> DataFrame:
+    """``frame`` written to a folder of its own and read back, so that every later use sees
+    the same rows, also when the tables it was read from are written meanwhile."""
+    path = fresh_location(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def fresh_database(spark: SparkSession, label: str) -> str:
     """Create and return a new, empty catalog database stored under the shared folder."""
     name = f"pulseroll_{label}_{uuid.uuid4().hex[:12]}"

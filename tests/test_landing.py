@@ -7,10 +7,13 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from helpers import plain
+from helpers import feed_rows, plain
 from landing_model import classify
 
 from pulseroll import schemas
+from pulseroll.plans.ingest import QUARANTINE, ingest_to_tables
+from pulseroll.plans.landing import land, read_landed
+from pulseroll.sinks.tables import read_partitioned
 from pulseroll.sources import landing
 
 T0 = dt.datetime(2025, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
@@ -83,3 +86,35 @@ def test_every_line_is_parsed_or_quarantined(spark, odd):
     _, quarantined = landing.ingest(lines)
     assert valid + quarantined.count() == total
     assert pq.read_metadata(os.path.join(odd, "landed_events.parquet")).num_rows == total
+
+
+def test_second_ingest_keeps_the_first(spark, scratch):
+    """Made-up lines: both files have events and a broken line of one day, and share an event."""
+    def lines(file, minute, payloads):
+        return spark.createDataFrame([(file, i, T0 + dt.timedelta(minutes=minute), p)
+                                      for i, p in enumerate(payloads)], schemas.LANDED_EVENTS)
+
+    event = '{{"service":"feed","user_id":{},"time":"2025-03-01 10:00:00"}}'.format
+    ingest_to_tables(spark, lines("feed/dt=2025-03-01/a", 5, [event(1), event(2), "{"]), scratch)
+    for _ in range(2):
+        result = ingest_to_tables(spark, lines("feed/dt=2025-03-01/b", 0, [event(2), event(3), "}"]), scratch)
+    got = {r["user_id"]: plain(r["received_at"]).minute for r in result.events.collect()}
+    assert result.events.count() == 3 and got == {1: 5, 2: 0, 3: 0}
+    result = ingest_to_tables(spark, lines("no-date", 0, ["{"]), scratch)
+    bad = read_partitioned(spark, result.quarantine_path, QUARANTINE).collect()
+    assert sorted(r["file_name"][-1] for r in bad) == ["a", "b", "e"]
+
+
+def test_landing_named_days_leaves_the_others(spark, scratch):
+    def events(*times):
+        return feed_rows(spark, [(i, "like", f"2025-03-0{t} 10:00:00", 1, 20, "iOS") for i, t in enumerate(times)])
+
+    def landed():
+        return sorted(r["event_date"].day for r in read_landed(spark, scratch, "feed").collect())
+
+    land(events(1, 1, 2, 3), scratch, "feed")
+    land(events(1, 1, 1, 3, 3), scratch, "feed", [dt.date(2025, 3, 1), dt.date(2025, 3, 2)])
+    assert landed() == [1, 1, 1, 3]
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        land(events(1), scratch, "feed")
+    assert landed() == [1, 1, 1, 3]

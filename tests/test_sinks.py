@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulseroll import schemas
+from pulseroll.operators.ordering import with_position
 from pulseroll.sinks import tables as sink
 from pulseroll.storage import fresh_summary_tables
 
@@ -70,3 +71,25 @@ def test_null_values_are_refused(spark, wide):
     with pytest.raises(Exception):
         sink.append(spark, wide, bad)
     assert stored(spark, wide) == []
+
+
+def test_replace_days_needs_no_session_setting(spark, wide, monkeypatch):
+    """Several days are replaced while the session is set to clear whole tables, and the
+    setting is left alone."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    sink.append(spark, wide, wide_rows(spark, [(D1, "male", 1), (D2, "male", 2), (D3, "male", 3)]))
+    monkeypatch.setattr(type(spark.conf), "set", lambda *_: pytest.fail("a setting was changed"))
+    before = spark.conf.get(key)
+    sink.replace_days(spark, wide, wide_rows(spark, [(D1, "female", 7), (D2, "female", 8)]), [D1, D2])
+    assert stored(spark, wide) == [(D1, "female", 7), (D2, "female", 8), (D3, "male", 3)]
+    assert spark.conf.get(key) == before == "STATIC"
+
+
+def test_positions_have_no_gaps(spark):
+    rows = spark.range(1_000_000).select((F.col("id") * 7919 % 1_000_003).alias("key"), F.uuid().alias("other"))
+    got = with_position(rows, ["key"], partitions=8)
+    ranks = got.agg(F.min("position"), F.max("position"), F.count_distinct("position")).first()
+    assert tuple(ranks) == (1, 1_000_000, 1_000_000)
+    pairs = got.where("position % 100000 = 0").orderBy("position").collect()
+    keys = sorted(i * 7919 % 1_000_003 for i in range(1_000_000))
+    assert [r["key"] for r in pairs] == [keys[r["position"] - 1] for r in pairs]
