@@ -7,13 +7,15 @@ groups are joined. Groups that pass are expanded to their members, whose whole s
 compared.
 
 A crowd of near copies would give all pairs of its members. So each group is first tried
-against one other group of each crowd only; what links becomes one component. The full
+against a few others of each crowd only: the one with most in common with the rest, which
+is often the original, and some drawn by hash. What links becomes one component. The full
 join then leaves out pairs within a component, which cannot change the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +27,48 @@ from pulseroll.llm.tables import cells_of, components, count_cells, stored
 from pulseroll.llm.words import BASE, Words, chunks, mix, split_words, windows
 
 
-#: Shingles are counted in so many cells, as a power of two; the order needs no exact counts.
-RARITY_BITS = 22
+#: Words and shingles are counted in so many cells each, as a power of two.
+RARITY_BITS = 21
+#: Levels of rarity: eight for each doubling, with room for rare shingles below one document.
+LEVEL_BITS, LOWEST = 10, -600
 
 
-def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of each document, one document after the other, and where each
-    begins. A document with fewer words than a shingle has all of them as its only one."""
+@dataclass
+class Rarity:
+    """Estimates how many documents hold a shingle. Most shingles are too rare to be counted
+    in a table of fixed size, so the frequencies of its words tell what to expect; a cell
+    far above the others shows a passage that many documents share. Equal shingles always
+    get equal levels, and the join is exact for any order."""
+
+    words: np.ndarray
+    shingles: np.ndarray
+
+    @classmethod
+    def of(cls, documents: DataFrame, text: str, size: int) -> Rarity:
+        def keys(part: pa.RecordBatch) -> np.ndarray:
+            words = split_words(part["text"], lower=True)
+            return np.concatenate([words.hash >> np.uint64(1), shingle_sets(words, size)[0] >> np.uint64(1) | np.uint64(1 << 63)])
+
+        words, shingles = np.split(count_cells(documents, keys, text, bits=RARITY_BITS + 1, kind=np.uint32).astype(float), 2)
+        total, usual = max(words.sum(), 1.0), shingles.mean()
+        shared = np.where(shingles > usual + 6 * np.sqrt(usual) + 1, 8 * np.log2(np.maximum(shingles - usual, 1)), LOWEST)
+        expected = 8 * np.log2((words + 1) / total) + 8 * np.log2(total) / size
+        return cls(np.round(expected).astype(np.int16), np.round(shared).astype(np.int16))
+
+    def rank(self, words: Words, at: np.ndarray, keys: np.ndarray, size: int) -> np.ndarray:
+        """The shingles with their level in the highest bits, so that rare ones sort first."""
+        sums = np.concatenate([[0], np.cumsum(self.words[cells_of(words.hash, RARITY_BITS)], dtype=np.int64)])
+        level = np.maximum(sums[at + size] - sums[at], self.shingles[cells_of(keys, RARITY_BITS)]) - LOWEST
+        return level.clip(0, (1 << LEVEL_BITS) - 1).astype(np.uint64) << np.uint64(64 - LEVEL_BITS) | keys >> np.uint64(LEVEL_BITS)
+
+
+def shingle_sets(words: Words, size: int, rank: Callable[..., np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each document in ascending order, one document after the other,
+    and where each begins. A document with fewer words than a shingle has all of them as its
+    only one. ``rank`` may turn hashes into others that sort differently."""
     at, keys = windows(words, size)
+    if rank:
+        keys = rank(words, at, keys, size)
     owner, counts = words.document[at], np.diff(words.first)
     for document in np.flatnonzero((counts > 0) & (counts < size)):
         total = np.uint64(counts[document])
@@ -52,23 +88,22 @@ def _signature(keys: np.ndarray) -> int:
 
 
 def near_duplicates(documents: DataFrame, *, key: str = "doc_id", text: str = "text", shingle: int = 5,
-                    percent: int = 75, broadcast_sets: int = 2_000_000) -> DataFrame:
+                    percent: int = 75, partners: int = 3, broadcast_sets: int = 2_000_000) -> DataFrame:
     """For every row: ``key``, ``n_shingles`` and ``component_id``, the smallest key that
     can be reached over links, its own included.
 
     Texts without words have no shingles and link with nothing. Rows with equal texts
     always link; rows that share a key are judged by their own texts. Other columns are ignored.
+    ``partners`` is the number of others that a group is tried against first; it changes the
+    work, not the result.
     """
-    rarity = count_cells(documents, lambda part: shingle_sets(split_words(part["text"], lower=True), shingle)[0],
-                         text, bits=RARITY_BITS)
-    level = (np.log2(rarity.astype(np.float32) + 1)).astype(np.uint8)
+    rarity = Rarity.of(documents, text, shingle)
 
     def ordered(part: pa.RecordBatch) -> Iterator[np.ndarray]:
-        """Each document's shingles, rarest first; the rarity stands in the highest bits."""
-        keys, first = shingle_sets(split_words(part["text"], lower=True), shingle)
-        ranks = (level[cells_of(keys, RARITY_BITS)].astype(np.uint64) << np.uint64(59)) | (keys >> np.uint64(5))
+        """Each document's shingles, rarest first."""
+        ranks, first = shingle_sets(split_words(part["text"], lower=True), shingle, rarity.rank)
         for a, b in zip(first, first[1:]):
-            yield np.sort(ranks[a:b])
+            yield ranks[a:b]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
@@ -91,8 +126,8 @@ def near_duplicates(documents: DataFrame, *, key: str = "doc_id", text: str = "t
     members = described.where("n > 0").groupBy("group", "set").agg(F.min("n").alias("n"))
     heads = members.groupBy("group").agg(F.min("set").alias("head"))
     postings = described.select("group", "set", "n", F.posexplode("prefix").alias("place", "token"))
-    shared = postings.groupBy("token").agg(F.min("group").alias("least"), F.min("set").alias("one"), F.max("set").alias("other")).where("one != other")
-    live = stored(postings.join(shared.select("token", "least"), "token").distinct(), "postings")
+    shared = postings.groupBy("token").agg(F.min("set").alias("one"), F.max("set").alias("other")).where("one != other")
+    live = stored(postings.join(shared.select("token"), "token").distinct(), "postings")
 
     def sets_of(pairs: DataFrame) -> DataFrame:
         """Shingle sets of the members that pairs name."""
@@ -134,9 +169,15 @@ def near_duplicates(documents: DataFrame, *, key: str = "doc_id", text: str = "t
             (100 + percent) * F.least(n - place, m - other) >= percent * (n + m))
 
     within = members.join(heads, "group").where("set != head").select(F.col("head").alias("a"), F.col("set").alias("b"))
-    nearest = (live.where("group != least").groupBy("group").agg(F.min("least").alias("least"))
-               .join(heads, "group").select(F.col("head").alias("a"), F.col("least").alias("group"))
-               .join(heads, "group").select("a", F.col("head").alias("b")))
+    common = live.groupBy("group").agg((-F.count("*") / F.max("n")).alias("common"))
+    found = [F.col(c) for c in ("group", "n", "place")]
+    orders = [F.struct("common", *found), *[F.struct(F.xxhash64("group", F.lit(i)).alias("draw"), *found) for i in range(1, partners)]]
+    first = live.join(common, "group").groupBy("token").agg(*[F.min(order).alias(f"p{i}") for i, order in enumerate(orders)])
+    chosen = live.join(first, "token").groupBy("group").agg(*[
+        F.min(F.when((F.col("group") != F.col(f"p{i}.group")) & may_link("n", "place", f"p{i}.n", f"p{i}.place"), F.col(f"p{i}"))).alias(f"p{i}")
+        for i in range(partners)])
+    nearest = (chosen.join(heads, "group").select(F.col("head").alias("a"), F.explode(F.array(*[f"p{i}.group" for i in range(partners)])).alias("group"))
+               .join(heads, "group").where("a != head").select(F.least("a", "head").alias("a"), F.greatest("a", "head").alias("b")))
     links = stored(verified(within.union(nearest).distinct()), "links")
 
     roots = components(links).select(F.col("node").alias("set"), "root")

@@ -30,13 +30,14 @@ def cells_of(keys: np.ndarray, bits: int) -> np.ndarray:
 
 
 def count_cells(documents: DataFrame, keys: Callable[[pa.RecordBatch], np.ndarray], text: str = "text", *,
-                bits: int) -> np.ndarray:
-    """How often hashes fall into each of ``2**bits`` cells, over all documents, up to 65535.
+                bits: int, kind: type = np.uint16) -> np.ndarray:
+    """How often hashes fall into each of ``2**bits`` cells, over all documents, up to the
+    highest number of the ``kind``.
 
     A cell counts all hashes that share it, so a count is never too low. The table has one
     size for any input, which bounds what the driver and the tasks hold.
     """
-    cells = 1 << bits
+    cells, most = 1 << bits, np.iinfo(kind).max
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(cells, np.uint32)
@@ -47,19 +48,19 @@ def count_cells(documents: DataFrame, keys: Callable[[pa.RecordBatch], np.ndarra
     def rows(slices: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         for i, counts in slices.items():
             yield pa.record_batch({"slice": pa.array([i], pa.int32()),
-                                   "counts": pa.array([np.minimum(counts, 65535).astype(np.uint16).tobytes()], pa.binary())})
+                                   "counts": pa.array([np.minimum(counts, most).astype(kind).tobytes()], pa.binary())})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for i, counts in zip(batch["slice"].to_pylist(), batch["counts"]):
-                total[i] = np.minimum(total.get(i, 0) + np.frombuffer(counts.as_buffer(), np.uint16).astype(np.uint32), 65535)
+                total[i] = np.minimum(total.get(i, 0) + np.frombuffer(counts.as_buffer(), kind).astype(np.uint64), most)
         yield from rows(total)
 
-    schema, result = "slice int, counts binary", np.zeros(cells, np.uint16)
+    schema, result = "slice int, counts binary", np.zeros(cells, kind)
     parts = documents.select(F.col(text).alias("text")).mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema)
     for row in parts.toLocalIterator():
-        result[row["slice"] * SLICE:(row["slice"] + 1) * SLICE] = np.frombuffer(row["counts"], np.uint16)
+        result[row["slice"] * SLICE:(row["slice"] + 1) * SLICE] = np.frombuffer(row["counts"], kind)
     return result
 
 
