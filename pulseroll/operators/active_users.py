@@ -9,7 +9,7 @@ single aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseroll.functions.dates import event_date
@@ -18,44 +18,31 @@ ROLES = ("feed_users", "senders", "receivers")
 
 
 def _ids(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    def role(df: DataFrame, col: str, name: str) -> DataFrame:
-        return (df.where(F.col(col).isNotNull())
-                .select(event_date("time").alias("event_date"), F.col(col).alias("id"),
-                        F.lit(name).alias("role")))
-    return (role(feed, "user_id", "feed_users")
-            .unionByName(role(messages, "user_id", "senders"))
-            .unionByName(role(messages, "reciever_id", "receivers")))
+    """One row per event and role. NULL ids stay, so that every day with events is there."""
+    def role(col: str, name: str) -> Column:
+        return F.struct(F.col(col).alias("id"), F.lit(name).alias("role"))
 
-
-def _all_dates(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    return (feed.select(event_date("time").alias("event_date"))
-            .unionByName(messages.select(event_date("time").alias("event_date")))
-            .distinct())
+    day = event_date("time").alias("event_date")
+    both = F.inline(F.array(role("user_id", "senders"), role("reciever_id", "receivers")))
+    return (feed.select(day, F.col("user_id").alias("id"), F.lit("feed_users").alias("role"))
+            .unionByName(messages.select(day, both)))
 
 
 def daily_active_users(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Per UTC day: distinct feed users, senders, receivers and their union."""
     flags = (_ids(feed, messages).groupBy("event_date", "id")
              .agg(*[F.max(F.col("role") == r).alias(r) for r in ROLES]))
-    counts = flags.groupBy("event_date").agg(
-        *[F.count_if(F.col(r)).alias(r) for r in ROLES],
-        F.count(F.lit(1)).alias("active_users"))
-    return _with_all_dates(feed, messages, counts)
+    known = F.col("id").isNotNull()
+    return flags.groupBy("event_date").agg(
+        *[F.count_if(F.col(r) & known).alias(r) for r in ROLES],
+        F.count("id").alias("active_users"))
 
 
 def approx_daily_active_users(feed: DataFrame, messages: DataFrame,
                               rsd: float = 0.01) -> DataFrame:
     """As :func:`daily_active_users`, estimated with HyperLogLog++ (relative SD ``rsd``)."""
     ids = _ids(feed, messages)
-    counts = ids.groupBy("event_date").agg(
+    return ids.groupBy("event_date").agg(
         *[F.approx_count_distinct(F.when(F.col("role") == r, F.col("id")), rsd).alias(r)
           for r in ROLES],
         F.approx_count_distinct("id", rsd).alias("active_users"))
-    return _with_all_dates(feed, messages, counts)
-
-
-def _with_all_dates(feed: DataFrame, messages: DataFrame, counts: DataFrame) -> DataFrame:
-    zero = F.lit(0).cast("long")
-    return (_all_dates(feed, messages).join(counts, "event_date", "left")
-            .select("event_date", *[F.coalesce(F.col(c), zero).cast("long").alias(c)
-                                    for c in (*ROLES, "active_users")]))

@@ -14,6 +14,8 @@ over many tasks.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +44,9 @@ def feed_user_daily(feed: DataFrame, like: str = LIKE, view: str = VIEW) -> Data
 def _distinct_count(col: str, approx_rsd: float | None):
     if approx_rsd is None:
         return F.count_distinct(col)
-    return F.approx_count_distinct(col, approx_rsd)
+    # These sketches stay small for the many users with few peers.
+    registers = min(21, max(4, math.ceil(2 * math.log2(1.04 / approx_rsd))))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, registers))
 
 
 def messages_sent_daily(messages: DataFrame, approx_rsd: float | None = None) -> DataFrame:

@@ -47,6 +47,14 @@ MESSAGE_ACTIONS = _struct(
     ("loaded_at", T.TimestampType()),
 )
 
+ACTIVE_DAYS = _struct(
+    ("event_date", T.DateType()),
+    ("user_id", T.LongType()),
+    ("gender", T.IntegerType()),
+    ("age", T.IntegerType()),
+    ("os", T.StringType()),
+)
+
 LANDED_EVENTS = _struct(
     ("file_name", T.StringType()),
     ("line_no", T.IntegerType()),

@@ -109,3 +109,11 @@ def test_deduplicate_is_idempotent(events):
     once = quality.deduplicate(feed)
     assert rows_of(quality.deduplicate(once)) == rows_of(once)
     assert once.count() == feed.distinct().count()
+
+
+def test_approximate_summary_is_near_the_exact_one(spark, odd):
+    exact = {tuple(r)[:3]: tuple(r)[3:] for r in daily.dimension_daily(spark, odd).collect()}
+    near = {tuple(r)[:3]: tuple(r)[3:] for r in daily.approx_dimension_daily(spark, odd).collect()}
+    assert exact and exact.keys() == near.keys()
+    for key, row in exact.items():
+        assert all(abs(a - b) <= 0.05 * a for a, b in zip(row, near[key]))
