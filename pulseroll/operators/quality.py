@@ -163,11 +163,12 @@ def inner_join_message_loss(messages: DataFrame) -> DataFrame:
                     F.coalesce("senders_kept", F.lit(0)).cast("long").alias("senders_kept")))
 
 
-def reconcile_summaries(segment: DataFrame, dimension: DataFrame) -> DataFrame:
+def reconcile_summaries(segment: DataFrame, dimension: DataFrame, days: DataFrame) -> DataFrame:
     """Per day and metric: totals of the wide summary and of each long block.
 
     ``consistent`` holds when the gender and age blocks agree and the os block
-    equals the wide summary (both leave out NULL os).
+    equals the wide summary (both leave out NULL os). Each ``event_date`` of ``days`` has
+    its rows, with totals of 0 where neither summary has any.
     """
     metrics = list(schemas.METRICS)
     seg = (segment.groupBy("event_date").agg(*[F.sum(m).alias(m) for m in metrics])
@@ -181,7 +182,9 @@ def reconcile_summaries(segment: DataFrame, dimension: DataFrame) -> DataFrame:
                  *[F.col(f"{d}_{m}").alias(f"{d}_total") for d in schemas.DIMS])
         for m in metrics])).alias("t")).select("event_date", "t.*")
     zero = F.lit(0).cast("long")
-    out = seg.join(per_metric, ["event_date", "metric_name"], "full").select(
+    key = ["event_date", "metric_name"]
+    every = days.select("event_date").distinct().withColumn("metric_name", F.explode(F.array(*map(F.lit, metrics))))
+    out = every.join(seg, key, "left").join(per_metric, key, "left").select(
         "event_date", "metric_name",
         *[F.coalesce(F.col(c), zero).cast("long").alias(c)
           for c in ("segment_total", "gender_total", "os_total", "age_total")])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pulseroll import schemas
 from pulseroll.functions.dates import event_date
 from pulseroll.operators import active_users, quality, summaries
-from pulseroll.plans.activity import segment_base
+from pulseroll.plans.activity import segment_base, slice_events
 from pulseroll.reports.daily import FIRST_DAY, LAST_DAY, events
 from pulseroll.sinks.tables import read_partitioned, write_partitioned
 from pulseroll.storage import fresh_location
@@ -75,8 +75,10 @@ def reconcile_summaries(spark: SparkSession, source_dir: str, first: dt.date = F
     """Wide and long summaries of each day of the range cross-checked metric by metric."""
     feed, messages = events(spark, source_dir)
     base = segment_base(feed, messages, first, last)
+    f, m = slice_events(feed, messages, first, last)
     return quality.reconcile_summaries(summaries.segment_daily(base),
-                                       summaries.dimension_daily(base))
+                                       summaries.dimension_daily(base),
+                                       f.select("event_date").union(m.select("event_date")))
 
 
 def daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:

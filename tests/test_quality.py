@@ -6,10 +6,11 @@ import os
 
 import pandas as pd
 import pytest
-from helpers import rows_of
+from helpers import feed_rows, message_rows, rows_of
 
 from pulseroll.operators import active_users, quality
 from pulseroll.reports import daily
+from pulseroll.reports import quality as reports
 
 
 @pytest.fixture(scope="module")
@@ -117,3 +118,11 @@ def test_approximate_summary_is_near_the_exact_one(spark, odd):
     assert exact and exact.keys() == near.keys()
     for key, row in exact.items():
         assert all(abs(a - b) <= 0.05 * a for a, b in zip(row, near[key]))
+
+
+def test_days_with_one_way_messages_are_reconciled(spark, scratch):
+    day = "2025-03-10 08:00:00"
+    feed_rows(spark, []).write.parquet(f"{scratch}/feed_actions.parquet")
+    message_rows(spark, [(1, 2, day, 1, 30, "iOS")]).write.parquet(f"{scratch}/message_actions.parquet")
+    rows = reports.reconcile_summaries(spark, scratch).collect()
+    assert len(rows) == 6 and all(r.consistent and r.segment_total == r.gender_total == 0 for r in rows)
