@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pandas as pd
@@ -35,9 +36,14 @@ FRAME_WORD = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|ba
     side-?bar\w*|aside|comments?|replies|disqus|respond|cookies?|consent|notices?|popup|modal|newsletter|subscribe|share|
     sharing|social|related|recommend\w*|breadcrumbs?|pagination|pager|widget\w*|login|signup|search|complementary|
     contentinfo|navigation)(?=$|[\s_-])""", re.I | re.X)
+COMMENT_WORD = re.compile(r"(?:^|[\s_-])(?:comments?|replies|disqus|respond)(?=$|[\s_-])", re.I)
+HARD, SOFT = 1, 2
 #: Elements that stand inside a line; every other tag ends a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that end when one of the same list or table begins, and what bounds the list.
+SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
+LISTS = frozenset({"ul", "ol", "menu", "dl", "table", "article", "main"})
 
 
 def page_tokens(html: str) -> Iterator[tuple[int, int, str, str]]:
@@ -62,20 +68,57 @@ def page_tokens(html: str) -> Iterator[tuple[int, int, str, str]]:
         yield match.start(), at, name, f"<{name} {marks}>"
 
 
-def main_text(html: str, template: frozenset[str]) -> str:
-    """Text of the slots that no frame element encloses. If the template has one article
-    or main element, only slots inside it count."""
-    bounds = next((name for name in ("article", "main") if any(t.startswith(f"<{name} ") for t in template)), None)
-    blocks, line, at, frame, inside = [], [], 0, [], 0
-
-    def close() -> None:
-        if text := " ".join(unescape("".join(line)).split()):
-            blocks.append(text)
-        line.clear()
+@dataclass(slots=True)
+class Element:
+    """An element with the characters of text in it, and those of them outside menus, footers and comments."""
+
+    name: str
+    token: str
+    up: Element | None
+    kind: int = 0
+    hard: bool = False
+    soft: bool = False
+    size: int = 0
+    free: int = 0
+    wraps: bool = False
+    frame: bool = False
+    inside: bool = False
+
+
+def frame_kind(name: str, marks: str, up: Element) -> int:
+    """HARD for an element that frames the page whatever it holds, SOFT for one that may also
+    be a wrapper around the text, 0 for others."""
+    if name in ("html", "body", "main") or name == "header" and up.inside:
+        return 0
+    if name in FRAME and name != "form" or COMMENT_WORD.search(marks):
+        return HARD
+    return SOFT if name == "form" or name != "article" and FRAME_WORD.search(marks) else 0
+
+
+def parse_page(html: str) -> tuple[list[Element], list[tuple[Element, str | None]]]:
+    """The elements of a page, the page itself first, and its runs of text with the element
+    around each; None stands for the end of a block. Elements left open end as in browsers,
+    but only its own end tag closes an article or main element."""
+    root = Element("", "", None)
+    elements, runs, stack, opened, at = [root], [], [root], Counter(), 0
 
     def add(text: str) -> None:
-        if not frame and (inside or bounds is None):
-            line.append(text)
+        if text:
+            runs.append((stack[-1], text))
+            size = len(text.strip())
+            stack[-1].size += size
+            stack[-1].free += 0 if stack[-1].hard else size
+
+    def close(names: tuple[str, ...], stop: Callable[[str], bool]) -> None:
+        if not any(opened[n] for n in names):
+            return
+        for k in range(len(stack) - 1, 0, -1):
+            if stack[k].name in names:
+                opened.subtract(e.name for e in stack[k:])
+                del stack[k:]
+                return
+            if stop(stack[k].name):
+                return
 
     for start, end, name, token in page_tokens(html):
         add(html[at:start])
@@ -84,18 +127,76 @@ def main_text(html: str, template: frozenset[str]) -> str:
             continue
         if name == "br":
             add(" ")
-        elif name not in INLINE:
-            close()
-        if frame:
-            if name == frame[0]:
-                frame = frame[1:] if token[1] == "/" else frame if name in VOID else [name, *frame]
-        elif token[1] != "/" and name not in VOID and (
-                name in FRAME and not (inside and name == "header") or name not in ("html", "body", "article", "main") and FRAME_WORD.search(token.partition(" ")[2][:-1])):
-            frame = [name]
-        elif name == bounds:
-            inside = max(inside + (-1 if token[1] == "/" else 1), 0)
+            continue
+        block = name not in INLINE
+        if block:
+            runs.append((stack[-1], None))
+        if token[1] == "/":
+            close((name,), lambda n: n in ("article", "main") or not block and n not in INLINE)
+            continue
+        if block:
+            close(("p",), lambda n: n not in INLINE)
+        if name in SIBLINGS:
+            close(SIBLINGS[name], LISTS.__contains__)
+        if name in VOID:
+            continue
+        up = stack[-1]
+        kind = frame_kind(name, token.partition(" ")[2][:-1], up)
+        element = Element(name, token, up, kind, up.hard or kind == HARD, up.soft or kind == SOFT,
+                          inside=up.inside or name in ("article", "main"))
+        elements.append(element)
+        stack.append(element)
+        opened[name] += 1
     add(html[at:])
-    close()
+    for e in reversed(elements[1:]):
+        e.up.size += e.size
+        e.up.free += e.free
+    return elements, runs
+
+
+def mark_frames(elements: list[Element]) -> None:
+    """Tell which elements belong to the frame. What encloses the page's article doesn't, nor,
+    on a page without one, a wrapper around most of the text."""
+    root = elements[0]
+    articles = [e for e in elements if e.name in ("article", "main") and e.size and e.kind != HARD
+                and (not e.hard or 2 * e.size > root.size)]
+    around = max(articles, key=lambda e: (not e.hard, not e.soft, e.size), default=None)
+    while around:
+        around.wraps, around = True, around.up
+    for e in elements[1:]:
+        wrapper = e.wraps or not articles and e.kind == SOFT and 2 * e.free > root.free
+        e.frame = e.up.frame or e.kind > 0 and not wrapper
+
+
+def text_bounds(elements: list[Element], template: frozenset[str]) -> list[Element]:
+    """The elements that hold all of the page's text: its articles, its main element if that
+    has more than one article, or the page. Articles that the site's other pages
+    don't have count only if they hold most of the text."""
+    articles = [e for e in elements if e.name == "article" and e.size and not e.frame]
+    main = max((e for e in elements if e.name == "main" and e.size and not e.frame), key=lambda e: e.size, default=None)
+    if main:
+        return articles if len(articles) == 1 and 2 * articles[0].size > main.free else [main]
+    usual = any(t.startswith("<article ") for t in template)
+    outer = sum(e.size for e in articles if not e.up.inside)
+    return articles if articles and (usual or 2 * outer > elements[0].free) else elements[:1]
+
+
+def main_text(html: str, template: frozenset[str]) -> str:
+    """Text of the slots that no frame element encloses, within the page's article or main
+    element if it has one."""
+    elements, runs = parse_page(html)
+    mark_frames(elements)
+    bounds = {id(e) for e in text_bounds(elements, template)}
+    for e in elements:
+        e.inside = id(e) in bounds or e.up is not None and e.up.inside
+    blocks, line = [], []
+    for element, run in [*runs, (elements[0], None)]:
+        if run is None:
+            if text := " ".join(unescape("".join(line)).split()):
+                blocks.append(text)
+            line.clear()
+        elif element.inside and not element.frame:
+            line.append(run)
     return "\n".join(blocks)
 
 

@@ -1,4 +1,4 @@
-from pulseroll.llm.html_extraction import extract_text
+from pulseroll.llm.html_extraction import extract_text, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T {n}</title><style>p{{x}}</style><script>var t="</p>";</script></head>
 <body><header>Site</header><nav><ul><li><a href="/{n}">Menu {n}</a></li></ul></nav><div class="cookie-notice">We use cookies</div>
@@ -16,3 +16,19 @@ def test_main_text(spark):
         article = f"Title & {r.page_id}\nFirst bold text line {r.page_id}\nSecond <p>"
         assert r.text == {6: "", 7: "", 8: "just text here\nand"}.get(r.page_id, article)
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_pages_that_differ_from_their_site(spark):
+    rows = [(n, f"https://site.example/{n}", PAGE.format(n=n)) for n in range(19)]
+    rows.append((19, "https://site.example/about", "<body><nav>Menu</nav><div><h1>About</h1><p>Who we are</div><footer>End</footer></body>"))
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[19] == "About\nWho we are" and got[3].startswith("Title & 3\n")
+
+
+def test_comments_are_not_the_article():
+    site = frozenset({"<article comment>", "<article >", "<main >"})
+    for name in ("comment", "c1"):
+        comments = f"<article class={name}>Nice</article><article class={name}>Thanks a lot for all of this</article>"
+        text = main_text(f"<body><main><h1>Title</h1><p>Long text</p>{comments}</main></body>", site)
+        assert text.startswith("Title\nLong text") and ("Nice" in text) == (name == "c1")
+    assert main_text("<aside><article>More</article></aside><p>Text of the page", site) == "Text of the page"
