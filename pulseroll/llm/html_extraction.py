@@ -16,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
@@ -30,14 +31,19 @@ MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"'
 
 #: Elements whose content is code or is not shown as text.
 RAW = ("script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math", "object", "select", "canvas")
-#: Elements that frame a page, and words in class, id or role that say the same.
-FRAME = frozenset({"nav", "header", "footer", "aside", "form", "button", "menu", "dialog", "head", "figcaption", *RAW})
-FRAME_WORD = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner\w*|nav\w*|menu\w*|header|masthead|foot\w*|
-    side-?bar\w*|aside|comments?|replies|disqus|respond|cookies?|consent|notices?|popup|modal|newsletter|subscribe|share|
-    sharing|social|related|recommend\w*|breadcrumbs?|pagination|pager|widget\w*|login|signup|search|complementary|
-    contentinfo|navigation)(?=$|[\s_-])""", re.I | re.X)
+#: Elements that frame a page.
+FRAME = frozenset({"nav", "header", "footer", "aside", "form", "button", "menu", "dialog", "head", *RAW})
+#: Words that name a part of the frame in class, id or role; the second kind may as well name
+#: what a part of the text is about, and tells a frame only beside another word of a layout.
+FRAME_WORD = re.compile(r"""ads?|advert\w*|sponsor\w*|promo\w*|banner\w*|nav\w*|menu\w*|masthead|foot(?:er)?|sidebar\w*|aside|cookies?|consent|
+    popup|modal|newsletter|subscribe|sharing|breadcrumbs?|pagination|pager|widget\w*|login|signup|complementary|contentinfo""", re.X)
+TOPIC_WORD = re.compile(r"header|notices?|share|social|related|recommend\w*|search")
+LAYOUT_WORD = re.compile(r"""\d+|area|articles?|bar|block|bottom|box|buttons?|container|content|global|google|icons?|inner|items?|left|links?|
+    list|main|outer|page|posts?|primary|right|secondary|section|site|slot|stories|text|top|unit|wrap(?:per)?""", re.X)
 COMMENT_WORD = re.compile(r"(?:^|[\s_-])(?:comments?|replies|disqus|respond)(?=$|[\s_-])", re.I)
 HARD, SOFT = 1, 2
+#: Elements that are never part of the frame, whatever they are called.
+KEPT = frozenset("html body main h1 h2 h3 h4 h5 h6 figcaption".split())
 #: Elements that stand inside a line; every other tag ends a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -85,14 +91,27 @@ class Element:
     inside: bool = False
 
 
+@lru_cache(1 << 16)
+def names_frame(marks: str) -> bool:
+    """Whether one of the names in class, id or role consists of words for parts of a layout
+    and tells a part of the frame."""
+    for name in marks.lower().replace("side-bar", "sidebar").split():
+        words = [w for w in re.split("[_-]+", name) if w]
+        frame = [bool(FRAME_WORD.fullmatch(w)) for w in words]
+        topic = [len(words) > 1 and bool(TOPIC_WORD.fullmatch(w)) for w in words]
+        if any(frame + topic) and all(f or t or LAYOUT_WORD.fullmatch(w) for f, t, w in zip(frame, topic, words)):
+            return True
+    return False
+
+
 def frame_kind(name: str, marks: str, up: Element) -> int:
     """HARD for an element that frames the page whatever it holds, SOFT for one that may also
     be a wrapper around the text, 0 for others."""
-    if name in ("html", "body", "main") or name == "header" and up.inside:
+    if name in KEPT or name == "header" and up.inside:
         return 0
     if name in FRAME and name != "form" or COMMENT_WORD.search(marks):
         return HARD
-    return SOFT if name == "form" or name != "article" and FRAME_WORD.search(marks) else 0
+    return SOFT if name == "form" or name != "article" and names_frame(marks) else 0
 
 
 def parse_page(html: str) -> tuple[list[Element], list[tuple[Element, str | None]]]:

@@ -32,3 +32,12 @@ def test_comments_are_not_the_article():
         text = main_text(f"<body><main><h1>Title</h1><p>Long text</p>{comments}</main></body>", site)
         assert text.startswith("Title\nLong text") and ("Nice" in text) == (name == "c1")
     assert main_text("<aside><article>More</article></aside><p>Text of the page", site) == "Text of the page"
+
+
+def test_names_that_do_not_make_a_frame():
+    body = ("<h2 id='search'>Search</h2><section id='related-work'>Earlier work</section><figure><img><figcaption>A figure</figcaption></figure>"
+            "<p class='notice'>Note<p>Next<ul><li class='ad'>Buy<li>Item</ul><div class='related-posts'>More</div><div class='cookie-notice'>OK</div>")
+    text = "Search\nEarlier work\nA figure\nNote\nNext\nItem"
+    for page in (f"<article>{body}</article>", body):
+        for wrapper in ("div class='page with-sidebar'", "div class='sidebar'", "form"):
+            assert main_text(f"<body><{wrapper}>{page}</{wrapper.split()[0]}></body>", frozenset()) == text
