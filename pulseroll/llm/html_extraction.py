@@ -1,10 +1,11 @@
 """Main text of web pages, by deducing each site's template.
 
-Tokens that occur equally often in every page of a site, such as the tags of its frame,
-share an occurrence vector and form an equivalence class. Classes that occur in nearly all
-pages are valid; put together in page order they are the site's template. What a page has
-between template tokens are slots. Slots of frame elements (menus, footers,
+Tokens are tags and runs of text. Those that occur equally often in every page of a site,
+such as the parts of its frame, share an occurrence vector and form an equivalence class.
+Classes that occur in nearly all pages are valid and make up the site's template. What a
+page has between template tokens are slots. Slots of frame elements (menus, footers,
 adverts, forms) are dropped by the elements that enclose them, the others hold the text.
+Text that is itself part of the template is dropped too, except inside an article.
 
 Occurrence vectors are never gathered: each is summed up as a random projection, which
 adds up over pages, so a site of any size is a plain grouped sum.
@@ -17,6 +18,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
@@ -200,52 +202,79 @@ def text_bounds(elements: list[Element], template: frozenset[str]) -> list[Eleme
     return articles if articles and (usual or 2 * outer > elements[0].free) else elements[:1]
 
 
+def text_token(run: str) -> str:
+    """Template token of a run of text, white space made single; empty if it has no text."""
+    plain = " ".join(run.split())
+    return "#" + blake2b(plain.encode("utf-8", "replace"), digest_size=8).hexdigest() if plain else ""
+
+
 def main_text(html: str, template: frozenset[str]) -> str:
     """Text of the slots that no frame element encloses, within the page's article or main
-    element if it has one."""
+    element if it has one. On other pages text of the template is left out, unless
+    nothing else is there."""
     elements, runs = parse_page(html)
     mark_frames(elements)
     bounds = {id(e) for e in text_bounds(elements, template)}
     for e in elements:
         e.inside = id(e) in bounds or e.up is not None and e.up.inside
+    kept = [(e, run) for e, run in runs if run is None or e.inside and not e.frame]
+    if id(elements[0]) in bounds and any(t[0] == "#" for t in template):
+        own = [(e, run) for e, run in kept if run is None or text_token(run) not in template]
+        kept = own if any(run and run.strip() for _, run in own) else kept
     blocks, line = [], []
-    for element, run in [*runs, (elements[0], None)]:
+    for _, run in [*kept, (elements[0], None)]:
         if run is None:
             if text := " ".join(unescape("".join(line)).split()):
                 blocks.append(text)
             line.clear()
-        elif element.inside and not element.frame:
+        else:
             line.append(run)
     return "\n".join(blocks)
 
 
-def deduce_templates(pages: DataFrame, *, site: str, html: str = "html", least_share: float = 0.9) -> DataFrame:
+def page_uses(html: str) -> Counter:
+    """How often each template token occurs in a page, in order of first occurrence."""
+    uses, at = Counter(), 0
+    for start, end, _, token in page_tokens(html):
+        uses[text_token(html[at:start])] += 1
+        uses[token] += 1
+        at = end
+    uses[text_token(html[at:])] += 1
+    del uses[""]
+    return uses
+
+
+def deduce_templates(pages: DataFrame, *, site: str, html: str = "html", least_share: float = 0.9,
+                     least_pages: int = 4) -> DataFrame:
     """For each site its template: tokens of valid equivalence classes.
 
     Tokens with equal projections of their occurrence vectors share a class, in the order
     of their mean place. A class is valid if it occurs in at least ``least_share`` of the
-    site's pages.
+    site's pages. Pages that repeat count once. Text is part of a template only on sites of
+    at least ``least_pages`` pages, since fewer don't tell it from what the pages are about.
     """
     @F.pandas_udf("array<struct<token: string, uses: bigint, place: bigint>>")
     def occurrences(texts: pd.Series) -> pd.Series:
         found = []
         for text in texts:
-            uses = Counter(token for *_, token in page_tokens(text or "") if token)
-            found.append([{"token": t, "uses": n, "place": i} for i, (t, n) in enumerate(uses.items())])
+            found.append([{"token": t, "uses": n, "place": i} for i, (t, n) in enumerate(page_uses(text or "").items())])
         return pd.Series(found)
 
-    rows = pages.select(F.col(site).alias("site"), F.xxhash64(html).alias("page"), F.explode(occurrences(F.col(html))).alias("t"))
+    page = [F.col(site).alias("site"), F.xxhash64(html).alias("page")]
+    rows = (pages.select(*page, occurrences(F.col(html)).alias("tokens")).dropDuplicates(["site", "page"])
+            .select("site", "page", F.explode("tokens").alias("t")))
     project = F.pmod(F.xxhash64("page"), F.lit(1 << 31)) * F.col("t.uses")
     tokens = rows.groupBy("site", "t.token").agg(F.count("*").alias("pages"), F.sum(project.cast("decimal(38,0)")).alias("vector"),
                                                  F.avg("t.place").alias("place"))
-    sizes = pages.groupBy(F.col(site).alias("site")).agg(F.count("*").alias("all"))
+    sizes = pages.select(*page).distinct().groupBy("site").agg(F.count("*").alias("all"))
     return (tokens.join(sizes, "site").where(F.col("pages") >= least_share * F.col("all"))
+            .where((F.col("all") >= least_pages) | ~F.col("token").startswith("#"))
             .groupBy("site", "vector").agg(F.array_sort(F.collect_list(F.struct("place", "token"))).alias("members"))
             .groupBy("site").agg(F.flatten(F.collect_list("members.token")).alias("template")))
 
 
 def extract_text(pages: DataFrame, *, html: str = "html", url: str = "url", text: str = "text",
-                 broadcast_sites: int = 500_000) -> DataFrame:
+                 broadcast_tokens: int = 2_000_000) -> DataFrame:
     """The pages with a column ``text``: one line for each block, white space made single.
 
     Null and empty pages have empty text. Pages without a host share one template; a page
@@ -258,8 +287,9 @@ def extract_text(pages: DataFrame, *, html: str = "html", url: str = "url", text
     def extract(texts: pd.Series, known: pd.Series) -> pd.Series:
         return pd.Series([main_text(t or "", frozenset(k if k is not None else ())) for t, k in zip(texts, known)], dtype=object)
 
-    articles = F.filter("template", lambda t: t.rlike("^<(article|main) "))
-    known = stored(templates.select(F.col("site").alias("__site"), articles.alias("__template")), "templates")
-    known = F.broadcast(known) if known.count() <= broadcast_sites else known
+    telling = F.filter("template", lambda t: t.rlike("^(<article |#)"))
+    known = stored(templates.select(F.col("site").alias("__site"), telling.alias("__template")), "templates")
+    tokens = known.agg(F.sum(F.size("__template") + 1)).first()[0] or 0
+    known = F.broadcast(known) if tokens <= broadcast_tokens else known
     return (pages.withColumn("__site", host).join(known, "__site", "left")
             .withColumn(text, extract(F.col(html), F.col("__template"))).drop("__site", "__template"))

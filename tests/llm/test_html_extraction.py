@@ -41,3 +41,12 @@ def test_names_that_do_not_make_a_frame():
     for page in (f"<article>{body}</article>", body):
         for wrapper in ("div class='page with-sidebar'", "div class='sidebar'", "form"):
             assert main_text(f"<body><{wrapper}>{page}</{wrapper.split()[0]}></body>", frozenset()) == text
+
+
+def test_text_that_a_site_repeats(spark):
+    page = "<body><div class=top><a href=/>Home</a> <a href=/new>New</a></div><div><h2>Title {n}</h2><p>Text {n}</div><div>All rights reserved</div>"
+    rows = [(n, "https://plain.example/", page.format(n=n)) for n in range(5)] + [(5, "https://plain.example/", page.format(n=0))] * 90
+    rows += [(6, "https://single.example/", "<p>Only page"), (7, "https://single.example/", "<p>Only page")]
+    for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect():
+        n = r.page_id % 5
+        assert r.text == ("Only page" if r.page_id > 5 else f"Title {n}\nText {n}")
