@@ -14,6 +14,7 @@ import binascii
 import json
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,15 +26,22 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 #: Three base64url parts; the first starts with the encoding of {" or of { and a space.
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])e[wy][A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-#: Base64 of a DER sequence with a long-form or sizeable short-form length, line breaks allowed.
-ENCODED_KEY = re.compile(r"(?<![A-Za-z0-9+/])M[A-P][A-Za-z0-9+/]{30,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
-#: Hex of the same, in either case.
+#: Base64 of a DER sequence with a long-form or sizeable short-form length, or of an OpenSSH
+#: key. Lines may be indented, and their breaks written out as in JSON.
+ENCODED_KEY = re.compile(r"""(?:(?<![A-Za-z0-9+/])|(?<=\\[nr]))(?:M[A-P]|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]{30,}
+    (?:[\x20\t]*(?:(?:\\+r)?\\+n|\r?\n)[\x20\t]*[A-Za-z0-9+/]+)*={0,2}""", re.X)
+KEY_START = re.compile(r"(?:M[A-P]|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]{30,}")
+KEY_LINE = re.compile(r"\\+[rn]|([A-Za-z0-9+/]+)")
+#: Hex of a DER sequence, in either case.
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{40,}")
 
 #: Kinds in the order in which spans that start together are listed.
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "signed_token", "key")
 
+OPENSSH = b"openssh-key-v1\0"
+#: Object ids of encryption by password start with one of these.
+PASSWORD_BASED = (b"\x2a\x86\x48\x86\xf7\x0d\x01\x05", b"\x2a\x86\x48\x86\xf7\x0d\x01\x0c\x01")
 INTEGER, BIT_STRING, OCTET_STRING, OBJECT_ID, SEQUENCE = 0x02, 0x03, 0x04, 0x06, 0x30
 
 
@@ -56,9 +64,36 @@ def der_fields(data: bytes) -> list[tuple[int, bytes]] | None:
     return fields
 
 
+def key_size(data: bytes) -> int | None:
+    """Length in bytes of the DER value or OpenSSH key that the data starts with, by its own
+    length fields, or None if they don't fit."""
+    if not data.startswith(OPENSSH):
+        size = data[1] & 0x7F if len(data) > 1 and data[1] >= 0x80 else 0
+        if len(data) < 2 + size or size > 4 or data[1] == 0x80:
+            return None
+        return 2 + size + (int.from_bytes(data[2:2 + size], "big") if size else data[1])
+    at, left = len(OPENSSH), 3
+    while left:
+        at += 4 + int.from_bytes(data[at:at + 4], "big")
+        left -= 1
+        if at + 4 > len(data):
+            return None
+    left = int.from_bytes(data[at:at + 4], "big") + 1
+    at += 4
+    while left:
+        if at + 4 > len(data):
+            return None
+        at += 4 + int.from_bytes(data[at:at + 4], "big")
+        left -= 1
+    return at if at <= len(data) else None
+
+
 def is_key(data: bytes) -> bool:
-    """Whether the bytes are one DER sequence laid out as a key: numbers only (RSA, DSA),
-    a version and a secret (EC), or an algorithm's object id beside the wrapped key."""
+    """Whether the bytes are an OpenSSH key, or one DER sequence laid out as a key: numbers
+    only (RSA, DSA), a version and a secret (EC), an algorithm's object id beside the
+    wrapped key, or a password-based cipher beside the encrypted one."""
+    if data.startswith(OPENSSH):
+        return key_size(data) == len(data)
     outer = der_fields(data)
     if not outer or len(outer) != 1 or outer[0][0] != SEQUENCE:
         return False
@@ -73,6 +108,8 @@ def is_key(data: bytes) -> bool:
     algorithm = inner[1 if tags[0] == INTEGER else 0]
     wrapped = tags[2:3] == [OCTET_STRING] if tags[0] == INTEGER else tags[1:2] == [BIT_STRING]
     named = der_fields(algorithm[1]) if algorithm[0] == SEQUENCE else None
+    if tags == [SEQUENCE, OCTET_STRING]:
+        wrapped = bool(named) and named[0][1].startswith(PASSWORD_BASED)
     return wrapped and bool(named) and named[0][0] == OBJECT_ID
 
 
@@ -86,16 +123,34 @@ def is_signed_token(text: str) -> bool:
     return isinstance(content, dict) and isinstance(content.get("alg"), str)
 
 
-def _decoded(text: str, kind: re.Pattern) -> bytes:
+def _decoded(text: str) -> bytes:
     try:
-        if kind is HEX_KEY:
-            return bytes.fromhex(text)
-        text = re.sub(r"\s", "", text).rstrip("=")
         return base64.b64decode(text + "=" * (-len(text) % 4))
-    except (ValueError, binascii.Error):
+    except binascii.Error:
         return b""
 
 
+def encoded_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every key in base64. A key ends with the line where its own length
+    fields end, whatever text follows."""
+    for match in ENCODED_KEY.finditer(text):
+        lines = [m.span(1) for m in KEY_LINE.finditer(text, *match.span()) if m[1]]
+        plain = "".join(text[a:b] for a, b in lines)
+        begins = list(accumulate((b - a for a, b in lines), initial=0))
+        ends = {at: i for i, at in enumerate(begins)}
+        i = 0
+        while i < len(lines):
+            begin, last = begins[i], None
+            if KEY_START.match(text, *lines[i]):
+                size = key_size(_decoded(plain[begin:] if plain[begin] == "b" else plain[begin:begin + 8]))
+                last = ends.get(begin + -(-size * 4 // 3)) if size else None
+            if last and is_key(_decoded(plain[begin:begins[last]])):
+                yield lines[i][0], match.end() if last == len(lines) else lines[last - 1][1]
+                i = last
+            else:
+                i += 1
+
+
 def find_spans(text: str | None) -> list[tuple[int, int, str]]:
     """Start, end and kind of every secret, in order of start and then of kind."""
     if not text:
@@ -106,8 +161,8 @@ def find_spans(text: str | None) -> list[tuple[int, int, str]]:
     spans += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
     if "ey" in text or "ew" in text:
         spans += [(m.start(), m.end(), "signed_token") for m in SIGNED_TOKEN.finditer(text) if is_signed_token(m[0])]
-    for pattern in (ENCODED_KEY, HEX_KEY):
-        spans += [(m.start(), m.end(), "key") for m in pattern.finditer(text) if is_key(_decoded(m[0], pattern))]
+    spans += [(start, end, "key") for start, end in encoded_keys(text)]
+    spans += [(m.start(), m.end(), "key") for m in HEX_KEY.finditer(text) if len(m[0]) % 2 == 0 and is_key(bytes.fromhex(m[0]))]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 

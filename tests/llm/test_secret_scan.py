@@ -40,6 +40,23 @@ def test_keys_need_nested_lengths_that_add_up():
     assert kinds("M" + "IIB" * 40) == []
 
 
+def test_keys_as_files_hold_them():
+    field = lambda content: len(content).to_bytes(4, "big") + content
+    openssh = b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + b"\0\0\0\1" + field(bytes(51)) + field(bytes(range(136)))
+    cipher = der(0x30, der(6, b"\x2a\x86\x48\x86\xf7\x0d\x01\x05\x0d") + der(5, b""))
+    encrypted = der(0x30, cipher + der(4, bytes(range(200))))
+    digest = der(0x30, der(0x30, der(6, b"\x60\x86\x48\x01") + der(5, b"")) + der(4, bytes(32)))
+    assert is_key(openssh) and is_key(encrypted) and not is_key(openssh[:-1]) and not is_key(openssh + b"x") and not is_key(digest)
+    for key in (OWN_FORMAT, WRAPPED, openssh, encrypted):
+        encoded = base64.b64encode(key).decode()
+        for end in ("\n", "\r\n", "\\n", "\\r\\n", "\n    "):
+            folded = end.join(encoded[i:i + 64] for i in range(0, len(encoded), 64))
+            assert kinds(f"-----BEGIN-----{end}{folded}{end}-----END-----") == [("key", folded)]
+            bare = folded.rstrip("=")
+            assert kinds(f"{bare}{end}Then text") == [("key", bare)]
+            assert kinds(f"{'MA' * 20}{end}{bare}{end}{bare}{end}Text") == [("key", bare)] * 2
+
+
 def test_signed_tokens_need_a_header_with_an_algorithm():
     good = f"{part({'alg': 'HS256'})}.{part({'sub': 1})}.c2lnbmF0dXJl"
     assert kinds(f"({good})") == [("signed_token", good)]
