@@ -3,7 +3,9 @@
 Rounds name runs of equal tokens and then neighbouring pairs, always by content, so
 equal passages get equal symbols except at their edges. A window of words is represented
 by its widest inner symbol. Only windows whose symbol occurs in several documents can be
-repeated; these few are exchanged and compared as a whole.
+repeated; these few are exchanged and compared as a whole. Each is first reduced to the
+smallest key that has it, and the few windows with a notable share of all places are
+looked up where the places are, so no window's places ever meet in one task.
 """
 
 from __future__ import annotations
@@ -22,7 +24,8 @@ from pulseroll.llm.words import BASE, Words, chunks, mix, split_words, windows
 ROUNDS = 3
 #: Symbols are counted in so many cells, as a power of two.
 SYMBOL_BITS = 24
-BUCKET_BYTES = 16 << 20
+#: A window with more than one in so many of all places is looked up without an exchange.
+FREQUENT = 20_000
 
 
 def recompress(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -97,8 +100,6 @@ def drop_repeated_passages(documents: DataFrame, *, key: str = "doc_id", text: s
         return mix(np.unique(np.stack([words.document[at].astype(np.uint64), symbol]), axis=1)[1]) if len(at) else symbol
 
     shared = np.packbits(count_cells(documents, symbols, text, bits=SYMBOL_BITS) > 1)
-    volume = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    buckets = int(volume // BUCKET_BYTES) + 16
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
@@ -107,32 +108,18 @@ def drop_repeated_passages(documents: DataFrame, *, key: str = "doc_id", text: s
             at, keys, symbol = represent(words, size)
             cell = cells_of(mix(symbol), SYMBOL_BITS)
             found = np.flatnonzero((shared[cell >> 3] >> (7 - (cell & 7))) & 1)
-            bucket = (keys[found] % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            found, bucket = found[order], bucket[order]
-            cuts = np.flatnonzero(np.diff(bucket)) + 1
             owner = words.document[at[found]]
-            columns = [keys[found], part["key"].to_numpy().astype(np.int64)[owner], part["row"].to_numpy()[owner],
-                       (at[found] - words.first[owner]).astype(np.int32)]
-            blobs = [pa.array([piece.tobytes() for piece in np.split(c, cuts)] if len(found) else [], pa.binary()) for c in columns]
-            firsts = bucket[np.append(0, cuts)] if len(found) else bucket
-            yield pa.record_batch([pa.array(firsts, pa.int64()), *blobs], names=["bucket", "window", "key", "row", "place"])
-
-    def compare(group: pa.Table) -> pa.Table:
-        window, key, row, place = (np.frombuffer(b"".join(group[c].to_pylist()), kind) for c, kind in (
-            ("window", np.uint64), ("key", np.int64), ("row", np.int64), ("place", np.int32)))
-        order = np.lexsort((key, window))
-        begins = np.flatnonzero(np.append(True, window[order][1:] != window[order][:-1]))
-        least = np.repeat(key[order][begins], np.diff(np.append(begins, len(order))))
-        again = order[key[order] > least]
-        again = again[np.lexsort((place[again], row[again]))]
-        starts = np.flatnonzero(np.append(len(again) > 0, row[again][1:] != row[again][:-1]))
-        offsets = pa.array(np.append(starts, len(again)), pa.int32())
-        return pa.table({"row": pa.array(row[again][starts]), "places": pa.ListArray.from_arrays(offsets, pa.array(place[again]))})
-
-    sent = rows.mapInArrow(send, "bucket long, window binary, key binary, row binary, place binary")
-    repeats = stored(sent.groupBy("bucket").applyInArrow(compare, "row long, places array<int>"), "repeats")
-    places = repeats.groupBy("row").agg(F.flatten(F.collect_list("places")).alias("places"))
+            yield pa.record_batch([pa.array(keys[found].view(np.int64)), part["key"].cast(pa.int64()).take(pa.array(owner)), part["row"].take(pa.array(owner)),
+                                   pa.array((at[found] - words.first[owner]).astype(np.int32))], names=["window", "key", "row", "place"])
+
+    sent = stored(rows.mapInArrow(send, "window long, key long, row long, place int"), "places")
+    least = stored(sent.groupBy("window").agg(F.min("key").alias("least"), F.max("key").alias("most"), F.count("*").alias("n"))
+                   .where("least < most").select("window", "least", "n"), "windows")
+    many = sent.count() // FREQUENT + 1000
+    frequent = F.broadcast(least.where(F.col("n") > many))
+    others = sent.join(frequent, "window", "left_anti").join(least.where(F.col("n") <= many), "window")
+    repeats = sent.join(frequent, "window").unionByName(others).where("key > least").select("row", "place")
+    places = repeats.groupBy("row").agg(F.collect_list("place").alias("places"))
     schema = T.StructType([T.StructField(key, rows.schema["key"].dataType), T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType()), T.StructField("kept", T.StringType())])
 

@@ -1,6 +1,7 @@
 import random
 import re
 
+from pulseroll.llm import substring_dedup
 from pulseroll.llm.substring_dedup import drop_repeated_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -32,3 +33,13 @@ def test_matches_plain_search(spark):
     got = drop_repeated_passages(documents)
     assert sorted((tuple(r) for r in got.collect()), key=str) == expected(rows)
     assert drop_repeated_passages(documents.limit(0)).count() == 0
+
+
+def test_a_passage_in_most_documents_is_not_held_by_one_task(spark, monkeypatch):
+    plans, stored = [], substring_dedup.stored
+    monkeypatch.setattr(substring_dedup, "stored", lambda frame, label: plans.append(frame._jdf.queryExecution().toString()) or stored(frame, label))
+    licence = " ".join(f"w{i}" for i in range(13))
+    documents = spark.range(3000).selectExpr("id doc_id", f"concat('{licence} own', id) text")
+    got = drop_repeated_passages(documents)
+    assert {(r.doc_id, r.n_removed, r.kept.split()[-1]) for r in got.collect()} == {(i, 13 * (i > 0), f"own{i}") for i in range(3000)}
+    assert plans and not any("FlatMapGroupsInArrow" in plan for plan in plans)
