@@ -28,22 +28,34 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.where("quality_score >= 0.3").select(*docs.columns)
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id is not among the dropped ones."""
-    dropped = stored(dropped.select("doc_id"), "dropped")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a stored number of their own, ``row_key``, since ids may be null or shared."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "numbered")
+
+
+def _without(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose row is not among the dropped ones."""
+    dropped = stored(dropped.select("row_key"), "dropped")
     few = dropped.count() <= 5_000_000
-    return docs.join(F.broadcast(dropped) if few else dropped, "doc_id", "left_anti").select(*docs.columns)
+    return numbered.join(F.broadcast(dropped) if few else dropped, "row_key", "left_anti").drop("row_key")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each component of near duplicates the document with the smallest id."""
-    return _without(docs, near_duplicates(docs).where("doc_id != component_id"))
+    """Of each component of near duplicates one document: that with the smallest id, and of
+    several with this id any one. Documents without an id come last."""
+    numbered = _numbered(docs)
+    linked = stored(near_duplicates(numbered, key="row_key").where("row_key != component_id").select("row_key", "component_id"), "linked")
+    members = linked.union(linked.select("component_id", "component_id").distinct())
+    first = (members.join(numbered.select("row_key", "doc_id"), "row_key").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")).select("first.row_key"))
+    return _without(numbered, members.join(first, "row_key", "left_anti"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a notable share of benchmark passages."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _without(docs, find_contamination(docs, benchmark).where(contaminated()))
+    numbered = _numbered(docs)
+    return _without(numbered, find_contamination(numbered, benchmark, key="row_key").where(contaminated()))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
