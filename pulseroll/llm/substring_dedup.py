@@ -83,7 +83,8 @@ def represent(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return at, keys, np.where(symbol == 2**64 - 1, keys, mix(symbol))
 
 
-def drop_repeated_passages(documents: DataFrame, *, key: str = "doc_id", text: str = "text", size: int = 13) -> DataFrame:
+def drop_repeated_passages(documents: DataFrame, *, key: str = "doc_id", text: str = "text", size: int = 13,
+                           broadcast_windows: int = 2_000_000) -> DataFrame:
     """For every row: ``key``, ``n_words``, ``n_removed`` and ``kept``, the words that stay,
     joined by single spaces.
 
@@ -91,6 +92,7 @@ def drop_repeated_passages(documents: DataFrame, *, key: str = "doc_id", text: s
     smaller key (an integer); all windows are judged on the input. Null texts have no
     words. Rows that share a key don't shorten each other; a row without a key stays whole
     and shortens no other. Other columns are ignored.
+    Up to ``broadcast_windows`` repeated windows are broadcast; of more, only frequent ones.
     """
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(key, text).alias("row"))
 
@@ -115,10 +117,13 @@ def drop_repeated_passages(documents: DataFrame, *, key: str = "doc_id", text: s
     sent = stored(rows.mapInArrow(send, "window long, key long, row long, place int"), "places")
     least = stored(sent.groupBy("window").agg(F.min("key").alias("least"), F.max("key").alias("most"), F.count("*").alias("n"))
                    .where("least < most").select("window", "least", "n"), "windows")
-    many = sent.count() // FREQUENT + 1000
+    many = sent.count() // FREQUENT + 1000 if least.count() > broadcast_windows else 0
     frequent = F.broadcast(least.where(F.col("n") > many))
-    others = sent.join(frequent, "window", "left_anti").join(least.where(F.col("n") <= many), "window")
-    repeats = sent.join(frequent, "window").unionByName(others).where("key > least").select("row", "place")
+    repeats = sent.join(frequent, "window")
+    if many:
+        others = sent.join(frequent, "window", "left_anti").join(least.where(F.col("n") <= many), "window")
+        repeats = repeats.unionByName(others)
+    repeats = repeats.where("key > least").select("row", "place")
     places = repeats.groupBy("row").agg(F.collect_list("place").alias("places"))
     schema = T.StructType([T.StructField(key, rows.schema["key"].dataType), T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType()), T.StructField("kept", T.StringType())])
