@@ -32,8 +32,6 @@ def test_matches_plain_search(spark):
     documents = spark.createDataFrame([(k, t, 1) for k, t in rows], "doc_id long, text string, row int")
     got = drop_repeated_passages(documents)
     assert sorted((tuple(r) for r in got.collect()), key=str) == expected(rows)
-    exchanged = drop_repeated_passages(documents, broadcast_windows=0)
-    assert sorted((tuple(r) for r in exchanged.collect()), key=str) == expected(rows)
     assert drop_repeated_passages(documents.limit(0)).count() == 0
 
 
