@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseroll.llm import (decontamination, html_extraction, jaccard_join, language_id, lm_scoring, quality_classifier,
-                           quality_rules, secret_scan, sentencepiece_transducer, substring_dedup)
+                           quality_rules, secret_scan, sentencepiece_transducer, substring_dedup, toxicity)
 from pulseroll.llm.lattice import Vocabulary
 
 
@@ -35,9 +35,9 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
                         _listed("secrets").alias("spans"))
 
 
-def _held_out(one_in: int) -> Column:
+def _held_out(one_in: int, remainder: int = 0) -> Column:
     """Documents kept out of training, chosen by a checksum of their id."""
-    return F.crc32(F.col("doc_id").cast("string")) % one_in == 0
+    return F.crc32(F.col("doc_id").cast("string")) % one_in == remainder
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -49,6 +49,15 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, learned from the labelled ones."""
+    documents, labels = _table(spark, source_dir, "documents"), _table(spark, source_dir, "labels")
+    held_out = _held_out(4, 2)
+    model = toxicity.train_toxicity(documents, labels.where(~held_out))
+    return toxicity.score_toxicity(documents.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def _piece_model(model_file: str | None) -> str:
     return model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
