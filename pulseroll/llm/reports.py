@@ -5,14 +5,17 @@ place of long lists, so that two runs are easy to compare.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseroll.llm import (decontamination, html_extraction, jaccard_join, language_id, lm_scoring, quality_classifier,
-                           quality_rules, secret_scan, sentencepiece_transducer, substring_dedup, toxicity)
+                           quality_rules, secret_scan, sentencepiece_transducer, substring_dedup, toxicity,
+                           vector_codes)
 from pulseroll.llm.lattice import Vocabulary
+from pulseroll.storage import staged
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -117,3 +120,15 @@ def document_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
                         decontamination.contaminated().alias("contaminated"))
+
+
+def embedding_codes(spark: SparkSession, source_dir: str, most_labels: int = 1_000_000) -> DataFrame:
+    """Each embedding's code in hexadecimal digits, its error, the error of all with its
+    label, and a digest of the codebooks. Sums of up to ``most_labels`` labels are broadcast."""
+    coded, books = vector_codes.compress_vectors(_table(spark, source_dir, "embeddings"), keep=["label"])
+    sums = staged(coded.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors").withColumnRenamed("label", "of")
+    small = sums.count() <= most_labels
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    digits = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    return (coded.join(F.broadcast(sums) if small else sums, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", digits.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
