@@ -13,6 +13,7 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 UTC = "UTC"
 _SECONDS_PER_DAY = 86_400
@@ -58,6 +59,18 @@ def event_date(ts: Column | str, zone: str = UTC) -> Column:
     return F.date_from_unix_date(unix_day(col, zone))
 
 
+def utc_instant(col: Column, kind: T.DataType) -> Column:
+    """The instant of a date (its midnight) or of a time without a zone, taken as UTC.
+
+    A cast would take them in the session's zone. The time since the epoch is the same
+    wall-clock difference in any zone, so it is counted instead.
+    """
+    if kind == T.DateType():
+        return F.timestamp_seconds(F.unix_date(col).cast("long") * _SECONDS_PER_DAY)
+    since = (col - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).cast("decimal(20,6)")
+    return F.timestamp_micros((since * 1_000_000).cast("long"))
+
+
 def in_days(ts: Column | str, first: dt.date | str, last: dt.date | str | None = None,
             zone: str = UTC) -> Column:
     """Predicate: ``ts`` falls on a day from ``first`` to ``last`` (inclusive) in ``zone``.

@@ -38,8 +38,3 @@ def reference_sql(name: str, **params: object) -> str:
         values["user_activity"] = Template(_text("user_activity_daily")).substitute(values)
         values["segment_base"] = Template(_text("segment_base")).substitute(values)
     return Template(_text(name)).substitute(values)
-
-
-def available() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
-                  if p.name.endswith(".sql"))

@@ -11,6 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pulseroll.functions.dates import event_date, utc_instant
+
+# The day by which stored event tables are partitioned: the UTC date of ``time``.
+PARTITION = "event_date"
+
 # The six activity metrics, in output order.
 FEED_METRICS = ("likes", "views")
 MESSAGE_METRICS = ("messages_sent", "users_sent", "messages_received", "users_received")
@@ -127,11 +132,23 @@ def _compatible(stored: T.DataType, declared: T.DataType) -> bool:
     return isinstance(stored, allowed)
 
 
-def conform(df: DataFrame, schema: T.StructType, name: str = "input") -> DataFrame:
+def _converted(col: Column, have: T.DataType, want: T.DataType) -> Column:
+    """``col`` as the declared type. Times without a zone and dates are taken as UTC,
+    whatever the session's zone."""
+    if want == T.TimestampType():
+        return utc_instant(col, have)
+    if want == T.DateType() and have == T.TimestampType():
+        return event_date(col)
+    return col.cast(want)
+
+
+def conform(df: DataFrame, schema: T.StructType, name: str = "input",
+            partitioned: bool = False) -> DataFrame:
     """Select ``schema``'s columns from ``df`` by name, cast to the declared types.
 
-    Extra columns are dropped. A missing column, or a stored type that cannot be
-    widened to the declared one, raises :class:`SchemaError`.
+    Extra columns are dropped, except the date column :data:`PARTITION` if the table may be
+    ``partitioned`` by it: filters on it then spare files. A missing column, or a stored
+    type that cannot be widened to the declared one, raises :class:`SchemaError`.
     """
     stored = {f.name: f.dataType for f in df.schema.fields}
     missing = [f.name for f in schema.fields if f.name not in stored]
@@ -146,11 +163,8 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "input") -> DataFra
                 f"expected {field.dataType.simpleString()}"
             )
         col = F.col(field.name)
-        cols.append(col if have == field.dataType else col.cast(field.dataType).alias(field.name))
+        same = have == field.dataType
+        cols.append(col if same else _converted(col, have, field.dataType).alias(field.name))
+    if partitioned and PARTITION not in schema.fieldNames() and stored.get(PARTITION) == T.DateType():
+        cols.append(F.col(PARTITION))
     return df.select(*cols)
-
-
-def ddl(schema: T.StructType, not_null: bool = False) -> str:
-    """Column list of ``schema`` as SQL DDL, optionally with NOT NULL on every column."""
-    suffix = " NOT NULL" if not_null else ""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}{suffix}" for f in schema.fields)

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulseroll import schemas
-from pulseroll.functions.dates import UTC, event_date, in_days
+from pulseroll.functions.dates import UTC, as_date, event_date, in_days
 
 Source = DataFrame | str
 
@@ -24,7 +24,7 @@ def _looks_like_path(source: str) -> bool:
 
 
 def read_source(spark: SparkSession, source: Source, schema: T.StructType,
-                name: str = "input") -> DataFrame:
+                name: str = "input", partitioned: bool = False) -> DataFrame:
     """Read ``source`` and conform it to ``schema`` (columns by name, declared types)."""
     if isinstance(source, DataFrame):
         df = source
@@ -32,17 +32,21 @@ def read_source(spark: SparkSession, source: Source, schema: T.StructType,
         df = spark.read.parquet(source)
     else:
         df = spark.table(source)
-    return schemas.conform(df, schema, name)
+    return schemas.conform(df, schema, name, partitioned)
 
 
 def read_feed_actions(spark: SparkSession, source: Source) -> DataFrame:
-    """Feed events: one row per view, like or other action."""
-    return read_source(spark, source, schemas.FEED_ACTIONS, "feed_actions")
+    """Feed events: one row per view, like or other action.
+
+    An ``event_date`` column must be the UTC date of ``time``, as in tables that are stored
+    by day. Filters on days then open the files of these days only.
+    """
+    return read_source(spark, source, schemas.FEED_ACTIONS, "feed_actions", partitioned=True)
 
 
 def read_message_actions(spark: SparkSession, source: Source) -> DataFrame:
-    """Messenger events: one row per message sent."""
-    return read_source(spark, source, schemas.MESSAGE_ACTIONS, "message_actions")
+    """Messenger events: one row per message sent. On ``event_date`` see feed events."""
+    return read_source(spark, source, schemas.MESSAGE_ACTIONS, "message_actions", partitioned=True)
 
 
 def read_landed_events(spark: SparkSession, source: Source) -> DataFrame:
@@ -65,6 +69,18 @@ def with_event_date(events: DataFrame, zone: str = UTC, time_col: str = "time")
     return events.withColumn("event_date", event_date(time_col, zone))
 
 
+def _spanned(events: DataFrame, first: dt.date | str, last: dt.date | str | None, zone: str,
+             time_col: str) -> Column:
+    """Events of the days from ``first`` to ``last``. Where they are stored by UTC date, files
+    of other dates are left out; days of another zone reach into the dates next to them."""
+    chosen = in_days(time_col, first, last, zone)
+    if schemas.PARTITION not in events.columns:
+        return chosen
+    around = dt.timedelta(days=0 if zone == UTC else 1)
+    dates = F.lit(as_date(first) - around), F.lit(as_date(last if last is not None else first) + around)
+    return chosen & F.col(schemas.PARTITION).between(*dates)
+
+
 def day_slice(events: DataFrame, first: dt.date | str, last: dt.date | str | None = None,
               zone: str = UTC, time_col: str = "time") -> DataFrame:
     """Events whose ``time`` falls on a day from ``first`` to ``last`` in ``zone``.
@@ -73,7 +89,7 @@ def day_slice(events: DataFrame, first: dt.date | str, last: dt.date | str | Non
     Parquet scan; ``event_date`` is then derived per row so that several days can
     be processed in one pass with every grouping keyed by day.
     """
-    return with_event_date(events.where(in_days(time_col, first, last, zone)), zone, time_col)
+    return with_event_date(events.where(_spanned(events, first, last, zone, time_col)), zone, time_col)
 
 
 def all_days(events: DataFrame, zone: str = UTC, time_col: str = "time") -> DataFrame:
@@ -104,16 +120,6 @@ def on_days(events: DataFrame, days: list[dt.date], zone: str = UTC,
         return with_event_date(events.where(F.lit(False)), zone, time_col)
     cond = None
     for first, last in runs:
-        c = in_days(time_col, first, last, zone)
+        c = _spanned(events, first, last, zone, time_col)
         cond = c if cond is None else cond | c
     return with_event_date(events.where(cond), zone, time_col)
-
-
-def require_columns(df: DataFrame, *names: str) -> None:
-    missing = [n for n in names if n not in df.columns]
-    if missing:
-        raise schemas.SchemaError(f"missing column(s) {missing}")
-
-
-def literal_day(day: dt.date | str) -> F.Column:
-    return F.lit(day if isinstance(day, dt.date) else dt.date.fromisoformat(day))

@@ -160,8 +160,6 @@ def refresh_late_arrivals(feed: DataFrame, messages: DataFrame, days: list) -> D
             .unionByName(quality.late_arrivals(messages, "message")))
 
 
-FEED_USER_TABLE = schemas.FEED_USER_DAILY
-MESSAGE_USER_TABLE = schemas.MESSAGE_USER_DAILY
 LATE_ARRIVALS = T.StructType([
     T.StructField("service", T.StringType(), False),
     T.StructField("event_date", T.DateType(), False),

@@ -6,9 +6,11 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pulseroll.functions.dates import event_date, in_days, report_day
 from pulseroll.functions.labels import age_band, gender_label
+from pulseroll.schemas import conform
 
 AGES = [(-1, "0-17"), (17, "0-17"), (18, "18-24"), (24, "18-24"), (25, "25-30"),
         (30, "25-30"), (31, "31-45"), (45, "31-45"), (46, "46-60"), (60, "46-60"),
@@ -59,3 +61,22 @@ def test_event_date_ignores_session_zone(spark, session_zone):
 def test_report_day_is_the_day_before():
     assert report_day(dt.date(2025, 3, 16)) == dt.date(2025, 3, 15)
     assert report_day("2025-03-01") == dt.date(2025, 2, 28)
+
+
+@pytest.mark.parametrize("session_zone", ["UTC", "America/Los_Angeles"])
+def test_times_without_a_zone_are_utc(spark, session_zone):
+    """Both sides of the hours that a zone skips or repeats, and a time before 1970."""
+    texts = ["2025-03-09 01:59:59.5", "2025-03-09 02:30:00", "2025-11-02 01:30:00", "2025-11-02 08:30:00", "1969-07-20 20:17:40"]
+    expected = [dt.datetime.fromisoformat(t).replace(tzinfo=dt.timezone.utc).timestamp() for t in texts]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", session_zone)
+    try:
+        rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+        rows = rows.select("i", F.col("t").cast("timestamp_ntz").alias("received_at"), F.col("t").cast("date").alias("day"))
+        read = conform(rows, T.StructType([T.StructField("i", T.IntegerType()), T.StructField("received_at", T.TimestampType())]))
+        got = [r[0] for r in read.orderBy("i").select(F.unix_micros("received_at")).collect()]
+        days = conform(rows, T.StructType([T.StructField("day", T.TimestampType())])).select(F.unix_seconds("day") % 86_400)
+        assert got == [int(e * 1_000_000) for e in expected]
+        assert {r[0] for r in days.collect()} == {0}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -5,10 +5,16 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import io
+import re
+
+import pytest
 
 from pulseroll.operators import summaries
 from pulseroll.plans.activity import segment_base
+from pulseroll.plans.activity import ActivityOptions
+from pulseroll.plans.landing import land_events, landed_path
 from pulseroll.reports import daily
+from pulseroll.sources.tables import read_feed_actions, read_message_actions
 
 DAY = dt.date(2025, 3, 15)
 
@@ -43,3 +49,20 @@ def test_long_summary_has_a_single_expand(spark, small):
     feed, messages = daily.events(spark, small)
     text = plan_text(summaries.dimension_daily(segment_base(feed, messages, DAY)))
     assert text.count("Expand (") == 1
+
+
+@pytest.mark.parametrize("zone, dates", [("UTC", "15 15"), ("America/Los_Angeles", "14 16")])
+def test_landed_tables_are_read_by_day(spark, small, scratch, zone, dates):
+    land_events(*daily.events(spark, small), scratch)
+    landed = (read_feed_actions(spark, landed_path(scratch, "feed")),
+              read_message_actions(spark, landed_path(scratch, "message")))
+    options = ActivityOptions(zone=zone)
+    base = segment_base(*landed, DAY, options=options)
+    scans = [line for line in plan_text(base).splitlines() if line.startswith("PartitionFilters")]
+    first, last = dates.split()
+    assert len(scans) == 3
+    for scan in scans:
+        assert re.search(rf"event_date#\d+ >= 2025-03-{first}", scan), scan
+        assert re.search(rf"event_date#\d+ <= 2025-03-{last}", scan), scan
+    plain = segment_base(*daily.events(spark, small), DAY, options=options)
+    assert base.count() > 0 and base.exceptAll(plain).isEmpty() and plain.exceptAll(base).isEmpty()
