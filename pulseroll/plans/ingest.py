@@ -1,103 +1,189 @@
-"""Ingest job: landing lines to typed feed and message event tables plus a quarantine."""
+"""Ingest of landing files: typed feed and message events, a quarantine and a ledger.
+
+Every run takes the files that no run has taken before and only adds to what is stored: its
+events go to partitions of their own, and no stored file is read beyond the days that the
+new events fall on, or written again. The ledger gets one row per file, in a single file
+that is written last. A run counts from then on; what a stopped run leaves behind is never
+read, and the next run takes its files again.
+
+An event that is stored already is not added again. If a copy was received earlier, the copy
+is stored with ``revises`` set, and reading takes the earlier time.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import datetime as dt
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pulseroll import schemas
 from pulseroll.functions.dates import event_date
-from pulseroll.sinks.tables import PARTITION, read_partitioned, write_partitioned
+from pulseroll.schemas import PARTITION
+from pulseroll.sinks.tables import rebalanced
 from pulseroll.sources import landing
-from pulseroll.storage import fresh_location, staged
-
-FEED_EVENTS = schemas.T.StructType([
-    *[f for f in schemas.FEED_ACTIONS.fields if f.name != "loaded_at"],
-    schemas.T.StructField("received_at", schemas.T.TimestampType(), True)])
-MESSAGE_EVENTS = schemas.T.StructType([
-    *[f for f in schemas.MESSAGE_ACTIONS.fields if f.name != "loaded_at"],
-    schemas.T.StructField("received_at", schemas.T.TimestampType(), True)])
-QUARANTINE = schemas.T.StructType([
+from pulseroll.storage import staged
+
+
+def _event_table(actions: T.StructType) -> T.StructType:
+    kept = [f for f in actions.fields if f.name != "loaded_at"]
+    return T.StructType([*kept, T.StructField("received_at", T.TimestampType())])
+
+
+FEED_EVENTS, MESSAGE_EVENTS = _event_table(schemas.FEED_ACTIONS), _event_table(schemas.MESSAGE_ACTIONS)
+TABLES = {landing.FEED: FEED_EVENTS, landing.MESSAGE: MESSAGE_EVENTS}
+QUARANTINE = T.StructType([
     *schemas.LANDED_EVENTS.fields[:2],
-    schemas.T.StructField("payload", schemas.T.StringType(), True),
-    schemas.T.StructField("reason", schemas.T.StringType(), True)])
+    T.StructField("payload", T.StringType(), True),
+    T.StructField("reason", T.StringType(), True)])
+LEDGER = T.StructType([
+    T.StructField("file_name", T.StringType()), T.StructField("run", T.IntegerType()),
+    *[T.StructField(c, T.LongType()) for c in ("lines", "invalid_lines", "new_events", "known_events", "earlier_copies")],
+    T.StructField("batch", T.StringType())])
+
+#: Up to so many files are told apart from the others by a broadcast list.
+BROADCAST_FILES = 1_000_000
+
+
+def same_event(left: str, right: str) -> Column:
+    """Whether the events of two aliased tables are equal, NULLs included."""
+    return reduce(lambda a, b: a & b, [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in landing.EVENT_COLUMNS])
+
+
+def stored_events(feed: DataFrame, message: DataFrame, *more: str) -> DataFrame:
+    """Stored feed and message events in one shape, service tagged."""
+    cols = [*landing.EVENT_COLUMNS, "received_at", *more]
+    f = feed.select(F.lit("feed").alias("service"), "*",
+                    F.lit(None).cast("bigint").alias("reciever_id"))
+    m = message.select(F.lit("message").alias("service"), "*",
+                       F.lit(None).cast("bigint").alias("post_id"),
+                       F.lit(None).cast("string").alias("action"))
+    return f.select(*cols).unionByName(m.select(*cols))
+
 
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A folder's rows; none if nothing was written to it yet."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
 
-@dataclass
-class IngestResult:
-    """Where the ingest wrote, and the union of stored valid events."""
 
-    feed_path: str
-    message_path: str
-    quarantine_path: str
-    events: DataFrame
+def read_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """One row per file taken, with the run that took it and what it brought."""
+    return _read(spark, f"{root.rstrip('/')}/ledger", LEDGER)
 
 
-def _add(new: DataFrame, path: str, schema: schemas.T.StructType,
-         merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-    """Add rows to a partitioned table: the days they fall on are written anew from the
-    stored and the new rows together, all other days are kept."""
-    new.limit(0).write.mode("append").partitionBy(PARTITION).parquet(path)
-    days = [r[0] for r in new.select(PARTITION).distinct().collect()]
-    touched = F.col(PARTITION).isin([d for d in days if d is not None])
-    if None in days:
-        touched |= F.col(PARTITION).isNull()
-    stored = read_partitioned(new.sparkSession, path, schema).where(touched)
-    write_partitioned(staged(merge(stored, new), "merged"), path)
+def _finished(spark: SparkSession, root: str) -> dict[str, int]:
+    """Batches of finished runs, with their numbers of revising copies."""
+    sums = read_ledger(spark, root).groupBy("batch").agg(F.sum("earlier_copies"))
+    return {row[0]: row[1] for row in sums.collect()}
 
 
-def _merge_events(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Each event once, with its earliest ``received_at``."""
-    keys = [c for c in new.columns if c != "received_at"]
-    return stored.unionByName(new).groupBy(*keys).agg(F.min("received_at").alias("received_at"))
+def _parts(spark: SparkSession, root: str, service: str, batches: list[str]) -> DataFrame:
+    schema = T.StructType([*TABLES[service].fields, T.StructField("revises", T.BooleanType()),
+                           T.StructField(PARTITION, T.DateType()), T.StructField("batch", T.StringType())])
+    return _read(spark, f"{root.rstrip('/')}/{service}_events", schema).where(F.col("batch").isin(batches))
 
 
-def _merge_lines(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """All lines; those of a file that is ingested again replace their earlier copies."""
-    again = new.select(F.col("file_name").alias("_file"), F.col("line_no").alias("_line"))
-    same = F.col("file_name").eqNullSafe(F.col("_file")) & F.col("line_no").eqNullSafe(F.col("_line"))
-    return stored.join(again, same, "left_anti").unionByName(new)
+def _earliest(events: DataFrame) -> DataFrame:
+    """Each event once, with the earliest time that a copy was received."""
+    keys = [c for c in events.columns if c not in ("received_at", "revises", "batch")]
+    return events.groupBy(*keys).agg(F.min("received_at").alias("received_at"))
 
 
-def ingest_to_tables(spark: SparkSession, lines: DataFrame, root: str | None = None
-                     ) -> IngestResult:
-    """Parse ``lines`` once and write feed events, message events and the quarantine.
+def read_events(spark: SparkSession, root: str, service: str) -> DataFrame:
+    """The stored events of one service, with their ``event_date``."""
+    batches = _finished(spark, root)
+    events = _parts(spark, root, service, list(batches))
+    columns = [*TABLES[service].fieldNames(), PARTITION]
+    return (_earliest(events) if any(batches.values()) else events).select(*columns)
 
-    Event tables are partitioned by UTC event date; the quarantine by landing
-    file date, if the file name has one. ``root`` defaults to a new folder under the
-    shared checkpoint folder. Lines ingested into a root that already has tables are
-    added to them; copies of stored events are stored once.
+
+def read_all_events(spark: SparkSession, root: str) -> DataFrame:
+    """The stored events of both services in one shape."""
+    return stored_events(*[read_events(spark, root, service) for service in landing.SERVICES])
+
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """All invalid lines of the files taken, with reasons."""
+    schema = T.StructType([*QUARANTINE.fields, T.StructField("batch", T.StringType())])
+    lines = _read(spark, f"{root.rstrip('/')}/quarantine", schema)
+    return lines.where(F.col("batch").isin(list(_finished(spark, root)))).drop("batch")
+
+
+def _with_stored(events: DataFrame, root: str, batches: list[str]) -> DataFrame:
+    """The events with ``stored_at``, the earliest time stored for an equal event. Only
+    the days of the events are read."""
+    if not batches:
+        return events.withColumn("stored_at", F.lit(None).cast("timestamp"))
+    spark = events.sparkSession
+    days = [row[0] for row in events.select(PARTITION).distinct().collect()]
+    old = _earliest(stored_events(*[_parts(spark, root, service, batches).where(F.col(PARTITION).isin(days))
+                                    for service in landing.SERVICES]))
+    old = old.withColumnRenamed("received_at", "stored_at")
+    return events.alias("n").join(old.alias("s"), same_event("n", "s"), "left").select("n.*", "stored_at")
+
+
+def ingest_files(spark: SparkSession, lines: DataFrame, root: str, before: dt.datetime | None = None) -> int:
+    """Take the files of ``lines`` that no earlier run has taken; returns how many.
+
+    A file is all lines with one ``file_name`` and arrives when its first line is received.
+    With ``before``, only files that arrived before it are taken. An event counts as new for
+    the first file that has it, by arrival and then by name, unless it is stored already.
     """
-    root = (root or fresh_location(spark, "ingest")).rstrip("/")
-    parsed = landing.parse_lines(schemas.conform(lines, schemas.LANDED_EVENTS, "landed_events"))
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    root = root.rstrip("/")
+    lines = schemas.conform(lines, schemas.LANDED_EVENTS, "landed_events")
+    ledger = read_ledger(spark, root)
+    last = ledger.agg(F.max("run")).first()[0] or 0
+    files = lines.groupBy("file_name").agg(F.min("received_at").alias("arrived"), F.count("*").alias("lines"))
+    if before is not None:
+        files = files.where(F.col("arrived") < F.lit(before))
+    files = staged(files.join(ledger.select("file_name"), "file_name", "left_anti") if last else files, "files")
+    count = files.count()
+    if not count:
+        return 0
+    chosen = F.broadcast(files) if count <= BROADCAST_FILES else files
+    parsed = (landing.parse_lines(lines.join(chosen.select("file_name", "arrived"), "file_name"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    copies = parsed.where("reason IS NULL").groupBy("file_name", "arrived", *landing.EVENT_COLUMNS).agg(F.min("received_at").alias("received_at"))
+    events = (copies.groupBy(*landing.EVENT_COLUMNS)
+              .agg(F.min("received_at").alias("received_at"), F.min(F.struct("arrived", "file_name")).alias("first"))
+              .withColumn(PARTITION, event_date("time")))
+    events = _with_stored(events, root, list(_finished(spark, root)) if last else []).persist(StorageLevel.MEMORY_AND_DISK)
+    batch = uuid.uuid4().hex
+    known, earlier = F.col("stored_at").isNotNull(), F.col("received_at") < F.col("stored_at")
+
+    def add(service: str) -> None:
+        added = events.where((F.col("service") == service) & (~known | earlier)).withColumn("revises", known)
+        names = [*TABLES[service].fieldNames(), "revises", PARTITION]
+        (rebalanced(added.select(*names, F.lit(batch).alias("batch")), PARTITION)
+         .write.mode("append").partitionBy(PARTITION, "batch").parquet(f"{root}/{service}_events"))
+
+    def set_aside() -> None:
+        (rebalanced(landing.quarantined_lines(parsed).withColumn("batch", F.lit(batch)))
+         .write.mode("append").partitionBy("batch").parquet(f"{root}/quarantine"))
+
     try:
-        valid = landing.valid_events(parsed)
-        paths = (f"{root}/feed_events", f"{root}/message_events", f"{root}/quarantine")
-        for frame, path, schema in ((landing.feed_events(valid), paths[0], FEED_EVENTS),
-                                    (landing.message_events(valid), paths[1], MESSAGE_EVENTS)):
-            _add(frame.withColumn(PARTITION, event_date("time")), path, schema, _merge_events)
-        quarantined = landing.quarantined_lines(parsed).withColumn(
-            PARTITION, F.regexp_extract("file_name", r"dt=(\d{4}-\d{2}-\d{2})", 1).try_cast("date"))
-        _add(quarantined, paths[2], QUARANTINE, _merge_lines)
+        with ThreadPoolExecutor(3) as pool:
+            for done in [pool.submit(add, service) for service in landing.SERVICES] + [pool.submit(set_aside)]:
+                done.result()
+        zero = F.lit(0).cast("long")
+        of_file = [parsed.groupBy("file_name").agg(F.count_if(F.col("reason").isNotNull()).alias("invalid_lines")),
+                   copies.groupBy("file_name").agg(F.count("*").alias("events")),
+                   events.groupBy("first.file_name").agg(F.count_if(~known).alias("new_events"), F.count_if(known & earlier).alias("earlier_copies"))]
+        counted = reduce(lambda a, b: a.join(b, "file_name", "left"), of_file, files)
+        new = F.coalesce("new_events", zero)
+        (counted.select("file_name", F.lit(last + 1).alias("run"), "lines", "invalid_lines", new.alias("new_events"),
+                        (F.coalesce("events", zero) - new).alias("known_events"), F.coalesce("earlier_copies", zero).alias("earlier_copies"),
+                        F.lit(batch).alias("batch"))
+         .coalesce(1).write.mode("append").parquet(f"{root}/ledger"))
     finally:
+        events.unpersist()
         parsed.unpersist()
-    feed = read_partitioned(spark, paths[0], FEED_EVENTS)
-    message = read_partitioned(spark, paths[1], MESSAGE_EVENTS)
-    events = stored_events(feed, message)
-    return IngestResult(*paths, events)
-
-
-def stored_events(feed: DataFrame, message: DataFrame) -> DataFrame:
-    """Stored feed and message events in one shape, service tagged."""
-    cols = list(landing.EVENT_COLUMNS) + ["received_at"]
-    f = feed.select(F.lit("feed").alias("service"), "*",
-                    F.lit(None).cast("bigint").alias("reciever_id"))
-    m = message.select(F.lit("message").alias("service"), "*",
-                       F.lit(None).cast("bigint").alias("post_id"),
-                       F.lit(None).cast("string").alias("action"))
-    return f.select(*cols).unionByName(m.select(*cols))
+    return count

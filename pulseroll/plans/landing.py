@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pulseroll import schemas
 from pulseroll.functions.dates import event_date
-from pulseroll.sinks.tables import read_partitioned, write_partitioned
+from pulseroll.sinks.tables import read_partitioned, rebalanced, write_partitioned
 from pulseroll.sources.tables import on_days
 
 SERVICES = {"feed": schemas.FEED_ACTIONS, "message": schemas.MESSAGE_ACTIONS}
@@ -37,7 +37,8 @@ def land(events: DataFrame, root: str, service: str, days: Iterable[dt.date] | N
     conformed = schemas.conform(events, SERVICES[service], f"{service}_actions")
     path = landed_path(root, service)
     if days is None:
-        conformed.withColumn("event_date", event_date("time")).write.partitionBy("event_date").parquet(path)
+        rows = conformed.withColumn("event_date", event_date("time"))
+        rebalanced(rows, "event_date").write.partitionBy("event_date").parquet(path)
         return
     days = sorted(set(days))
     rows = on_days(conformed, days)

@@ -1,12 +1,20 @@
-"""Reports over the raw landing lines."""
+"""Reports over the raw landing lines. Each stores what it reads in a folder of its own."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseroll.plans.ingest import QUARANTINE, ingest_to_tables
-from pulseroll.sinks.tables import read_partitioned
+from pulseroll.plans.ingest import ingest_files, read_all_events, read_ledger, read_quarantine
 from pulseroll.sources.tables import read_landed_events, table_path
+from pulseroll.storage import fresh_location
+
+CUTOFF = dt.datetime(2025, 3, 15, tzinfo=dt.timezone.utc)
+
+
+def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_landed_events(spark, table_path(source_dir, "landed_events"))
 
 
 def ingest_landed_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -14,12 +22,22 @@ def ingest_landed_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Returns the distinct valid events as stored in the two event tables.
     """
-    lines = read_landed_events(spark, table_path(source_dir, "landed_events"))
-    return ingest_to_tables(spark, lines).events
+    root = fresh_location(spark, "ingest")
+    ingest_files(spark, _lines(spark, source_dir), root)
+    return read_all_events(spark, root)
 
 
 def quarantine_landed_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every landing line that fails validation, with its reason, as stored in quarantine."""
-    lines = read_landed_events(spark, table_path(source_dir, "landed_events"))
-    result = ingest_to_tables(spark, lines)
-    return read_partitioned(spark, result.quarantine_path, QUARANTINE).drop("event_date")
+    root = fresh_location(spark, "ingest")
+    ingest_files(spark, _lines(spark, source_dir), root)
+    return read_quarantine(spark, root)
+
+
+def ingest_new_files(spark: SparkSession, source_dir: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:
+    """Ingest in two runs, the first of the files that arrived before ``cutoff``, the second
+    of all others. Returns the ledger: what each file brought, and in which run."""
+    root, lines = fresh_location(spark, "ingest"), _lines(spark, source_dir)
+    ingest_files(spark, lines, root, cutoff)
+    ingest_files(spark, lines, root)
+    return read_ledger(spark, root).select("file_name", "run", "lines", "invalid_lines", "new_events", "known_events")

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from pulseroll import schemas
 
-PARTITION = "event_date"
+PARTITION = schemas.PARTITION
 
 
 @dataclass(frozen=True)
@@ -156,15 +156,22 @@ def copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def rebalanced(df: DataFrame, *by: str) -> DataFrame:
+    """``df`` dealt out so that each partition value ``by`` is written by one task, or by
+    several if it is large; without ``by``, in parts of even size."""
+    return df.hint("rebalance", *[F.col(c) for c in by])
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: str | list[str] = PARTITION
                       ) -> None:
     """Write ``df`` as Parquet under ``path`` partitioned by ``partition_by``.
 
     Dynamic partition overwrite: exactly the partitions present in ``df`` are
-    replaced, every other partition already stored is kept.
+    replaced, every other partition already stored is kept. The number of files depends on
+    the size of the partitions, not on the number of tasks.
     """
     parts = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rebalanced(df, *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(path))
 
 

@@ -60,6 +60,16 @@ def _utc_time(text: Column) -> Column:
     return F.try_to_timestamp(F.concat(plain, F.lit("+0000")), F.lit("yyyy-MM-dd HH:mm:ssZ"))
 
 
+def _with_repeated_keys(text: Column) -> Column:
+    """The object in ``text`` with its declared fields only, where keys may be repeated: the
+    last value counts. NULL unless ``text`` is exactly one object."""
+    fields = ", ".join(f"{name} variant" for name in PAYLOAD_FIELDS)
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{fields}>>", strict)
+    only = F.get(values, F.lit(0))
+    return F.when((F.size(values) == 1) & only.isNotNull(), F.to_variant_object(only))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every landing line with ``reason`` (NULL when valid) and its typed event fields."""
     text = F.regexp_replace(F.col("payload"), _TRIM, "")
@@ -77,7 +87,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     staged = lines.select(
         *lines.columns,
         (text == "").alias("_empty"),
-        F.when(exactly_one_object, first).alias("_v"),
+        # The type VARIANT refuses objects with repeated keys, also in fields that don't count.
+        F.coalesce(F.when(exactly_one_object, first),
+                   F.when(wrapped.isNull() & (text != ""), _with_repeated_keys(text))).alias("_v"),
     )
     v = F.col("_v")
     types = {f: _json_type(v, f) for f in PAYLOAD_FIELDS}

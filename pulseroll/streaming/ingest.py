@@ -2,17 +2,17 @@
 
 Each micro-batch (``foreachBatch``) parses its lines with the batch parser,
 keeps one row per distinct valid event with its earliest ``received_at``, and
-drops events already stored by an earlier batch, which are found by an anti
-join against the stored events of the same event days only (a copy has the
-same ``time``, hence the same day partition). New events and quarantined lines
+drops events already stored by an earlier batch, which are found by a join
+with the stored events of the same event days only (a copy has the
+same ``time``, hence the same day partition). Files come in the order in which they
+appeared, so a copy may have been received before the stored event; it is then stored too,
+and reading takes the earliest time. New events and quarantined lines
 are written under partitions of their batch id, so a replayed batch overwrites
 exactly what it wrote before and nothing is lost or doubled across restarts.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulseroll import schemas
 from pulseroll.functions.dates import event_date
-from pulseroll.plans.ingest import FEED_EVENTS, MESSAGE_EVENTS, QUARANTINE, stored_events
+from pulseroll.plans.ingest import FEED_EVENTS, MESSAGE_EVENTS, QUARANTINE, same_event, stored_events
 from pulseroll.sinks import tables as sink
 from pulseroll.sources import landing
 
@@ -49,11 +49,15 @@ def paths(root: str) -> dict[str, str]:
 
 
 def read_events(spark: SparkSession, root: str) -> DataFrame:
-    """All stored events in one shape, with their ``event_date`` and ``ingest_batch``."""
+    """All stored events in one shape, each with the earliest time that it was received."""
     p = paths(root)
     feed = sink.read_partitioned(spark, p["feed"], FEED_EVENTS, EVENT_PARTS)
     message = sink.read_partitioned(spark, p["message"], MESSAGE_EVENTS, EVENT_PARTS)
-    return stored_events(feed, message)
+    return _earliest(stored_events(feed, message))
+
+
+def _earliest(events: DataFrame) -> DataFrame:
+    return events.groupBy(*landing.EVENT_COLUMNS).agg(F.min("received_at").alias("received_at"))
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -92,11 +96,9 @@ def ingest_stream(spark: SparkSession, lines: DataFrame, root: str, checkpoint:
                      .persist(StorageLevel.MEMORY_AND_DISK))
             days = sorted(r["event_date"] for r in valid.select("event_date").distinct().collect())
             if days:
-                seen = _stored_for(spark, root, days, batch_id).alias("s")
-                cond = reduce(lambda a, b: a & b,
-                              [F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}"))
-                               for c in landing.EVENT_COLUMNS])
-                new = (valid.alias("n").join(seen, cond, "left_anti")
+                seen = _earliest(_stored_for(spark, root, days, batch_id)).alias("s")
+                earlier = F.col("s.received_at").isNull() | (F.col("n.received_at") < F.col("s.received_at"))
+                new = (valid.alias("n").join(seen, same_event("n", "s"), "left").where(earlier).select("n.*")
                        .withColumn(BATCH, F.lit(batch_id).cast("long")))
                 for name, shape in (("feed", landing.feed_events),
                                     ("message", landing.message_events)):

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
-from helpers import feed_rows, plain
+from helpers import feed_rows, plain, rows_of
 from landing_model import classify
+from pyspark.sql import functions as F
 
 from pulseroll import schemas
-from pulseroll.plans.ingest import QUARANTINE, ingest_to_tables
+from pulseroll.plans.ingest import ingest_files, read_all_events, read_ledger, read_quarantine
 from pulseroll.plans.landing import land, read_landed
-from pulseroll.sinks.tables import read_partitioned
 from pulseroll.sources import landing
 
 T0 = dt.datetime(2025, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
@@ -39,6 +40,11 @@ CRAFTED = [
     '   ',
     '{"service":"feed","user_id":1,',
     '{"service":"feed","user_id":1,"time":"2025-03-01 10:00:00","gender":null,"age":99999999999}',
+    '{"service":"feed","user_id":7,"time":"2025-03-01 10:00:00","note":1,"note":"two","more":{"a":1,"a":2}}',
+    '{"service":"feed","user_id":8,"time":"2025-03-01 10:00:00","user_id":9,"age":"20","age":20}',
+    '{"service":"feed","user_id":7,"time":"2025-03-01 10:00:00","note":1,"note":2} trailing',
+    '{"service":"feed","user_id":7,"time":"2025-03-01 10:00:00","note":1,"note":2},"b":{}',
+    '{"service":"feed","user_id":"7","time":"2025-03-01 10:00:00","note":1,"note":2}',
 ]
 
 
@@ -88,21 +94,71 @@ def test_every_line_is_parsed_or_quarantined(spark, odd):
     assert pq.read_metadata(os.path.join(odd, "landed_events.parquet")).num_rows == total
 
 
+def _file(spark, name, minute, payloads):
+    """Made-up lines of one file, all received in one minute."""
+    return spark.createDataFrame([(name, i, T0 + dt.timedelta(minutes=minute), p)
+                                  for i, p in enumerate(payloads)], schemas.LANDED_EVENTS)
+
+
 def test_second_ingest_keeps_the_first(spark, scratch):
-    """Made-up lines: both files have events and a broken line of one day, and share an event."""
-    def lines(file, minute, payloads):
-        return spark.createDataFrame([(file, i, T0 + dt.timedelta(minutes=minute), p)
-                                      for i, p in enumerate(payloads)], schemas.LANDED_EVENTS)
+    """Both files have events and a broken line of one day, and share an event."""
+    event = '{{"service":"feed","user_id":{},"time":"2025-03-01 10:00:00"}}'.format
+    assert ingest_files(spark, _file(spark, "feed/dt=2025-03-01/a", 5, [event(1), event(2), "{"]), scratch) == 1
+    before = {(r.file_name, r.received_at) for r in read_all_events(spark, scratch).select("received_at", F.input_file_name().alias("file_name")).collect()}
+    for taken in (1, 0):
+        assert ingest_files(spark, _file(spark, "feed/dt=2025-03-01/b", 0, [event(2), event(3), "}"]), scratch) == taken
+    got = {r["user_id"]: plain(r["received_at"]).minute for r in read_all_events(spark, scratch).collect()}
+    assert read_all_events(spark, scratch).count() == 3 and got == {1: 5, 2: 0, 3: 0}
+    assert all(os.path.exists(unquote(urlparse(name).path)) for name, _ in before)
+    ingest_files(spark, _file(spark, "no-date", 0, ["{"]), scratch)
+    assert sorted(r["file_name"][-1] for r in read_quarantine(spark, scratch).collect()) == ["a", "b", "e"]
+
+
+def plain_ledger(lines, cutoffs):
+    """What each run takes and each file brings, one line at a time."""
+    files = {}
+    for line in lines:
+        files.setdefault(line["file_name"], []).append(line)
+    arrival = {name: min(line["received_at"] for line in of) for name, of in files.items()}
+    taken, seen, ledger = set(), set(), []
+    for run, cutoff in enumerate(cutoffs, 1):
+        for name in sorted((n for n in files if n not in taken and (cutoff is None or arrival[n] < cutoff)), key=lambda n: (arrival[n], n)):
+            results = [classify(line["payload"]) for line in files[name]]
+            events = {tuple(sorted(event.items(), key=lambda i: i[0])) for _, event in results if event}
+            ledger.append((name, run, len(results), sum(reason is not None for reason, _ in results), len(events - seen), len(events & seen)))
+            seen |= events
+            taken.add(name)
+    return sorted(ledger)
+
+
+def test_three_runs_keep_the_ledger(spark, odd, scratch):
+    lines = spark.read.parquet(os.path.join(odd, "landed_events.parquet"))
+    cutoffs = [dt.datetime(2025, 3, 8, tzinfo=dt.timezone.utc), dt.datetime(2025, 3, 15, tzinfo=dt.timezone.utc), None]
+    for cutoff in cutoffs:
+        ingest_files(spark, lines, scratch, cutoff)
+    columns = ["file_name", "run", "lines", "invalid_lines", "new_events", "known_events"]
+    rows = [{**r.asDict(), "received_at": plain(r["received_at"]).replace(tzinfo=dt.timezone.utc)} for r in lines.collect()]
+    assert sorted(tuple(r) for r in read_ledger(spark, scratch).select(*columns).collect()) == plain_ledger(rows, cutoffs)
+    expected = {}
+    for row in rows:
+        _, event = classify(row["payload"])
+        if event:
+            key = tuple(plain(event[c]) for c in landing.EVENT_COLUMNS)
+            expected[key] = min(plain(row["received_at"]), expected.get(key, dt.datetime.max))
+    assert rows_of(read_all_events(spark, scratch)) == sorted(((*key, at) for key, at in expected.items()), key=repr)
+    assert ingest_files(spark, lines, scratch) == 0
+
 
+def test_unfinished_run_is_not_read(spark, scratch, monkeypatch):
     event = '{{"service":"feed","user_id":{},"time":"2025-03-01 10:00:00"}}'.format
-    ingest_to_tables(spark, lines("feed/dt=2025-03-01/a", 5, [event(1), event(2), "{"]), scratch)
-    for _ in range(2):
-        result = ingest_to_tables(spark, lines("feed/dt=2025-03-01/b", 0, [event(2), event(3), "}"]), scratch)
-    got = {r["user_id"]: plain(r["received_at"]).minute for r in result.events.collect()}
-    assert result.events.count() == 3 and got == {1: 5, 2: 0, 3: 0}
-    result = ingest_to_tables(spark, lines("no-date", 0, ["{"]), scratch)
-    bad = read_partitioned(spark, result.quarantine_path, QUARANTINE).collect()
-    assert sorted(r["file_name"][-1] for r in bad) == ["a", "b", "e"]
+    ingest_files(spark, _file(spark, "a", 0, [event(1)]), scratch)
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark.range(1)), "coalesce", lambda *_: pytest.fail("stopped before the ledger"))
+        with pytest.raises(pytest.fail.Exception):
+            ingest_files(spark, _file(spark, "b", 1, [event(1), event(2), "{"]), scratch)
+    assert read_all_events(spark, scratch).count() == 1 and read_quarantine(spark, scratch).isEmpty()
+    ingest_files(spark, _file(spark, "b", 1, [event(1), event(2), "{"]), scratch)
+    assert read_all_events(spark, scratch).count() == 2 and read_quarantine(spark, scratch).count() == 1
 
 
 def test_landing_named_days_leaves_the_others(spark, scratch):

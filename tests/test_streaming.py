@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from helpers import rows_of
+from helpers import plain, rows_of, ts
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -117,6 +117,18 @@ def test_ingest_stream_in_batches_equals_batch_ingest(spark, odd):
     assert rows_of(quarantined) == rows_of(batch_q)
 
 
+def test_copy_received_earlier_comes_later(spark, scratch):
+    """A made-up event in two files; the one that appears second was received first."""
+    folder, payload = os.path.join(scratch, "in"), '{"service":"feed","user_id":1,"time":"2025-03-01 10:00:00"}'
+    for name, received in (("a", "2025-03-05 00:00:00"), ("b", "2025-03-02 00:00:00"), ("c", "2025-03-04 00:00:00")):
+        line = spark.createDataFrame([(name, 1, ts(received), payload)], schemas.LANDED_EVENTS)
+        line.coalesce(1).write.mode("append").parquet(folder)
+        lines = stream_ingest.line_stream(spark, folder)
+        stream_ingest.ingest_stream(spark, lines, f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
+    (event,) = stream_ingest.read_events(spark, f"{scratch}/out").collect()
+    assert plain(event["received_at"]) == plain(ts("2025-03-02 00:00:00"))
+
+
 def test_tables_stored_as_folders(spark, small, scratch):
     """A folder of several files gives the rows that the single file gives."""
     from pulseroll.reports import streams
@@ -125,6 +137,5 @@ def test_tables_stored_as_folders(spark, small, scratch):
         spark.read.parquet(f"{small}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
     for report in (streams.stream_feed_user_daily, streams.stream_late_arrivals, streams.stream_ingest_landed_events):
         one, several = report(spark, small), report(spark, scratch)
-        keys = [c for c in one.columns if c not in ("ingest_batch", "received_at")]
-        assert one.count() > 0 and one.select(*keys).exceptAll(several.select(*keys)).isEmpty()
+        assert one.count() > 0 and one.exceptAll(several).isEmpty()
         assert one.count() == several.count()
