@@ -11,7 +11,8 @@ copy of the day; ``append`` gives plain loads, where a rerun duplicates the day.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -44,22 +45,30 @@ def _write(spark: SparkSession, spec: TableSpec, df: DataFrame, day: dt.date, mo
         raise ValueError(f"unknown write mode {mode!r}; expected one of {MODES}")
 
 
+def side_by_side(*loads: Callable[[], None]) -> None:
+    """Run independent loads at the same time; all end before the first error is raised."""
+    with ThreadPoolExecutor(len(loads)) as pool:
+        running = [pool.submit(load) for load in loads]
+    for load in running:
+        load.result()
+
+
 def write_days(spark: SparkSession, base: DataFrame, wide: TableSpec, long: TableSpec,
                days: Iterable[dt.date], mode: str = REPLACE_DAY) -> None:
     """Write both summaries of each of ``days`` from a persisted segment ``base``.
 
-    Replacing writes all days with rows in one job per table and clears days
-    without rows; appending writes day by day.
+    Replacing writes all days in one job per table and clears days without rows;
+    appending writes day by day. The tables are written side by side.
     """
     days = sorted(set(days))
     segment, dimension = summaries.segment_daily(base), summaries.dimension_daily(base)
     if mode == REPLACE_DAY:
-        sink.replace_days(spark, wide, segment, days)
-        sink.replace_days(spark, long, dimension, days)
+        side_by_side(lambda: sink.replace_days(spark, wide, segment, days),
+                     lambda: sink.replace_days(spark, long, dimension, days))
         return
     for day in days:
-        _write(spark, wide, segment, day, mode)
-        _write(spark, long, dimension, day, mode)
+        side_by_side(lambda: _write(spark, wide, segment, day, mode),
+                     lambda: _write(spark, long, dimension, day, mode))
 
 
 def run_daily(spark: SparkSession, feed: DataFrame, messages: DataFrame, wide: TableSpec,
@@ -144,9 +153,10 @@ def replay_run_requests(spark: SparkSession, feed: DataFrame, messages: DataFram
         days = sorted({d for _, d, _ in plan})
         base = segment_base(feed, messages, None, options=options, days=days)
         base = base.persist(StorageLevel.MEMORY_AND_DISK)
+        # Each request reads one day of these small tables, so they are kept in one part.
         level = StorageLevel.MEMORY_AND_DISK
-        segment = summaries.segment_daily(base).persist(level)
-        dimension = summaries.dimension_daily(base).persist(level)
+        segment = summaries.segment_daily(base).coalesce(1).persist(level)
+        dimension = summaries.dimension_daily(base).coalesce(1).persist(level)
         try:
             _apply_in_order(spark, plan, segment, dimension, wide, long)
         finally:
@@ -160,8 +170,8 @@ def _apply_in_order(spark: SparkSession, plan: list, segment: DataFrame, dimensi
                     wide: TableSpec, long: TableSpec) -> None:
     """Apply (position, day, mode) requests in order, each writing its day to both tables."""
     for _, day, mode in sorted(plan):
-        _write(spark, wide, segment, day, mode)
-        _write(spark, long, dimension, day, mode)
+        side_by_side(lambda: _write(spark, wide, segment, day, mode),
+                     lambda: _write(spark, long, dimension, day, mode))
 
 
 def late_touched_days(feed: DataFrame, messages: DataFrame, cutoff: dt.datetime) -> DataFrame:

@@ -27,6 +27,7 @@ from pulseroll.functions.dates import event_date
 from pulseroll.schemas import PARTITION
 from pulseroll.sinks.tables import rebalanced
 from pulseroll.sources import landing
+from pulseroll.sources.tables import read_feed_actions, read_message_actions
 from pulseroll.storage import staged
 
 
@@ -110,6 +111,13 @@ def read_all_events(spark: SparkSession, root: str) -> DataFrame:
     return stored_events(*[read_events(spark, root, service) for service in landing.SERVICES])
 
 
+def read_actions(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The stored events as the event tables that the daily job reads."""
+    feed, messages = (read_events(spark, root, service).withColumnRenamed("received_at", "loaded_at")
+                      for service in landing.SERVICES)
+    return read_feed_actions(spark, feed), read_message_actions(spark, messages)
+
+
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """All invalid lines of the files taken, with reasons."""
     schema = T.StructType([*QUARANTINE.fields, T.StructField("batch", T.StringType())])

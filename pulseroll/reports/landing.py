@@ -6,9 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseroll.plans.ingest import ingest_files, read_all_events, read_ledger, read_quarantine
+from pulseroll.plans.daily import backfill_days
+from pulseroll.plans.ingest import ingest_files, read_actions, read_all_events, read_ledger, read_quarantine
+from pulseroll.reports.daily import FIRST_DAY, LAST_DAY
 from pulseroll.sources.tables import read_landed_events, table_path
-from pulseroll.storage import fresh_location
+from pulseroll.storage import fresh_location, fresh_summary_tables
 
 CUTOFF = dt.datetime(2025, 3, 15, tzinfo=dt.timezone.utc)
 
@@ -41,3 +43,13 @@ def ingest_new_files(spark: SparkSession, source_dir: str, cutoff: dt.datetime =
     ingest_files(spark, lines, root, cutoff)
     ingest_files(spark, lines, root)
     return read_ledger(spark, root).select("file_name", "run", "lines", "invalid_lines", "new_events", "known_events")
+
+
+def landing_to_summaries(spark: SparkSession, source_dir: str, first: dt.date = FIRST_DAY,
+                         last: dt.date = LAST_DAY) -> DataFrame:
+    """From landing lines to both summary tables: ingest the lines, then report each day of
+    the range from its own stored events. Returns the wide rows of the range."""
+    root = fresh_location(spark, "ingest")
+    ingest_files(spark, _lines(spark, source_dir), root)
+    wide, long = fresh_summary_tables(spark, "landing")
+    return backfill_days(spark, *read_actions(spark, root), wide, long, first, last)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseroll import schemas
-from pulseroll.operators import summaries, trends
-from pulseroll.plans.activity import segment_base
+from pulseroll.operators import revisions, summaries, trends
+from pulseroll.plans.activity import segment_base, slice_events
 from pulseroll.reports.daily import FIRST_DAY, LAST_DAY, dimension_daily_range, events
 from pulseroll.sources.tables import day_slice, read_source, table_path
 from pulseroll.storage import staged
@@ -45,3 +45,9 @@ def retention_by_segment(spark: SparkSession, source_dir: str, first: dt.date =
     feed, messages = (day_slice(table, first, last) for table in events(spark, source_dir))
     earlier = read_source(spark, table_path(source_dir, "active_days"), schemas.ACTIVE_DAYS, "active_days")
     return trends.retention(feed, messages, earlier.where(F.col("event_date").between(F.lit(first), F.lit(last))), last)
+
+
+def late_data_revisions(spark: SparkSession, source_dir: str, first: dt.date = FIRST_DAY,
+                        last: dt.date = LAST_DAY) -> DataFrame:
+    """Figures of the long summary that late events changed after their day was reported."""
+    return revisions.late_data_revisions(*slice_events(*events(spark, source_dir), first, last))

@@ -6,13 +6,12 @@ keeps its partition column last), and every value is checked to be non-null
 as it is written, since Parquet tables do not enforce NOT NULL themselves.
 
 * :func:`append` adds rows (plain loads); a rerun duplicates.
-* :func:`replace_day` runs ``INSERT OVERWRITE ... PARTITION (event_date = D)``,
-  a static overwrite that leaves exactly the given rows for D, clears D when
-  there are none, and touches no other day, so reruns are idempotent.
-* :func:`replace_days` does the same for a set of days from one (small,
-  persisted) result: one dynamic-partition overwrite for the days with rows,
-  and a clearing static overwrite for each day without. No write changes or
-  depends on a session setting, so several writers can share a session.
+* :func:`replace_days` writes the rows of some days to a new folder and then switches the
+  partition of each day to it, in one catalog statement. So whoever reads the table finds
+  a day as it was or as it is, never half of it, reruns leave one copy, days without rows
+  become empty, and loads of other days may run at the same time. Files of replaced days
+  stay in the table's folder ``_days`` for readers that have begun; they may be removed once
+  no partition names them. No write changes or depends on a session setting.
 """
 
 from __future__ import annotations
@@ -22,7 +21,6 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,21 +97,9 @@ def append(spark: SparkSession, spec: TableSpec, df: DataFrame) -> None:
     _checked(df, spec, order).write.insertInto(spec.name)
 
 
-def _view(df: DataFrame) -> str:
-    name = f"_pulseroll_src_{uuid.uuid4().hex}"
-    df.createOrReplaceTempView(name)
-    return name
-
-
 def replace_day(spark: SparkSession, spec: TableSpec, df: DataFrame, day: dt.date) -> None:
     """Leave exactly ``df``'s rows of ``day`` in the table; other days are untouched."""
-    view = _view(_checked(df.where(F.col(PARTITION) == F.lit(day)), spec, spec.data_columns))
-    try:
-        cols = ", ".join(f"`{c}`" for c in spec.data_columns)
-        spark.sql(f"INSERT OVERWRITE TABLE {spec.name} PARTITION (`{PARTITION}` = DATE "
-                  f"'{day.isoformat()}') SELECT {cols} FROM {view}")
-    finally:
-        spark.catalog.dropTempView(view)
+    replace_days(spark, spec, df, [day])
 
 
 def _location(spark: SparkSession, spec: TableSpec) -> str:
@@ -123,32 +109,29 @@ def _location(spark: SparkSession, spec: TableSpec) -> str:
 
 def replace_days(spark: SparkSession, spec: TableSpec, df: DataFrame,
                  days: Iterable[dt.date]) -> None:
-    """Replace every day of ``days`` with ``df``'s rows of that day (empty days are cleared).
-
-    The days that have rows are replaced by one dynamic-partition overwrite of
-    the table's folder, and their partitions are made known to the catalog; days
-    without rows get a static overwrite that clears them.
-    ``df`` is persisted meanwhile, so its plan runs once; it should be a
-    summary, not raw events.
-    """
-    days = sorted(set(days))
-    if not days:
+    """Replace every day of ``days`` with ``df``'s rows of that day (empty days are cleared)."""
+    names = {f"{PARTITION}={day.isoformat()}": day for day in sorted(set(days))}
+    if not names:
         return
-    cached = df.where(F.col(PARTITION).isin(days)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        present = {r[0] for r in cached.select(PARTITION).distinct().collect()}
-        if present:
-            write_partitioned(_checked(cached, spec, [*spec.data_columns, PARTITION]),
-                              _location(spark, spec))
-            added = " ".join(f"PARTITION (`{PARTITION}` = DATE '{day.isoformat()}')"
-                             for day in sorted(present))
-            spark.sql(f"ALTER TABLE {spec.name} ADD IF NOT EXISTS {added}")
-            spark.catalog.refreshTable(spec.name)
-        for day in days:
-            if day not in present:
-                replace_day(spark, spec, cached, day)
-    finally:
-        cached.unpersist()
+    folder = f"{_location(spark, spec).rstrip('/')}/_days/{uuid.uuid4().hex}"
+    write_partitioned(_checked(df.where(F.col(PARTITION).isin(list(names.values()))), spec,
+                               [*spec.data_columns, PARTITION]), folder)
+    stored = {row[0] for row in spark.sql(f"SHOW PARTITIONS {spec.name}").collect()}
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    added = []
+    for name, day in names.items():
+        place = f"PARTITION (`{PARTITION}` = DATE '{day.isoformat()}')"
+        filled = files.exists(path(f"{folder}/{name}"))
+        if name in stored:
+            if not filled:
+                files.mkdirs(path(f"{folder}/{name}"))
+            spark.sql(f"ALTER TABLE {spec.name} {place} SET LOCATION '{folder}/{name}'")
+        elif filled:
+            added.append(f"{place} LOCATION '{folder}/{name}'")
+    if added:
+        spark.sql(f"ALTER TABLE {spec.name} ADD {' '.join(added)}")
+    spark.catalog.refreshTable(spec.name)
 
 
 def copies(df: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +67,25 @@ def test_replace_days_writes_and_clears(spark, wide):
     assert stored(spark, wide) == [(D1, "female", 7), (D3, "male", 3)]
 
 
+def test_reader_finds_the_old_or_the_new_day(spark, wide):
+    """Days are replaced over and over, two at a time, while the table is read."""
+    sink.replace_days(spark, wide, wide_rows(spark, [(d, g, 0) for d in (D1, D2) for g in ("male", "female")]), [D1, D2])
+
+    def load(day):
+        for n in range(1, 5):
+            sink.replace_day(spark, wide, wide_rows(spark, [(day, g, n) for g in ("male", "female")]), day)
+
+    with ThreadPoolExecutor(2) as pool:
+        loads = [pool.submit(load, day) for day in (D1, D2)]
+        while not all(one.done() for one in loads):
+            seen = sink.read(spark, wide).groupBy("event_date").agg(F.min("likes"), F.max("likes"), F.count("*")).collect()
+            assert len(seen) == 2 and all(low == high and rows == 2 for _, low, high, rows in seen)
+        for one in loads:
+            one.result()
+    sink.append(spark, wide, wide_rows(spark, [(D1, "male", 9)]))
+    assert stored(spark, wide) == [(D1, "female", 4), (D1, "male", 4), (D1, "male", 9), (D2, "female", 4), (D2, "male", 4)]
+
+
 def test_null_values_are_refused(spark, wide):
     bad = wide_rows(spark, [(D1, "male", 1)]).withColumn("os", F.lit(None).cast("string"))
     with pytest.raises(Exception):
