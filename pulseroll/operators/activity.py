@@ -89,16 +89,43 @@ def message_user_daily(messages: DataFrame, how: str = "inner",
     recipients who sent nothing (those get NULL profile and sent metrics).
     A user with two sender profiles gets the received counts on both rows.
     """
+    return sent_and_received(messages_sent_daily(messages, approx_rsd),
+                             messages_received_daily(messages, approx_rsd), how)
+
+
+def sent_and_received(sent: DataFrame, received: DataFrame, how: str = "inner") -> DataFrame:
+    """Both directions of :func:`message_user_daily` in one row per user and profile."""
     if how not in ("inner", "full"):
         raise ValueError("how must be 'inner' or 'full'")
-    sent = messages_sent_daily(messages, approx_rsd)
-    received = messages_received_daily(messages, approx_rsd)
     return (
         sent.join(received, ["event_date", "user_id"], how)
         .select(*schemas.MESSAGE_USER_DAILY.fieldNames())
     )
 
 
+def message_pairs_daily(messages: DataFrame) -> DataFrame:
+    """Messages per day, sender, profile and recipient, NULL ids included.
+
+    Counts of several tables of messages add up to those of all, and hold all that
+    :func:`message_user_daily_of_pairs` needs.
+    """
+    return (messages.groupBy("event_date", "user_id", *_PROFILE, "reciever_id")
+            .agg(F.count(F.lit(1)).alias("messages")))
+
+
+def message_user_daily_of_pairs(pairs: DataFrame, how: str = "inner") -> DataFrame:
+    """:func:`message_user_daily` from summed :func:`message_pairs_daily`."""
+    def total(known: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col(known).isNotNull(), F.col("messages"))), F.lit(0))
+
+    sent = (pairs.where(F.col("user_id").isNotNull()).groupBy("event_date", "user_id", *_PROFILE)
+            .agg(total("reciever_id").alias("messages_sent"), F.count("reciever_id").alias("users_sent")))
+    received = (pairs.where(F.col("reciever_id").isNotNull())
+                .groupBy("event_date", F.col("reciever_id").alias("user_id"))
+                .agg(total("user_id").alias("messages_received"), F.count_distinct("user_id").alias("users_received")))
+    return sent_and_received(sent, received, how)
+
+
 def message_edges_daily(messages: DataFrame) -> DataFrame:
     """Directed sender-to-recipient edges per day with their message counts."""
     return (

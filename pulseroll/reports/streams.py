@@ -7,7 +7,10 @@ keep the tables current when the query runs with a processing-time trigger inste
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pulseroll import schemas
 from pulseroll.sinks import tables as sink
@@ -30,13 +33,12 @@ def _files(spark: SparkSession, source_dir: str, table: str) -> dict[str, str |
 
 
 def _run(spark: SparkSession, source_dir: str, label: str, services: tuple[str, ...],
-         table_name: str, schema, refresh) -> DataFrame:
+         table_name: str, schema: StructType, maintained: Callable[[TableSpec], streaming.Maintained]) -> DataFrame:
     db = fresh_database(spark, label)
     table = TableSpec(f"{db}.{table_name}", schema)
     streams = {s: streaming.event_stream(spark, service=s, **_files(spark, source_dir, f"{s}_actions"))
                for s in services}
-    query = streaming.maintain(spark, streams, fresh_location(spark, f"{label}_landing"),
-                               [streaming.Maintained(table, refresh)],
+    query = streaming.maintain(spark, streams, fresh_location(spark, f"{label}_sums"), [maintained(table)],
                                fresh_location(spark, f"{label}_checkpoint"))
     query.awaitTermination()
     return sink.read(spark, table)
@@ -45,31 +47,31 @@ def _run(spark: SparkSession, source_dir: str, label: str, services: tuple[str,
 def stream_feed_user_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-user daily likes and views maintained from the feed event stream."""
     return _run(spark, source_dir, "stream_feed", ("feed",), "feed_user_daily",
-                schemas.FEED_USER_DAILY, streaming.refresh_feed_user_daily)
+                schemas.FEED_USER_DAILY, streaming.maintained_feed_users)
 
 
 def stream_message_user_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-user daily messenger metrics maintained from the message event stream."""
     return _run(spark, source_dir, "stream_message", ("message",), "message_user_daily",
-                schemas.MESSAGE_USER_DAILY, streaming.refresh_message_user_daily)
+                schemas.MESSAGE_USER_DAILY, streaming.maintained_message_users)
 
 
 def stream_segment_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """The wide summary of every day maintained from both event streams."""
     return _run(spark, source_dir, "stream_segment", ("feed", "message"), "segment_daily",
-                schemas.SEGMENT_DAILY, streaming.refresh_segment_daily)
+                schemas.SEGMENT_DAILY, streaming.maintained_segments)
 
 
 def stream_dimension_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """The long summary of every day maintained from both event streams."""
     return _run(spark, source_dir, "stream_dimension", ("feed", "message"), "dimension_daily",
-                schemas.DIMENSION_DAILY, streaming.refresh_dimension_daily)
+                schemas.DIMENSION_DAILY, streaming.maintained_dimensions)
 
 
 def stream_late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Late-arrival counts per service and day maintained from both event streams."""
     df = _run(spark, source_dir, "stream_late", ("feed", "message"), "late_arrivals",
-              streaming.LATE_ARRIVALS, streaming.refresh_late_arrivals)
+              streaming.LATE_ARRIVALS, streaming.maintained_late_arrivals)
     return df.select("service", "event_date", "rows", "late_rows", "max_lateness_seconds")
 
 

@@ -1,21 +1,20 @@
 """Keeping daily tables current as events stream in (Structured Streaming).
 
-Design: the exact daily metrics need distinct counts, inner and full outer
-joins between aggregates, and must never drop a late row, which Spark's
-streaming state cannot express without watermarks. So each micro-batch is
-handled in ``foreachBatch`` in three idempotent steps:
-
-1. *Land* the batch's rows under ``<landing>/<service>_actions``, partitioned
-   by (``event_date``, ``ingest_batch``). A replayed batch id overwrites
-   exactly its own partitions, so landing is exactly-once across restarts.
-2. Collect the batch's *touched days* (a handful of dates).
-3. *Recompute* each maintained table for just those days from the landed
-   rows (partition-pruned to those days) with the same batch code as the daily
-   job, and replace those days in the table.
-
-The final tables therefore equal the batch results over everything landed,
-whatever the number of batches, the order of late rows, or restarts from the
-checkpoint. Each batch costs a scan of its touched days.
+The exact daily metrics need distinct counts and joins between aggregates, and no late row
+may be dropped, which Spark's streaming state cannot express without watermarks. So the
+state is kept in tables of sums that can be added up (:class:`Sums`): likes and views per
+user and profile, messages per sender, profile and recipient, late rows per day. Each
+micro-batch is handled in ``foreachBatch``:
+
+1. The batch's events are summed, and added to the sums stored for their days.
+2. The result is stored as a version of its own, named by the batch. A batch that is
+   replayed after a stop starts from the same earlier versions, so it counts once.
+3. Each maintained table is computed for those days from the sums, and the days are
+   replaced in it.
+
+No event is read twice, and no stored sums of other days are read. The tables equal the
+batch results over all events, whatever the number of batches, the order of late rows, or
+restarts. Events without a ``time`` belong to no day and are left out.
 """
 
 from __future__ import annotations
@@ -38,18 +37,40 @@ from pulseroll.sinks.tables import TableSpec
 
 SERVICES = {"feed": schemas.FEED_ACTIONS, "message": schemas.MESSAGE_ACTIONS}
 BATCH = "ingest_batch"
-LANDED_PARTITIONS = T.StructType([T.StructField("event_date", T.DateType(), True),
-                                  T.StructField(BATCH, T.LongType(), True)])
+VERSION = T.StructType([T.StructField("event_date", T.DateType(), True),
+                        T.StructField(BATCH, T.LongType(), True)])
 
-# A maintained table: its spec and how to compute its rows for a list of days
-# from the landed feed and message events (both carrying ``event_date``).
-Refresh = Callable[[DataFrame, DataFrame, list], DataFrame]
+
+@dataclass(frozen=True)
+class Sums:
+    """Sums of events that add up: rows with equal keys are merged by adding ``added`` and
+    taking the largest of ``largest``. ``of`` computes them from events of both services,
+    which carry ``service`` and ``event_date``."""
+
+    name: str
+    of: Callable[[DataFrame], DataFrame]
+    added: tuple[str, ...]
+    largest: tuple[str, ...] = ()
+
+    def merged(self, sums: DataFrame) -> DataFrame:
+        keys = [c for c in sums.columns if c not in self.added + self.largest]
+        return sums.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in self.added],
+                                       *[F.max(c).alias(c) for c in self.largest])
+
+
+FEED_SUMS = Sums("feed_sums", lambda events: activity.feed_user_daily(events.where("service = 'feed'")), schemas.FEED_METRICS)
+MESSAGE_SUMS = Sums("message_sums", lambda events: activity.message_pairs_daily(events.where("service = 'message'")), ("messages",))
+LATE_SUMS = Sums("late_sums", lambda events: quality.late_arrivals(events, F.col("service")), ("rows", "late_rows"),
+                 ("max_lateness_seconds",))
 
 
 @dataclass(frozen=True)
 class Maintained:
+    """A maintained table, the sums it needs, and how to compute its rows from them."""
+
     table: TableSpec
-    refresh: Refresh
+    needs: tuple[Sums, ...]
+    refresh: Callable[..., DataFrame]
 
 
 def event_stream(spark: SparkSession, path: str, service: str, glob: str | None = None,
@@ -63,18 +84,39 @@ def event_stream(spark: SparkSession, path: str, service: str, glob: str | None
     return reader.load(path)
 
 
-def landed_path(landing: str, service: str) -> str:
-    return f"{landing.rstrip('/')}/{service}_actions"
-
-
-def read_landed(spark: SparkSession, landing: str, service: str,
-                days: list[dt.date] | None = None) -> DataFrame:
-    """Landed rows of one service (all batches), optionally pruned to ``days``."""
-    df = sink.read_partitioned(spark, landed_path(landing, service), SERVICES[service],
-                               LANDED_PARTITIONS)
-    if days is not None:
-        df = df.where(F.col("event_date").isin(days))
-    return df.drop(BATCH)
+class _Versions:
+    """The stored sums of one kind, with one version per day and batch."""
+
+    def __init__(self, spark: SparkSession, root: str, kind: Sums) -> None:
+        self.spark, self.kind, self.path = spark, kind, f"{root.rstrip('/')}/{kind.name}"
+        self.made: set[tuple[dt.date, int]] = set()
+
+    def _place(self, day: dt.date, batch_id: int):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/event_date={day.isoformat()}/{BATCH}={batch_id}")
+
+    def add(self, events: DataFrame, days: list[dt.date], batch_id: int) -> DataFrame:
+        """Add the batch's events to the sums of their days; returns the new sums."""
+        new = self.kind.of(events)
+        fields = [f for f in new.schema.fields if f.name != schemas.PARTITION]
+        new.limit(0).withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(schemas.PARTITION, BATCH).parquet(self.path)
+        stored = sink.read_partitioned(self.spark, self.path, T.StructType(fields), VERSION)
+        earlier = stored.where(F.col(schemas.PARTITION).isin(days) & (F.col(BATCH) < batch_id))
+        versions = sorted((row[0], row[1]) for row in earlier.select(schemas.PARTITION, BATCH).distinct().collect())
+        latest = dict(versions)
+        # The batches before this one are finished, so of their versions only the latest is needed.
+        for day, version in versions:
+            if version != latest[day] and (day, version) in self.made:
+                old = self._place(day, version)
+                old.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(old, True)
+                self.made.discard((day, version))
+        if latest:
+            chosen = F.struct(schemas.PARTITION, BATCH).isin(*[F.struct(F.lit(day), F.lit(version).cast("long")) for day, version in latest.items()])
+            new = new.unionByName(earlier.where(F.col(BATCH).isin(list(set(latest.values()))) & chosen).drop(BATCH))
+        version = self.kind.merged(new).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        sink.write_partitioned(version, self.path, [schemas.PARTITION, BATCH])
+        self.made |= {(day, batch_id) for day in days}
+        stored = sink.read_partitioned(self.spark, self.path, T.StructType(fields), VERSION)
+        return stored.where(F.col(schemas.PARTITION).isin(days) & (F.col(BATCH) == batch_id)).drop(BATCH)
 
 
 def _union_shape(streams: dict[str, DataFrame]) -> DataFrame:
@@ -93,33 +135,26 @@ def _union_shape(streams: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def maintain(spark: SparkSession, streams: dict[str, DataFrame], landing: str,
+def maintain(spark: SparkSession, streams: dict[str, DataFrame], state: str,
              outputs: list[Maintained], checkpoint: str, available_now: bool = True,
              processing_time: str | None = None) -> StreamingQuery:
-    """Start the streaming query that lands events and keeps ``outputs`` current."""
+    """Start the streaming query that keeps ``outputs`` current, with its sums in ``state``."""
     for m in outputs:
         sink.create_if_missing(spark, m.table)
+    stored = {kind.name: _Versions(spark, state, kind) for m in outputs for kind in m.needs}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.withColumn("event_date", event_date("time"))
-                .withColumn(BATCH, F.lit(batch_id).cast("long"))
-                .persist(StorageLevel.MEMORY_AND_DISK))
+        events = (batch.where(F.col("time").isNotNull()).withColumn("event_date", event_date("time"))
+                  .persist(StorageLevel.MEMORY_AND_DISK))
         try:
-            days = sorted(r["event_date"] for r in rows.select("event_date").distinct().collect())
-            # Both services are written every batch, empty or not, so both landed
-            # folders exist from the first batch on.
-            for service, schema in SERVICES.items():
-                part = rows.where(F.col("service") == service).select(
-                    *schema.fieldNames(), "event_date", BATCH)
-                sink.write_partitioned(part, landed_path(landing, service), ["event_date", BATCH])
+            days = sorted(r["event_date"] for r in events.select("event_date").distinct().collect())
+            if not days:
+                return
+            sums = {name: versions.add(events, days, batch_id) for name, versions in stored.items()}
         finally:
-            rows.unpersist()
-        if not days:
-            return
-        feed = read_landed(spark, landing, "feed", days)
-        messages = read_landed(spark, landing, "message", days)
+            events.unpersist()
         for m in outputs:
-            sink.replace_days(spark, m.table, m.refresh(feed, messages, days), days)
+            sink.replace_days(spark, m.table, m.refresh(*[sums[kind.name] for kind in m.needs]), days)
 
     writer = (_union_shape(streams).writeStream.foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
@@ -130,40 +165,39 @@ def maintain(spark: SparkSession, streams: dict[str, DataFrame], landing: str,
     return writer.start()
 
 
-# Refresh functions of the maintained tables. Landed events already carry the
-# UTC event_date, and each day is computed on its own.
-
-def refresh_feed_user_daily(feed: DataFrame, messages: DataFrame, days: list) -> DataFrame:
-    return activity.feed_user_daily(feed)
+LATE_ARRIVALS = T.StructType([
+    T.StructField("service", T.StringType(), False),
+    T.StructField("event_date", T.DateType(), False),
+    T.StructField("rows", T.LongType(), False),
+    T.StructField("late_rows", T.LongType(), False),
+    T.StructField("max_lateness_seconds", T.LongType(), True),
+])
 
 
-def refresh_message_user_daily(feed: DataFrame, messages: DataFrame, days: list) -> DataFrame:
-    return activity.message_user_daily(messages, "inner")
+def _base(feed: DataFrame, pairs: DataFrame) -> DataFrame:
+    return summaries.segment_base(activity.user_activity_daily(feed, activity.message_user_daily_of_pairs(pairs)))
 
 
-def _base(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    per_user = activity.user_activity_daily(activity.feed_user_daily(feed),
-                                            activity.message_user_daily(messages, "inner"))
-    return summaries.segment_base(per_user)
+def maintained_feed_users(table: TableSpec) -> Maintained:
+    """Likes and views per user and profile."""
+    return Maintained(table, (FEED_SUMS,), lambda feed: feed)
 
 
-def refresh_segment_daily(feed: DataFrame, messages: DataFrame, days: list) -> DataFrame:
-    return summaries.segment_daily(_base(feed, messages))
+def maintained_message_users(table: TableSpec) -> Maintained:
+    """Messenger metrics of users who both sent and received."""
+    return Maintained(table, (MESSAGE_SUMS,), activity.message_user_daily_of_pairs)
 
 
-def refresh_dimension_daily(feed: DataFrame, messages: DataFrame, days: list) -> DataFrame:
-    return summaries.dimension_daily(_base(feed, messages))
+def maintained_segments(table: TableSpec) -> Maintained:
+    """The wide summary."""
+    return Maintained(table, (FEED_SUMS, MESSAGE_SUMS), lambda feed, pairs: summaries.segment_daily(_base(feed, pairs)))
 
 
-def refresh_late_arrivals(feed: DataFrame, messages: DataFrame, days: list) -> DataFrame:
-    return (quality.late_arrivals(feed, "feed")
-            .unionByName(quality.late_arrivals(messages, "message")))
+def maintained_dimensions(table: TableSpec) -> Maintained:
+    """The long summary."""
+    return Maintained(table, (FEED_SUMS, MESSAGE_SUMS), lambda feed, pairs: summaries.dimension_daily(_base(feed, pairs)))
 
 
-LATE_ARRIVALS = T.StructType([
-    T.StructField("service", T.StringType(), False),
-    T.StructField("event_date", T.DateType(), False),
-    T.StructField("rows", T.LongType(), False),
-    T.StructField("late_rows", T.LongType(), False),
-    T.StructField("max_lateness_seconds", T.LongType(), True),
-])
+def maintained_late_arrivals(table: TableSpec) -> Maintained:
+    """Late rows per service and day."""
+    return Maintained(table, (LATE_SUMS,), lambda late: late)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
-from helpers import plain, rows_of, ts
+from helpers import feed_rows, plain, rows_of, ts
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -52,13 +53,14 @@ def test_segment_stream_with_restart_equals_batch(spark, odd):
     os.makedirs(msg_in)
     db = fresh_database(spark, "stream_test")
     table = TableSpec(f"{db}.segment_daily", schemas.SEGMENT_DAILY)
-    landing, checkpoint = fresh_location(spark, "landing"), fresh_location(spark, "ckpt")
+    users = TableSpec(f"{db}.message_user_daily", schemas.MESSAGE_USER_DAILY)
+    landing, checkpoint = fresh_location(spark, "sums"), fresh_location(spark, "ckpt")
 
     def run():
         streams = {"feed": streaming.event_stream(spark, feed_in, "feed"),
                    "message": streaming.event_stream(spark, msg_in, "message")}
         q = streaming.maintain(spark, streams, landing,
-                               [streaming.Maintained(table, streaming.refresh_segment_daily)],
+                               [streaming.maintained_segments(table), streaming.maintained_message_users(users)],
                                checkpoint)
         q.awaitTermination()
 
@@ -74,6 +76,24 @@ def test_segment_stream_with_restart_equals_batch(spark, odd):
     base = summaries.segment_base(activity.user_activity_daily(
         activity.feed_user_daily(f), activity.message_user_daily(m)))
     assert rows_of(sink.read(spark, table)) == rows_of(summaries.segment_daily(base))
+    assert rows_of(sink.read(spark, users)) == rows_of(activity.message_user_daily(m))
+
+
+def test_replayed_batch_counts_once(spark, scratch):
+    """Made-up events in two batches; the second is stopped after its sums were stored."""
+    day = "2025-03-01 10:00:00"
+    kind = streaming._Versions(spark, scratch, streaming.FEED_SUMS)
+    first, second = (feed_rows(spark, rows).withColumn("service", F.lit("feed")).withColumn("event_date", F.to_date(F.lit("2025-03-01")))
+                     for rows in ([(1, "like", day, 1, 20, "iOS")] * 2, [(1, "like", day, 1, 20, "iOS"), (2, "view", day, 0, 30, None)]))
+    days = [dt.date(2025, 3, 1)]
+    kind.add(first, days, 0)
+    kind.add(second, days, 1)
+    for versions in (kind, streaming._Versions(spark, scratch, streaming.FEED_SUMS)):
+        got = {(r["user_id"], r["likes"], r["views"]) for r in versions.add(second, days, 1).collect()}
+        assert got == {(1, 3, 0), (2, 0, 1)}
+    kind.add(second, days, 2)
+    kind.add(first, days, 3)
+    assert sorted(os.listdir(f"{scratch}/feed_sums/event_date=2025-03-01")) == ["ingest_batch=2", "ingest_batch=3"]
 
 
 def test_late_arrivals_stream_equals_batch(spark, small):
