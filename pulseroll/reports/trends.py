@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseroll import schemas
-from pulseroll.operators import revisions, summaries, trends
+from pulseroll.operators import active_users, profiles, revisions, summaries, trends
 from pulseroll.plans.activity import segment_base, slice_events
 from pulseroll.reports.daily import FIRST_DAY, LAST_DAY, dimension_daily_range, events
-from pulseroll.sources.tables import day_slice, read_source, table_path
-from pulseroll.storage import staged
+from pulseroll.sinks.tables import read_partitioned, write_partitioned
+from pulseroll.sources.tables import all_days, day_slice, read_source, table_path
+from pulseroll.storage import fresh_location, staged
 
 
 def weekly_segment_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -39,15 +40,45 @@ def flag_unusual_days(spark: SparkSession, source_dir: str, first: dt.date = FIR
     return trends.unusual_days(dimension_daily_range(spark, source_dir, first, last), first, last)
 
 
+def _earlier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which users were active before the stored events begin."""
+    return read_source(spark, table_path(source_dir, "active_days"), schemas.ACTIVE_DAYS, "active_days")
+
+
 def retention_by_segment(spark: SparkSession, source_dir: str, first: dt.date = dt.date(2025, 1, 4),
                          last: dt.date = LAST_DAY) -> DataFrame:
     """Share of each day's active users who are active again 1, 7 and 28 days later."""
     feed, messages = (day_slice(table, first, last) for table in events(spark, source_dir))
-    earlier = read_source(spark, table_path(source_dir, "active_days"), schemas.ACTIVE_DAYS, "active_days")
-    return trends.retention(feed, messages, earlier.where(F.col("event_date").between(F.lit(first), F.lit(last))), last)
+    return trends.retention(feed, messages, _earlier(spark, source_dir).where(F.col("event_date").between(F.lit(first), F.lit(last))), last)
 
 
 def late_data_revisions(spark: SparkSession, source_dir: str, first: dt.date = FIRST_DAY,
                         last: dt.date = LAST_DAY) -> DataFrame:
     """Figures of the long summary that late events changed after their day was reported."""
     return revisions.late_data_revisions(*slice_events(*events(spark, source_dir), first, last))
+
+
+def rolling_active_users(spark: SparkSession, source_dir: str, first: dt.date = FIRST_DAY,
+                         last: dt.date = LAST_DAY) -> DataFrame:
+    """Users active in the last day, week and four weeks, in total and by label.
+
+    Each day's users are stored by label. Later days read that table, not the events.
+    """
+    path = fresh_location(spark, "users-by-label")
+    feed, messages = (all_days(table) for table in events(spark, source_dir))
+    users = active_users.users_by_label(feed, messages, _earlier(spark, source_dir))
+    write_partitioned(users, path)
+    stored = read_partitioned(spark, path, users.drop("event_date").schema)
+    return active_users.rolling_active_users(stored, first, last)
+
+
+def profile_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every user's profile over time, as stored in a table of spans."""
+    return staged(profiles.profile_history(*events(spark, source_dir)), "profile-history")
+
+
+def segment_daily_one_profile(spark: SparkSession, source_dir: str, first: dt.date = FIRST_DAY,
+                              last: dt.date = LAST_DAY) -> DataFrame:
+    """Wide summaries in which a user with several profiles in a day counts once."""
+    days = slice_events(*events(spark, source_dir), first, last)
+    return profiles.segment_daily_one_profile(*days, profile_history(spark, source_dir))

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from helpers import plain
 
 from pulseroll import schemas
 from pulseroll.reports import daily, trends
@@ -91,3 +92,86 @@ def test_weeks_add_up_days(spark, odd, tables):
     wide = [r for r in rows if r.summary == "wide"]
     assert len({tuple(r)[:5] for r in wide}) == len(wide)
     assert sum(r.likes for r in wide) == sum(v[0] for (_, metric, _), v in long.items() if metric == "os")
+
+
+def _labels(gender, system, age):
+    band = next((label for bound, label in BANDS if age is not None and age < bound), "60+")
+    return "male" if gender == 1 else "female", system, band
+
+
+def test_rolling_active_users(spark, odd, tables):
+    active = defaultdict(set)
+    for row in (row for table in tables for row in table):
+        if row["user_id"] is not None:
+            shown = zip(("gender", "os", "age", "all"), (*_labels(row["gender"], row["os"], row["age"]), "all"))
+            for label in shown:
+                if label[1] is not None:
+                    active[label, row["event_date"]].add(row["user_id"])
+    expected = set()
+    for label in {label for label, _ in active}:
+        for day in (dt.date(2025, 3, n) for n in range(1, 29)):
+            counts = [len(set().union(*[active.get((label, day - dt.timedelta(days=back)), set()) for back in range(n)])) for n in (1, 7, 28)]
+            if counts[-1]:
+                expected.add((day, *label, *counts))
+    rows = [tuple(row) for row in trends.rolling_active_users(spark, odd).collect()]
+    assert len(rows) == len(expected) and set(rows) == expected
+
+
+@pytest.fixture(scope="module")
+def history(tables):
+    """Spans of each user's profile, from one row after the other."""
+    logged = defaultdict(lambda: defaultdict(list))
+    for rank, rows in enumerate(tables[:2]):
+        for row in rows:
+            if row["user_id"] is not None:
+                logged[row["user_id"]][row["time"].replace(tzinfo=None)].append((1 - rank, row))
+    spans = {}
+    for user, times in logged.items():
+        profile, spans[user] = {"gender": None, "os": None, "age": None}, []
+        for time in sorted(times):
+            for name in profile:
+                values = [(rank, row[name]) for rank, row in times[time] if row[name] is not None]
+                profile[name] = max(values)[1] if values else profile[name]
+            now = tuple(profile.values())
+            if not spans[user] or spans[user][-1][1] != now:
+                spans[user].append((time, now))
+    return spans
+
+
+def test_profile_history(spark, odd, history):
+    expected = {(user, start, end, gender, system, age) for user, spans in history.items()
+                for (start, (gender, system, age)), (end, _) in zip(spans, [*spans[1:], (None, None)])}
+    rows = [tuple(plain(v) for v in row) for row in trends.profile_history(spark, odd)
+            .select("user_id", "valid_from", "valid_to", "gender", "os", "age").collect()]
+    assert len(rows) == len(expected) and set(rows) == expected
+
+
+def test_one_profile_a_day(spark, odd, tables, history):
+    feed, messages, _ = tables
+    likes, sent, received, users = Counter(), defaultdict(list), defaultdict(list), set()
+    for row in feed:
+        if row["user_id"] is not None:
+            users.add((row["event_date"], row["user_id"]))
+            likes[row["event_date"], row["user_id"], row["action"]] += 1
+    for row in messages:
+        if row["user_id"] is not None:
+            sent[row["event_date"], row["user_id"]].append(row["reciever_id"])
+        if row["reciever_id"] is not None:
+            received[row["event_date"], row["reciever_id"]].append(row["user_id"])
+    both = sent.keys() & received.keys()
+    expected = defaultdict(lambda: [0] * 6)
+    for day, user in users | both:
+        if not dt.date(2025, 3, 1) <= day <= dt.date(2025, 3, 28):
+            continue
+        end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+        profile = [profile for start, profile in history[user] if start < end][-1]
+        if profile[1] is None:
+            continue
+        figures = [likes[day, user, "like"], likes[day, user, "view"], 0, 0, 0, 0]
+        if (day, user) in both:
+            figures[2:] = [f(x for x in peers[day, user] if x is not None) for peers in (sent, received)
+                           for f in (lambda ids: len(list(ids)), lambda ids: len(set(ids)))]
+        total = expected[(day, *_labels(*profile))]
+        total[:] = [a + b for a, b in zip(total, figures)]
+    rows = [tuple(row) for row in trends.segment_daily_one_profile(spark, odd).collect()]
+    assert len(rows) == len(expected) and set(rows) == {(*key, *figures) for key, figures in expected.items()}
