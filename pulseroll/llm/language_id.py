@@ -7,20 +7,21 @@ spell it with pieces; the likeliest language wins.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulseroll.llm.lattice import Lattice, Vocabulary, WordScores, count_scores, rank_scores
 from pulseroll.llm.words import chunks, split_words
+from pulseroll.storage import staged
 
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 UNKNOWN = "und"
 
 
@@ -34,16 +35,18 @@ class LanguageModel:
 
 
 def train_languages(documents: DataFrame, vocabulary: Vocabulary, *, key: str = "doc_id", text: str = "text",
-                    lang: str = "lang", rows_per_language: int = 3000) -> LanguageModel:
+                    lang: str = "lang", rows_per_language: int = 3000,
+                    broadcast_languages: int = 100_000) -> LanguageModel:
     """Learn piece probabilities from documents whose language is known.
 
     About ``rows_per_language`` documents of each language are used, chosen by a hash of
     their key; rows without text, key or language teach nothing.
     """
     known = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
+    sizes = staged(known.groupBy("lang").agg(F.count("*").alias("size")), "language-sizes")
+    few = sizes.count() <= broadcast_languages
     drawn = F.pmod(F.xxhash64("key"), F.lit(1_000_003)) * F.col("size") < F.lit(1_000_003 * rows_per_language)
-    sample = known.join(sizes, "lang").where(drawn).select("text", "lang")
+    sample = known.join(F.broadcast(sizes) if few else sizes, "lang").where(drawn).select("text", "lang")
     start = rank_scores(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,7 +72,7 @@ def identify_language(documents: DataFrame, model: LanguageModel, *, text: str =
                       name: str = "lang_pred", score: str = "score") -> DataFrame:
     """The documents with their likeliest language and its probability among those learned.
 
-    A text that is null or has no letter gets ``und`` with score 0, as do all texts if no
+    Of languages equally likely the first by name is taken. A text that is null or has no letter gets ``und`` with score 0, as do all texts if no
     language was learned. Existing columns of the new names are replaced.
     """
     kept = [c for c in documents.columns if c not in (name, score)]

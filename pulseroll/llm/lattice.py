@@ -3,11 +3,13 @@
 Every word becomes a lattice whose arcs are pieces. The forward recursion adds up, in log
 space, the probabilities of all paths, so a word's probability does not hang on one
 segmentation. A batch of words is worked on together; each step handles the arcs that end
-at one place with one length, in all words at once.
+at one place with one length, in all words at once. Very long words, which would need as many
+steps for themselves alone, are followed one by one instead.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,32 +18,32 @@ from sentencepiece import SentencePieceProcessor
 from pulseroll.llm.words import Spans, Words
 
 SPACE = "▁"
-#: Longer words are scored in parts of so many bytes.
-LONGEST = 256
+#: Longer words, in bytes, are scored one by one, and learned from in parts of this size.
+LONGEST = 1024
 #: Scored words that a task remembers before it starts anew.
 REMEMBERED = 1 << 18
 
 
 @dataclass
 class Vocabulary:
-    """Pieces as hashes of their bytes: those that begin a word and those inside one."""
+    """Pieces as hashes of their bytes: those that begin a word, with its leading space, and
+    those inside one. ``space`` is the piece that is a leading space alone."""
 
     hashes: np.ndarray
     pieces: np.ndarray
     lengths: list[int]
     size: int
+    space: int
 
     @classmethod
     def load(cls, model_file: str) -> Vocabulary:
-        """Pieces of a published SentencePiece model; its single bytes spell anything else.
-        A piece with a leading space gets the number ``size`` higher, as do single bytes
-        that begin a word."""
+        """Pieces of a published SentencePiece model; its single bytes spell anything else."""
         model = SentencePieceProcessor(model_file=model_file)
         size, spelled = model.get_piece_size(), []
         for i in range(size):
             if model.is_byte(i):
                 value = bytes([int(model.id_to_piece(i)[1:-1], 16)])
-                spelled += [(b"\0" + value, i), (b"\1" + value, i)]
+                spelled.append((b"\0" + value, i))
             elif not (model.is_control(i) or model.is_unknown(i)):
                 piece = model.id_to_piece(i)
                 if piece.startswith(SPACE):
@@ -55,7 +57,23 @@ class Vocabulary:
         begins = np.array([text[0] for text in spelled], np.uint64)
         hashes = Spans.of(data).hash(starts, ends) ^ begins
         order = np.argsort(hashes)
-        return cls(hashes[order], np.array(list(spelled.values()))[order], sorted(set((ends - starts).tolist())), size)
+        return cls(hashes[order], np.array(list(spelled.values()))[order], sorted(set((ends - starts).tolist())), size, model.piece_to_id(SPACE))
+
+    def arcs(self, words: Words, text: np.ndarray, left: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+        """All pieces that stand at the given bytes, of which so many are left in the word:
+        the places in ``text``, whether the piece includes the leading space (only at the
+        ``first`` bytes of words), its length and its number."""
+        spans, table, found = Spans.of(words.data), _Table.of(self), []
+        for length in self.lengths:
+            at = np.flatnonzero(left >= length)
+            keys = spans.hash(text[at], text[at] + length)
+            begins = np.flatnonzero(first[at])
+            at, keys = np.concatenate([at, at[begins]]), np.concatenate([keys, keys[begins] ^ np.uint64(1)])
+            spaced = np.arange(len(at)) >= len(at) - len(begins)
+            piece = table.find(keys)
+            hit = piece >= 0
+            found.append((at[hit], spaced[hit], np.full(hit.sum(), length), piece[hit]))
+        return tuple(map(np.concatenate, zip(*found)))
 
 
 @dataclass
@@ -71,36 +89,33 @@ class Lattice:
 
     @classmethod
     def of(cls, words: Words, chosen: np.ndarray, vocabulary: Vocabulary) -> Lattice:
-        """The lattices of the chosen words. Node ``starts[p] + i`` stands before byte i of
-        part p, and ``ends[p]`` after its last byte."""
+        """The lattices of the chosen words. Of part p, node ``ends[p] - size`` stands before its
+        first byte and ``ends[p]`` after its last. One more stands before the leading space,
+        where the first part of a word starts."""
         sizes = words.ends[chosen] - words.starts[chosen]
         parts = np.maximum(-(-sizes // LONGEST), 1)
         owner = np.repeat(np.arange(len(chosen)), parts)
         skipped = LONGEST * (np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts))
         begins, sizes = words.starts[chosen][owner] + skipped, np.minimum(sizes[owner] - skipped, LONGEST)
-        stops = np.cumsum(sizes + 1)
-        starts, ends = stops - sizes - 1, stops - 1
-        place = np.arange(stops[-1] if len(stops) else 0) - np.repeat(starts, sizes + 1)
-        text = np.repeat(begins, sizes + 1) + place
-        left = np.repeat(sizes, sizes + 1) - place
-        spans, table, found = Spans.of(words.data), _Table.of(vocabulary), []
-        for length in vocabulary.lengths:
-            at = np.flatnonzero(left >= length)
-            if not len(at):
-                break
-            keys = spans.hash(text[at], text[at] + length) ^ (place[at] == 0).astype(np.uint64)
-            piece = table.find(keys)
-            at, piece = at[piece >= 0], piece[piece >= 0]
-            found.append((place[at] + length, np.full(len(at), length), at, piece))
-        if not found:
-            return cls(starts, ends, [], len(place), owner)
-        end, length, at, piece = map(np.concatenate, zip(*found))
+        ends = np.cumsum(sizes + 2) - 1
+        part = np.repeat(np.arange(len(sizes)), sizes)
+        place = np.arange(len(part)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        node = ends[part] - sizes[part] + place
+        starts = ends - sizes - (skipped == 0)
+        if not len(part):
+            return cls(starts, ends, [], 0, owner)
+        at, spaced, length, piece = vocabulary.arcs(words, begins[part] + place, sizes[part] - place, (place == 0) & (skipped[part] == 0))
+        alone = np.flatnonzero(skipped == 0)
+        source = np.concatenate([starts[alone], node[at] - spaced])
+        target = np.concatenate([starts[alone] + 1, node[at] + length])
+        end = np.concatenate([np.zeros(len(alone), np.int64), place[at] + length])
+        length = np.concatenate([np.zeros(len(alone), np.int64), 2 * length + spaced])
+        piece = np.concatenate([np.full(len(alone), vocabulary.space), piece])
         order = np.lexsort((length, end))
-        end, length, at, piece = end[order], length[order], at[order], piece[order]
+        end, length, source, target, piece = (values[order] for values in (end, length, source, target, piece))
         cuts = np.flatnonzero((np.diff(end) != 0) | (np.diff(length) != 0)) + 1
         bounds = [0, *cuts.tolist(), len(end)]
-        steps = [(at[a:b], at[a:b] + length[a], piece[a:b]) for a, b in zip(bounds, bounds[1:])]
-        return cls(starts, ends, steps, len(place), owner)
+        return cls(starts, ends, [(source[a:b], target[a:b], piece[a:b]) for a, b in zip(bounds, bounds[1:])], int(ends[-1]) + 1, owner)
 
     def forward(self, scores: np.ndarray) -> np.ndarray:
         """Log weight of all paths from the word's start to each node; one column for each
@@ -124,7 +139,7 @@ class Lattice:
         for begin, end, piece in reversed(self.steps):
             back[begin] = np.logaddexp(back[begin], scores[piece, 0] + back[end])
         counts = np.asarray(counts)[self.owner]
-        owner = np.repeat(np.arange(len(self.starts)), self.ends - self.starts + 1)
+        owner = np.repeat(np.arange(len(self.ends)), np.diff(self.ends, prepend=-1))
         whole, used = ahead[self.ends][owner], np.zeros(len(scores))
         for begin, end, piece in self.steps:
             share = np.exp(ahead[begin] + scores[piece, 0] + back[end] - whole[begin])
@@ -132,6 +147,30 @@ class Lattice:
         return used
 
 
+def long_word(words: Words, word: int, vocabulary: Vocabulary, scores: np.ndarray) -> np.ndarray:
+    """Log probability of one word of any length, by the same recursion, byte after byte."""
+    start, size = int(words.starts[word]), int(words.ends[word] - words.starts[word])
+    longest, per_slice = vocabulary.lengths[-1], 1 << 16
+    ahead = [[-math.inf] * longest + [float(score)] for score in scores[vocabulary.space]]
+    for begin in range(0, size, per_slice):
+        stop = min(begin + per_slice, size)
+        place = np.arange(max(begin - longest, 0), stop)
+        at, spaced, length, piece = vocabulary.arcs(words, start + place, size - place, place == 0)
+        end = place[at] + length
+        order = np.argsort(end, kind="stable")
+        order = order[(end[order] > begin) & (end[order] <= stop)]
+        bounds = np.searchsorted(end[order], np.arange(begin + 1, stop + 2)).tolist()
+        back, whole = length[order].tolist(), spaced[order].tolist()
+        for column, total in enumerate(ahead):
+            score = scores[piece[order], column].tolist()
+            for a, b in zip(bounds, bounds[1:]):
+                paths = [score[k] if whole[k] else score[k] + total[-back[k]] for k in range(a, b)]
+                most = max(paths)
+                total.append(most + math.log(sum([math.exp(path - most) for path in paths])) if len(paths) > 1 else most)
+            del total[:-longest - 1]
+    return np.array([total[-1] for total in ahead])
+
+
 class WordScores:
     """Log probabilities of words, one column for each column of piece scores. Words scored
     before are remembered, as most words of a text were in those before it."""
@@ -151,7 +190,11 @@ class WordScores:
             self._forget()
             new[:] = True
         if new.any():
-            fresh = Lattice.of(words, chosen[new], self.vocabulary).words(self.scores)
+            fresh = np.zeros((int(new.sum()), self.scores.shape[1]))
+            long = words.ends[chosen[new]] - words.starts[chosen[new]] > LONGEST
+            fresh[~long] = Lattice.of(words, chosen[new][~long], self.vocabulary).words(self.scores)
+            for i in np.flatnonzero(long):
+                fresh[i] = long_word(words, chosen[new][i], self.vocabulary, self.scores)
             merged = np.concatenate([self.hashes, hashes[new]])
             order = np.argsort(merged, kind="stable")
             self.hashes, self.known = merged[order], np.concatenate([self.known, fresh])[order]
