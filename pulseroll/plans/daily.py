@@ -174,6 +174,13 @@ def _apply_in_order(spark: SparkSession, plan: list, segment: DataFrame, dimensi
                      lambda: _write(spark, long, dimension, day, mode))
 
 
+def late_days(latest: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """The days of :func:`late_touched_days`, from the latest ``loaded_at`` of each day alone."""
+    next_midnight = F.timestamp_seconds((F.unix_date("event_date").cast("long") + 1) * 86_400)
+    late = F.col("loaded_at") >= F.greatest(F.lit(cutoff), next_midnight)
+    return latest.where(late).select("event_date").distinct()
+
+
 def late_touched_days(feed: DataFrame, messages: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Days (UTC) with a late row whose ``loaded_at`` is at or after ``cutoff``.
 
@@ -192,14 +199,16 @@ def late_touched_days(feed: DataFrame, messages: DataFrame, cutoff: dt.datetime)
 
 def reprocess_late_days(spark: SparkSession, feed: DataFrame, messages: DataFrame,
                         wide: TableSpec, long: TableSpec, cutoff: dt.datetime,
-                        options: ActivityOptions = DEFAULT) -> DataFrame:
+                        options: ActivityOptions = DEFAULT, latest: DataFrame | None = None) -> DataFrame:
     """Replace, in both tables, exactly the days touched by late rows since ``cutoff``.
 
-    Returns the wide rows of the touched days, computed from all rows of those
+    With ``latest``, the time at which each stored day's last row was loaded, only these days
+    are read; without it, all events are searched for late rows. Returns the wide rows of the touched days, computed from all rows of those
     days. Running it again with the same cutoff changes nothing.
     """
     create_summary_tables(spark, wide, long)
-    days = sorted(r["event_date"] for r in late_touched_days(feed, messages, cutoff).collect())
+    touched = late_touched_days(feed, messages, cutoff) if latest is None else late_days(latest, cutoff)
+    days = sorted(r["event_date"] for r in touched.collect() if r["event_date"] is not None)
     if days:
         base = segment_base(feed, messages, None, options=options, days=days)
         base = base.persist(StorageLevel.MEMORY_AND_DISK)

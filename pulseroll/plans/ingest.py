@@ -8,6 +8,11 @@ read, and the next run takes its files again.
 
 An event that is stored already is not added again. If a copy was received earlier, the copy
 is stored with ``revises`` set, and reading takes the earlier time.
+
+Frequent runs leave many small files. :func:`compact_events` writes the days that have too many
+anew, as a batch of its own, and then notes in one file which batches it replaces. Readers
+go by these notes, so they find each event once at any time. Replaced files stay for readers
+that have begun.
 """
 
 from __future__ import annotations
@@ -47,6 +52,10 @@ LEDGER = T.StructType([
     *[T.StructField(c, T.LongType()) for c in ("lines", "invalid_lines", "new_events", "known_events", "earlier_copies")],
     T.StructField("batch", T.StringType())])
 
+COMPACTED = T.StructType([
+    T.StructField("service", T.StringType()), T.StructField(PARTITION, T.DateType()), T.StructField("batch", T.StringType()),
+    T.StructField("replaced", T.ArrayType(T.StringType()))])
+
 #: Up to so many files are told apart from the others by a broadcast list.
 BROADCAST_FILES = 1_000_000
 
@@ -89,7 +98,13 @@ def _finished(spark: SparkSession, root: str) -> dict[str, int]:
 def _parts(spark: SparkSession, root: str, service: str, batches: list[str]) -> DataFrame:
     schema = T.StructType([*TABLES[service].fields, T.StructField("revises", T.BooleanType()),
                            T.StructField(PARTITION, T.DateType()), T.StructField("batch", T.StringType())])
-    return _read(spark, f"{root.rstrip('/')}/{service}_events", schema).where(F.col("batch").isin(batches))
+    events = _read(spark, f"{root.rstrip('/')}/{service}_events", schema)
+    notes = _read(spark, f"{root.rstrip('/')}/compacted", COMPACTED).where(F.col("service") == service).collect()
+    known = F.col("batch").isin(batches + [row["batch"] for row in notes])
+    replaced = {(row[PARTITION], batch) for row in notes for batch in row["replaced"]}
+    if not replaced:
+        return events.where(known)
+    return events.where(known & ~F.struct(PARTITION, "batch").isin(*[F.struct(F.lit(day), F.lit(batch)) for day, batch in replaced]))
 
 
 def _earliest(events: DataFrame) -> DataFrame:
@@ -195,3 +210,35 @@ def ingest_files(spark: SparkSession, lines: DataFrame, root: str, before: dt.da
         events.unpersist()
         parsed.unpersist()
     return count
+
+
+def stored_days(spark: SparkSession, root: str) -> DataFrame:
+    """Each service's stored days with their number of events, files and batches."""
+    batches = list(_finished(spark, root))
+    days = [_parts(spark, root, service, batches).groupBy(F.lit(service).alias("service"), PARTITION)
+            .agg(F.count_if(~F.col("revises")).alias("events"), F.count_distinct("_metadata.file_path").alias("files"),
+                 F.collect_set("batch").alias("batches")) for service in landing.SERVICES]
+    return days[0].unionByName(days[1])
+
+
+def compact_events(spark: SparkSession, root: str, events_per_file: int = 1_000_000) -> int:
+    """Merge the files of stored days that have more than one and another for each
+    ``events_per_file`` events; returns the number of days written anew."""
+    root = root.rstrip("/")
+    files = (F.lit(1) + F.floor(F.col("events") / events_per_file)).cast("int")
+    wanted = stored_days(spark, root).withColumn("parts", files).where("files > parts").collect()
+    batches, batch = list(_finished(spark, root)), uuid.uuid4().hex
+    for service in landing.SERVICES:
+        parts = {row[PARTITION]: row["parts"] for row in wanted if row["service"] == service}
+        if not parts:
+            continue
+        sizes = F.broadcast(spark.createDataFrame(list(parts.items()), T.StructType([
+            T.StructField(PARTITION, T.DateType()), T.StructField("parts", T.IntegerType())])))
+        events = _earliest(_parts(spark, root, service, batches).where(F.col(PARTITION).isin(list(parts)))).join(sizes, PARTITION)
+        names = [*TABLES[service].fieldNames(), F.lit(False).alias("revises"), PARTITION, F.lit(batch).alias("batch")]
+        (events.repartition(PARTITION, F.pmod(F.xxhash64(*TABLES[service].fieldNames()), "parts")).select(*names)
+         .write.mode("append").partitionBy(PARTITION, "batch").parquet(f"{root}/{service}_events"))
+    if wanted:
+        notes = [(row["service"], row[PARTITION], batch, row["batches"]) for row in wanted]
+        spark.createDataFrame(notes, COMPACTED).coalesce(1).write.mode("append").parquet(f"{root}/compacted")
+    return len(wanted)

@@ -3,6 +3,9 @@
 Daily runs that read a landed table prune to their day's partition instead of
 relying on row-group statistics. The first landing keeps every row: repeats,
 NULLs and far-off dates included. Later ones name the days that they replace.
+
+Beside each table lies a small one with the time at which the last row of each day was
+loaded. It tells which days have got late rows, without reading any events.
 """
 
 from __future__ import annotations
@@ -25,6 +28,35 @@ def landed_path(root: str, service: str) -> str:
     return f"{root.rstrip('/')}/{service}_actions"
 
 
+def _note_latest(spark: SparkSession, root: str, service: str, days: list[dt.date] | None) -> None:
+    """Add the landed days' latest ``loaded_at``; a day landed again gets a newer entry."""
+    rows = read_landed(spark, root, service)
+    if days is not None:
+        rows = rows.where(F.col("event_date").isin(days))
+    (rows.groupBy("event_date").agg(F.max("loaded_at").alias("latest"), F.current_timestamp().alias("noted"))
+     .coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{service}_latest"))
+
+
+def latest_loads(spark: SparkSession, root: str) -> DataFrame:
+    """When the last row of each day and service was loaded."""
+    out = [spark.read.parquet(f"{root.rstrip('/')}/{service}_latest").groupBy("event_date")
+           .agg(F.max_by("latest", "noted").alias("loaded_at")).select(F.lit(service).alias("service"), "event_date", "loaded_at")
+           for service in SERVICES]
+    return out[0].unionByName(out[1])
+
+
+def land_by_user(events: DataFrame, table: str, service: str, buckets: int = 64) -> None:
+    """Write one event table as the catalog table ``table``, by day and in ``buckets`` by user.
+
+    Sums per user over such a table need no exchange of events. All events of a user's day
+    are in one file, which one task reads, so choose :func:`land` where single accounts make
+    much of a day's events.
+    """
+    conformed = schemas.conform(events, SERVICES[service], f"{service}_actions")
+    (conformed.withColumn("event_date", event_date("time")).repartition(buckets, "user_id")
+     .write.partitionBy("event_date").bucketBy(buckets, "user_id").sortBy("user_id").saveAsTable(table))
+
+
 def land(events: DataFrame, root: str, service: str, days: Iterable[dt.date] | None = None
          ) -> None:
     """Write one event table under ``root`` partitioned by its UTC ``event_date``.
@@ -39,6 +71,7 @@ def land(events: DataFrame, root: str, service: str, days: Iterable[dt.date] | N
     if days is None:
         rows = conformed.withColumn("event_date", event_date("time"))
         rebalanced(rows, "event_date").write.partitionBy("event_date").parquet(path)
+        _note_latest(events.sparkSession, root, service, None)
         return
     days = sorted(set(days))
     rows = on_days(conformed, days)
@@ -49,6 +82,7 @@ def land(events: DataFrame, root: str, service: str, days: Iterable[dt.date] | N
     for row in emptied:
         (rows.limit(0).drop("event_date").write.mode("overwrite")
          .parquet(f"{path}/event_date={row['event_date'].isoformat()}"))
+    _note_latest(events.sparkSession, root, service, days)
 
 
 def land_events(feed: DataFrame, messages: DataFrame, root: str,

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseroll.plans.daily import backfill_days
-from pulseroll.plans.ingest import ingest_files, read_actions, read_all_events, read_ledger, read_quarantine
+from pulseroll.plans.ingest import compact_events, ingest_files, read_actions, read_all_events, read_ledger, read_quarantine, stored_days
 from pulseroll.reports.daily import FIRST_DAY, LAST_DAY
 from pulseroll.sources.tables import read_landed_events, table_path
 from pulseroll.storage import fresh_location, fresh_summary_tables
 
 CUTOFF = dt.datetime(2025, 3, 15, tzinfo=dt.timezone.utc)
+WEEKS = tuple(dt.datetime(2025, 3, day, tzinfo=dt.timezone.utc) for day in (8, 15, 22))
 
 
 def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -45,6 +47,16 @@ def ingest_new_files(spark: SparkSession, source_dir: str, cutoff: dt.datetime =
     return read_ledger(spark, root).select("file_name", "run", "lines", "invalid_lines", "new_events", "known_events")
 
 
+def compact_stored_events(spark: SparkSession, source_dir: str, cutoffs: Sequence[dt.datetime] = WEEKS) -> DataFrame:
+    """Ingest in several runs, then merge the small files that they left. Returns the stored
+    days with their events and files."""
+    root, lines = fresh_location(spark, "ingest"), _lines(spark, source_dir)
+    for cutoff in (*cutoffs, None):
+        ingest_files(spark, lines, root, cutoff)
+    compact_events(spark, root)
+    return stored_days(spark, root).select("service", "event_date", "events", "files")
+
+
 def landing_to_summaries(spark: SparkSession, source_dir: str, first: dt.date = FIRST_DAY,
                          last: dt.date = LAST_DAY) -> DataFrame:
     """From landing lines to both summary tables: ingest the lines, then report each day of

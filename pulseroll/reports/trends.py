@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseroll import schemas
-from pulseroll.operators import active_users, profiles, revisions, summaries, trends
+from pulseroll.operators import active_users, habits, profiles, revisions, summaries, trends
 from pulseroll.plans.activity import segment_base, slice_events
 from pulseroll.reports.daily import FIRST_DAY, LAST_DAY, dimension_daily_range, events
 from pulseroll.sinks.tables import read_partitioned, write_partitioned
@@ -82,3 +82,29 @@ def segment_daily_one_profile(spark: SparkSession, source_dir: str, first: dt.da
     """Wide summaries in which a user with several profiles in a day counts once."""
     days = slice_events(*events(spark, source_dir), first, last)
     return profiles.segment_daily_one_profile(*days, profile_history(spark, source_dir))
+
+
+def dominant_account_effect(spark: SparkSession, source_dir: str, first: dt.date = FIRST_DAY,
+                            last: dt.date = LAST_DAY, share: float = 0.05) -> DataFrame:
+    """How far accounts with more than a share of a day's events change its figures."""
+    days = slice_events(*events(spark, source_dir), first, last)
+    dominant = staged(revisions.dominant_accounts(*days, share), "dominant-accounts")
+    return revisions.dominant_account_effect(*days, dominant)
+
+
+def user_sessions(spark: SparkSession, source_dir: str, pause: int = 1800) -> DataFrame:
+    """Each user's visits, as stored in a table of their own."""
+    return staged(habits.user_sessions(*events(spark, source_dir), pause), "visits")
+
+
+def weekly_user_growth(spark: SparkSession, source_dir: str, first: dt.date = dt.date(2025, 1, 6),
+                       last: dt.date = dt.date(2025, 3, 23)) -> DataFrame:
+    """New, kept, returned and lost users of each week."""
+    feed, messages = (day_slice(table, first, last).select("event_date", "user_id") for table in events(spark, source_dir))
+    active = feed.union(messages).union(_earlier(spark, source_dir).select("event_date", "user_id"))
+    return habits.weekly_user_growth(active, first, last)
+
+
+def post_engagement_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Views, likes and reach of every post on each day, ranked by reach."""
+    return habits.post_engagement_daily(all_days(events(spark, source_dir)[0]))

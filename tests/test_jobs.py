@@ -6,12 +6,13 @@ import datetime as dt
 import os
 from collections import Counter
 
-from helpers import rows_of
+from helpers import plain, rows_of
 from pyspark.sql import functions as F
 
 from pulseroll.operators import summaries
 from pulseroll.plans import daily as job
 from pulseroll.plans.activity import segment_base
+from pulseroll.plans.landing import land_events, latest_loads
 from pulseroll.reports import daily
 from pulseroll.sinks import tables as sink
 from pulseroll.sources.tables import read_run_requests
@@ -71,3 +72,17 @@ def test_reprocess_is_repeatable(spark, small):
     second = rows_of(job.reprocess_late_days(spark, feed, messages, wide, long, cutoff))
     assert first == second
     assert rows_of(sink.read(spark, wide)) == first
+
+
+def test_late_days_are_found_from_latest_loads(spark, odd, scratch):
+    feed, messages = daily.events(spark, odd)
+    land_events(feed, messages, scratch)
+    day = dt.date(2025, 3, 11)
+    in_time = "loaded_at < TIMESTAMP '2025-03-12 00:00:00Z'"
+    land_events(feed.where(in_time), messages.where(in_time), scratch, [day])
+    rows = [(r["time"], r["loaded_at"]) for table in (feed, messages) for r in table.select("time", "loaded_at").collect()]
+    for cutoff in (dt.datetime(2025, 3, 1), dt.datetime(2025, 3, 20)):
+        expected = {time.date() for time, loaded in map(lambda r: (plain(r[0]), plain(r[1])), rows)
+                    if loaded >= max(cutoff, dt.datetime.combine(time.date() + dt.timedelta(days=1), dt.time()))}
+        got = {r[0] for r in job.late_days(latest_loads(spark, scratch), cutoff.replace(tzinfo=dt.timezone.utc)).collect()}
+        assert expected and got == expected - {day}

@@ -13,7 +13,7 @@ from landing_model import classify
 from pyspark.sql import functions as F
 
 from pulseroll import schemas
-from pulseroll.plans.ingest import ingest_files, read_all_events, read_ledger, read_quarantine
+from pulseroll.plans.ingest import compact_events, ingest_files, read_all_events, read_ledger, read_quarantine, stored_days
 from pulseroll.plans.landing import land, read_landed
 from pulseroll.sources import landing
 
@@ -149,6 +149,31 @@ def test_three_runs_keep_the_ledger(spark, odd, scratch):
     assert ingest_files(spark, lines, scratch) == 0
 
 
+def test_compaction_changes_files_only(spark, scratch):
+    """Made-up files that bring events of two days one after the other, with a copy that was
+    received earlier."""
+    event = '{{"service":"{}","user_id":{},"time":"2025-03-0{} 10:00:00"}}'.format
+    files = [(5, [event("feed", 1, 1), event("feed", 2, 1), event("message", 1, 2)]), (6, [event("feed", 3, 1), event("feed", 4, 1)]),
+             (0, [event("feed", 1, 1), event("feed", 5, 2)]), (7, [event("feed", 6, 1)])]
+    for i, (minute, payloads) in enumerate(files):
+        ingest_files(spark, _file(spark, f"{i}", minute, payloads), scratch)
+    began, before = read_all_events(spark, scratch), rows_of(read_all_events(spark, scratch))
+    assert len(before) == 7
+
+    def days():
+        return {(r["service"], r["event_date"].day): (r["events"], r["files"]) for r in stored_days(spark, scratch).collect()}
+
+    assert days() == {("feed", 1): (5, 4), ("feed", 2): (1, 1), ("message", 2): (1, 1)}
+    assert compact_events(spark, scratch, events_per_file=4) == 1 and compact_events(spark, scratch, events_per_file=4) == 0
+    after = days()
+    assert after.pop(("feed", 1)) in {(5, 1), (5, 2)} and after == {("feed", 2): (1, 1), ("message", 2): (1, 1)}
+    assert rows_of(read_all_events(spark, scratch)) == rows_of(began) == before
+    ingest_files(spark, _file(spark, "later", 9, [event("feed", 1, 1), event("feed", 7, 1)]), scratch)
+    assert len(rows_of(read_all_events(spark, scratch))) == 8
+    assert compact_events(spark, scratch) == 1 and days()["feed", 1] == (6, 1)
+    assert set(before) < set(rows_of(read_all_events(spark, scratch)))
+
+
 def test_unfinished_run_is_not_read(spark, scratch, monkeypatch):
     event = '{{"service":"feed","user_id":{},"time":"2025-03-01 10:00:00"}}'.format
     ingest_files(spark, _file(spark, "a", 0, [event(1)]), scratch)

@@ -9,12 +9,13 @@ import re
 
 import pytest
 
-from pulseroll.operators import summaries
-from pulseroll.plans.activity import segment_base
+from pulseroll.operators import activity, summaries
+from pulseroll.plans.activity import segment_base, user_activity
 from pulseroll.plans.activity import ActivityOptions
-from pulseroll.plans.landing import land_events, landed_path
+from pulseroll.plans.landing import land_by_user, land_events, landed_path
 from pulseroll.reports import daily
-from pulseroll.sources.tables import read_feed_actions, read_message_actions
+from pulseroll.sources.tables import day_slice, read_feed_actions, read_message_actions
+from pulseroll.storage import fresh_database
 
 DAY = dt.date(2025, 3, 15)
 
@@ -66,3 +67,20 @@ def test_landed_tables_are_read_by_day(spark, small, scratch, zone, dates):
         assert re.search(rf"event_date#\d+ <= 2025-03-{last}", scan), scan
     plain = segment_base(*daily.events(spark, small), DAY, options=options)
     assert base.count() > 0 and base.exceptAll(plain).isEmpty() and plain.exceptAll(base).isEmpty()
+
+
+def test_tables_by_user_need_no_exchange_of_events(spark, small):
+    feed, messages = daily.events(spark, small)
+    table = f"{fresh_database(spark, 'by_user')}.feed_actions"
+    land_by_user(feed, table, "feed", buckets=4)
+    by_user = read_feed_actions(spark, table)
+    users = user_activity(by_user, messages, DAY)
+    text = plan_text(activity.feed_user_daily(day_slice(by_user, DAY)))
+    assert "Exchange" not in text and "Bucketed: true" in text and "event_date" in text
+    # The feed's scan reaches its complete aggregate before the first exchange.
+    tree = plan_text(users).split("\n\n")[0].splitlines()
+    scan = next(i for i, line in enumerate(tree) if "Scan parquet" in line and "by_user" in line)
+    above = [line for line in reversed(tree[:scan]) if "Aggregate" in line or "Exchange" in line]
+    assert "Aggregate" in above[0] and "Aggregate" in above[1]
+    plain = user_activity(feed, messages, DAY)
+    assert users.exceptAll(plain).isEmpty() and plain.exceptAll(users).isEmpty()

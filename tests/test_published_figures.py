@@ -48,6 +48,21 @@ def test_late_data_revisions(spark, odd):
     assert expected and len(rows) == len(expected) and set(rows) == expected
 
 
+def test_dominant_account_effect(spark, odd):
+    con, dominant = connect(odd), set()
+    for table in ("feed_actions", "message_actions"):
+        rows = con.sql(f"SELECT CAST(time AS DATE), user_id, count(*) FROM {table} GROUP BY ALL").fetchall()
+        total = {day: sum(n for other, _, n in rows if other == day) for day, _, _ in rows}
+        dominant |= {(day, user) for day, user, n in rows if user is not None and n > 0.05 * total[day]}
+    listed = ", ".join(f"(DATE '{day}', {user})" for day, user in sorted(dominant))
+    published = long_summary(con, "true")
+    remaining = long_summary(con, f"user_id IS NULL OR (CAST(time AS DATE), user_id) NOT IN ({listed})")
+    expected = {(*key, published.get(key, 0), remaining.get(key, 0)) for key in published.keys() | remaining.keys()
+                if published.get(key, 0) != remaining.get(key, 0)}
+    rows = [tuple(row) for row in trends.dominant_account_effect(spark, odd).collect()]
+    assert expected and len(rows) == len(expected) and set(rows) == expected
+
+
 def test_days_without_late_rows_are_not_revised(spark):
     feed = feed_rows(spark, [(1, "like", "2025-03-01 10:00:00", 1, 20, "iOS"), (1, "view", "2025-03-02 10:00:00", 1, 20, None)])
     messages = spark.createDataFrame([], schemas.MESSAGE_ACTIONS)

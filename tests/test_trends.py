@@ -8,9 +8,10 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
-from helpers import plain
+from helpers import feed_rows, plain, ts
 
 from pulseroll import schemas
+from pulseroll.operators.habits import user_sessions
 from pulseroll.reports import daily, trends
 
 BANDS = [(18, "0-17"), (25, "18-24"), (31, "25-30"), (46, "31-45"), (61, "46-60")]
@@ -175,3 +176,58 @@ def test_one_profile_a_day(spark, odd, tables, history):
         total[:] = [a + b for a, b in zip(total, figures)]
     rows = [tuple(row) for row in trends.segment_daily_one_profile(spark, odd).collect()]
     assert len(rows) == len(expected) and set(rows) == {(*key, *figures) for key, figures in expected.items()}
+
+
+def test_user_sessions(spark, odd, tables):
+    moments = defaultdict(list)
+    for kind, rows in enumerate(tables[:2]):
+        for row in rows:
+            if row["user_id"] is not None:
+                counts = (row["action"] == "like", row["action"] == "view", 0) if kind == 0 else (0, 0, row["reciever_id"] is not None)
+                moments[row["user_id"]].append((row["time"].replace(tzinfo=None), counts))
+    expected = set()
+    for user, rows in moments.items():
+        visits = []
+        for time, counts in sorted(rows):
+            if not visits or time - visits[-1][1] > dt.timedelta(minutes=30):
+                visits.append([time, time, 0, 0, 0])
+            visits[-1][1:] = time, *[a + b for a, b in zip(visits[-1][2:], counts)]
+        expected |= {(user, *visit) for visit in visits}
+    rows = [tuple(plain(v) for v in row) for row in trends.user_sessions(spark, odd).collect()]
+    assert len(rows) == len(expected) and set(rows) == expected
+
+
+def test_visits_over_midnight_and_exact_pauses(spark):
+    """Made-up views: a pause of exactly half an hour continues a visit, a longer one ends it."""
+    times = ["2025-03-01 23:20:00", "2025-03-01 23:50:00", "2025-03-02 00:20:00", "2025-03-02 00:50:01"]
+    feed = feed_rows(spark, [(1, "view", t, 1, 20, "iOS") for t in times])
+    got = {(plain(r["started_at"]), plain(r["ended_at"]), r["views"]) for r in user_sessions(feed, spark.createDataFrame([], schemas.MESSAGE_ACTIONS)).collect()}
+    assert got == {(plain(ts(times[0])), plain(ts(times[2])), 3), (plain(ts(times[3])), plain(ts(times[3])), 1)}
+
+
+def test_weekly_user_growth(spark, odd, tables):
+    weeks = [dt.date(2025, 1, 6) + dt.timedelta(days=7 * i) for i in range(11)]
+    active = {week: {r["user_id"] for rows in tables for r in rows if r["user_id"] is not None and 0 <= (r["event_date"] - week).days < 7} for week in weeks}
+    expected, seen, last = set(), set(), set()
+    for week in weeks:
+        now = active[week]
+        expected.add((week, len(now), len(now - seen), len(now & last), len((now & seen) - last), len(last - now)))
+        seen, last = seen | now, now
+    rows = [tuple(row) for row in trends.weekly_user_growth(spark, odd).collect()]
+    assert len(rows) == len(expected) and set(rows) == expected
+
+
+def test_post_engagement(spark, odd, tables):
+    posts = defaultdict(lambda: ([], []))
+    for row in tables[0]:
+        if row["post_id"] is not None:
+            views, likes = posts[row["event_date"], row["post_id"]]
+            {"view": views, "like": likes}.get(row["action"], []).append(row["user_id"])
+    reach = {key: len(set(views) - {None}) for key, (views, _) in posts.items()}
+    by_day = defaultdict(list)
+    for (day, _), viewers in reach.items():
+        by_day[day].append(viewers)
+    expected = {(*key, len(views), len(likes), reach[key], len(set(likes) - {None}), 1 + sum(n > reach[key] for n in by_day[key[0]]))
+                for key, (views, likes) in posts.items()}
+    rows = [tuple(row) for row in trends.post_engagement_daily(spark, odd).collect()]
+    assert len(rows) == len(expected) and set(rows) == expected
