@@ -16,7 +16,12 @@ from pulseroll.llm.jaccard_join import near_duplicates
 from pulseroll.llm.quality_classifier import score_quality, train_quality
 from pulseroll.llm.secret_scan import mask_secrets, scan_secrets
 from pulseroll.llm.sentencepiece_transducer import PieceTransducer, encode_pieces
-from pulseroll.llm.tables import stored
+from pulseroll.storage import staged
+
+
+#: Names that begin with two underscores are for the stages' own columns; documents may have
+#: columns of any other name, which stay as they are.
+ROW = "__row"
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,43 +29,43 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     learned = labels.where(F.crc32(F.col("doc_id").cast("string")) % 5 != 0)
     model = train_quality(docs, learned, metadata=["n_chars"])
-    scored = score_quality(docs, model, metadata=["n_chars"], score="quality_score")
-    return scored.where("quality_score >= 0.3").select(*docs.columns)
+    scored = score_quality(docs, model, metadata=["n_chars"], score="__quality")
+    return scored.where("__quality >= 0.3").select(*docs.columns)
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a stored number of their own, ``row_key``, since ids may be null or shared."""
-    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "numbered")
+    """The documents with a stored number of their own, ``ROW``, since ids may be null or shared."""
+    return staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
 
 def _without(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose row is not among the dropped ones."""
-    dropped = stored(dropped.select("row_key"), "dropped")
+    dropped = staged(dropped.select(ROW), "dropped")
     few = dropped.count() <= 5_000_000
-    return numbered.join(F.broadcast(dropped) if few else dropped, "row_key", "left_anti").drop("row_key")
+    return numbered.join(F.broadcast(dropped) if few else dropped, ROW, "left_anti").drop(ROW)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each component of near duplicates one document: that with the smallest id, and of
     several with this id any one. Documents without an id come last."""
     numbered = _numbered(docs)
-    linked = stored(near_duplicates(numbered, key="row_key").where("row_key != component_id").select("row_key", "component_id"), "linked")
+    linked = staged(near_duplicates(numbered, key=ROW).where(f"{ROW} != component_id").select(ROW, "component_id"), "linked")
     members = linked.union(linked.select("component_id", "component_id").distinct())
-    first = (members.join(numbered.select("row_key", "doc_id"), "row_key").groupBy("component_id")
-             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")).select("first.row_key"))
-    return _without(numbered, members.join(first, "row_key", "left_anti"))
+    first = (members.join(numbered.select(ROW, "doc_id"), ROW).groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first")).select(F.col("first")[ROW].alias(ROW)))
+    return _without(numbered, members.join(first, ROW, "left_anti"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a notable share of benchmark passages."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     numbered = _numbered(docs)
-    return _without(numbered, find_contamination(numbered, benchmark, key="row_key").where(contaminated()))
+    return _without(numbered, find_contamination(numbered, benchmark, key=ROW).where(contaminated()))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets masked and their lengths brought up to date."""
-    masked = mask_secrets(scan_secrets(docs))
+    masked = mask_secrets(scan_secrets(docs, spans="__secrets"), spans="__secrets")
     return masked.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
@@ -83,5 +88,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder, each one's result stored for the next."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = staged(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs
