@@ -1,5 +1,7 @@
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -22,3 +24,17 @@ def test_rows_with_repeated_shared_and_null_ids(spark, small):
     assert sorted(map(tuple, single.collect()), key=str) == sorted(kept, key=str)
     clean = corpus_pipeline.drop_contaminated(spark, single, small)
     assert sorted(map(tuple, clean.collect()), key=str) == sorted([k for k in kept if k[1] != passage], key=str)
+
+
+def test_columns_of_any_name_and_empty_tables(spark, small):
+    names = ["secrets", "row_key", "quality_score", "component_id", "root", "n", "items", "score"]
+    documents = (spark.read.parquet(os.path.join(small, "documents.parquet")).limit(30)
+                 .withColumns({name: F.concat(F.lit(f"{name} "), "doc_id") for name in names}))
+    for docs in (documents, documents.limit(0)):
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            kept = stage(spark, docs, small)
+            assert kept.columns == docs.columns
+            rows = kept.collect()
+            assert all(row[name] == f"{name} {row['doc_id']}" for row in rows for name in names)
+            assert bool(rows) == (docs is documents)
+        assert corpus_pipeline.encode(spark, docs, small).columns == [*docs.columns, "ids"]
