@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
-from helpers import feed_rows, message_rows, rows_of
+import regex
+from helpers import feed_rows, message_rows, plain, rows_of
 
 from pulseroll.operators import active_users, quality
 from pulseroll.reports import daily
@@ -87,22 +90,45 @@ def test_approx_active_users_within_bound(events):
             assert abs(a - e) <= -(-5 * e // 100)
 
 
-def test_inner_join_loss_laws(events):
-    _, messages = events
-    for r in quality.inner_join_message_loss(messages).collect():
-        assert r["messages_kept"] <= r["messages_total"]
-        assert r["senders_kept"] <= r["senders_total"]
-
-
-def test_validation_reasons_are_first_failures(spark, events):
-    feed, _ = events
-    failing = quality.validate_feed_actions(feed)
-    for r in failing.collect():
-        if r["user_id"] is None:
-            assert r["reason"] == "null_user_id"
-        elif r["reason"] == "bad_os":
-            assert r["os"] is None or r["os"] == "" or r["os"] != r["os"].strip()
-    assert failing.count() + feed.subtract(failing.drop("reason")).count() >= feed.distinct().count()
+@pytest.fixture(scope="module")
+def rows(odd):
+    tables = [pq.read_table(os.path.join(odd, f"{name}_actions.parquet")).to_pylist() for name in ("feed", "message")]
+    return [[{k: plain(v) for k, v in row.items()} for row in table] for table in tables]
+
+
+def test_inner_join_loss(events, rows):
+    got = {tuple(r) for r in quality.inner_join_message_loss(events[1]).select(
+        "event_date", "messages_total", "messages_kept", "senders_total", "senders_kept").collect()}
+    expected = set()
+    for day in {r["time"].date() for r in rows[1]}:
+        pairs = [(r["user_id"], r["reciever_id"]) for r in rows[1] if r["time"].date() == day]
+        senders, both = {a for a, _ in pairs} - {None}, {a for a, _ in pairs} & {b for _, b in pairs} - {None}
+        whole = [a for a, b in pairs if a is not None and b is not None]
+        expected.add((day, len(whole), sum(a in both for a in whole), len(senders), len(both)))
+    assert got == expected and any(0 < kept < total for _, total, kept, _, _ in got)
+
+
+def first_reason(row):
+    """The first rule that an event breaks, or None."""
+    peer, ahead = "post_id" if "post_id" in row else "reciever_id", row["time"] - row["loaded_at"]
+    checks = {
+        "null_user_id": row["user_id"] is None,
+        f"null_{peer}": row[peer] is None,
+        "bad_time": ahead > dt.timedelta(days=1) or ahead < dt.timedelta(days=-30),
+        "bad_action": "action" in row and row["action"] not in ("like", "view"),
+        "bad_gender": row["gender"] not in (0, 1),
+        "bad_age": row["age"] is None or not 0 <= row["age"] <= 120,
+        "bad_os": not row["os"] or bool(regex.search(r"^\p{White_Space}|\p{White_Space}\Z", row["os"])),
+    }
+    return next((name for name, broken in checks.items() if broken), None)
+
+
+@pytest.mark.parametrize("table", [0, 1])
+def test_validation_lists_first_failures(events, rows, table):
+    check = (quality.validate_feed_actions, quality.validate_message_actions)[table]
+    expected = [(*row.values(), first_reason(row)) for row in rows[table] if first_reason(row)]
+    got = check(events[table]).select(*rows[table][0], "reason")
+    assert rows_of(got) == sorted(expected, key=repr) and len({reason for *_, reason in expected}) >= 5
 
 
 def test_deduplicate_is_idempotent(events):
