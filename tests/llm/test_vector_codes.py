@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from pulseroll.llm.reports import embedding_codes
-from pulseroll.llm.vector_codes import Bounds, _search, compress_vectors, reassign
+from pulseroll.llm.vector_codes import _search, compress_vectors, reassign
 
 
 def plain_codes(rows, parts=4, size=256, rounds=4, scale=1024):
