@@ -3,8 +3,8 @@
 Two documents link if the Jaccard similarity of their shingle sets reaches a threshold.
 Shingles are ordered by rarity; sets that similar must share one of their few rarest
 shingles, their prefixes. Documents with the same size and prefix are one group, and only
-groups are joined. Groups that pass are expanded to their members, whose whole sets are
-compared.
+groups are joined. Groups that pass are expanded to their members. Short sketches of the
+sets refute most pairs that don't link; of the others the whole sets are compared.
 
 A crowd of near copies would give all pairs of its members. So each group is first tried
 against a few others of each crowd only: the one with most in common with the rest, which
@@ -16,10 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,15 +89,41 @@ def _signature(keys: np.ndarray) -> int:
     return int(mix(np.array([np.bitwise_xor.reduce(mix(keys * np.uint64(BASE))) + np.uint64(len(keys))], np.uint64)).view(np.int64)[0])
 
 
+def sketch(keys: np.ndarray) -> bytes:
+    """Parities of how many keys fall into each of two to four cells a key."""
+    cells = 1 << max(6, (2 * len(keys) - 1).bit_length())
+    return np.packbits((np.bincount((keys & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1).astype(bool)).tobytes()
+
+
+def least_apart(x: pa.Scalar, y: pa.Scalar) -> int:
+    """A lower bound, from their sketches, of how many keys only one of two sets has. Each
+    such key changes one parity; keys that both have change none."""
+    x, y = sorted((np.frombuffer(v.as_buffer(), np.uint8) for v in (x, y)), key=len)
+    while len(y) > len(x):
+        y = y[:len(y) // 2] ^ y[len(y) // 2:]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
+def look_up(rows: DataFrame, table: DataFrame, on: str, share: int = 1000) -> DataFrame:
+    """Inner join with a table of one row for each value of ``on``, whose column ``rows``
+    tells how many rows have it. The few values with more than one in ``share`` rows are
+    looked up where the rows are."""
+    many = rows.count() // share + 1000
+    frequent = F.broadcast(table.where(F.col("rows") > many).drop("rows"))
+    return (rows.join(frequent, on).unionByName(
+        rows.join(frequent.select(on), on, "left_anti").join(table.where(F.col("rows") <= many).drop("rows"), on)))
+
+
 def near_duplicates(documents: DataFrame, *, key: str = "doc_id", text: str = "text", shingle: int = 5,
                     percent: int = 75, partners: int = 3, broadcast_sets: int = 2_000_000) -> DataFrame:
     """For every row: ``key``, ``n_shingles`` and ``component_id``, the smallest key that
     can be reached over links, its own included.
 
     Texts without words have no shingles and link with nothing. Rows with equal texts
-    always link; rows that share a key are judged by their own texts. Other columns are ignored.
-    ``partners`` is the number of others that a group is tried against first; it changes the
-    work, not the result.
+    always link; rows that share a key are judged by their own texts. A row without a key
+    links as any other, but names a component only if no member has a key. Other columns
+    are ignored. ``partners`` is the number of others that a group is tried against first;
+    it changes the work, not the result.
     """
     rarity = Rarity.of(documents, text, shingle)
 
@@ -107,27 +135,28 @@ def near_duplicates(documents: DataFrame, *, key: str = "doc_id", text: str = "t
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
-            sets, groups, prefixes, sizes = [], [], [], []
+            rows = []
             for ranks in ordered(part):
                 n = len(ranks)
-                prefix = ranks[:n - -(-percent * n // 100) + 1] if n else ranks
-                sizes.append(n)
-                sets.append(_signature(ranks) if n else None)
-                groups.append(_signature(np.append(prefix, np.uint64(n))) if n else None)
-                prefixes.append(prefix.view(np.int64))
-            yield pa.record_batch([part["key"], pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(groups, pa.int64()),
-                                   pa.array(prefixes, pa.list_(pa.int64()))], names=["key", "n", "set", "group", "prefix"])
+                prefix = ranks[:n - -(-percent * n // 100) + 1]
+                rows.append((n, _signature(ranks), _signature(np.append(prefix, np.uint64(n))), prefix.view(np.int64), sketch(ranks))
+                            if n else (0, None, None, None, None))
+            yield pa.record_batch([part["key"], *[pa.array(values, kind) for values, kind in zip(
+                zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()))]],
+                names=["key", "n", "set", "group", "prefix", "sketch"])
 
     source = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     schema = T.StructType([source.schema["key"], *[T.StructField(c, T.LongType()) for c in ("n", "set", "group")],
-                           T.StructField("prefix", T.ArrayType(T.LongType()))])
+                           T.StructField("prefix", T.ArrayType(T.LongType())), T.StructField("sketch", T.BinaryType())])
     described = stored(source.mapInArrow(describe, schema), "sets")
 
-    members = described.where("n > 0").groupBy("group", "set").agg(F.min("n").alias("n"))
+    some = described.where("n > 0")
+    members = stored(some.groupBy("group", "set").agg(F.min("n").alias("n"), F.min("sketch").alias("sketch")), "members")
     heads = members.groupBy("group").agg(F.min("set").alias("head"))
-    postings = described.select("group", "set", "n", F.posexplode("prefix").alias("place", "token"))
-    shared = postings.groupBy("token").agg(F.min("set").alias("one"), F.max("set").alias("other")).where("one != other")
-    live = stored(postings.join(shared.select("token"), "token").distinct(), "postings")
+    groups = some.groupBy("group").agg(F.min("n").alias("n"), F.first("prefix").alias("prefix"), (F.min("set") != F.max("set")).alias("mixed"))
+    postings = groups.select("group", "n", "mixed", F.posexplode("prefix").alias("place", "token"))
+    shared = postings.groupBy("token").agg(F.sum(F.when(F.col("mixed"), 2).otherwise(1)).alias("sets")).where("sets > 1")
+    live = stored(postings.drop("mixed").join(shared.select("token"), "token"), "postings")
 
     def sets_of(pairs: DataFrame) -> DataFrame:
         """Shingle sets of the members that pairs name."""
@@ -143,24 +172,33 @@ def near_duplicates(documents: DataFrame, *, key: str = "doc_id", text: str = "t
         built = source.select("text").mapInArrow(build, "set long, ranks binary")
         return built.join(F.broadcast(wanted) if few else wanted, "set").groupBy("set").agg(F.first("ranks").alias("ranks"))
 
+    def plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs whose sketches don't show that they differ too much."""
+        for batch in batches:
+            both = np.add(batch["n"], batch["m"])
+            apart = np.array([least_apart(x, y) for x, y in zip(batch["x"], batch["y"])], np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * (both - apart) >= 2 * percent * both))
+
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs whose whole sets are similar enough."""
+        for batch in (whole.slice(i, 500) for whole in batches for i in range(0, len(whole), 500)):
+            good = []
+            for x, y in zip(batch["x"], batch["y"]):
+                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+                both = np.sort(np.concatenate([x, y]))
+                common = int((both[1:] == both[:-1]).sum())
+                good.append(100 * common >= percent * (len(x) + len(y) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+
     def verified(pairs: DataFrame) -> DataFrame:
-        """The pairs whose whole sets are similar enough."""
-        pairs = stored(pairs, "pairs")
-        sets = sets_of(pairs)
-
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in (whole.slice(i, 500) for whole in batches for i in range(0, len(whole), 500)):
-                good = []
-                for x, y in zip(batch["x"], batch["y"]):
-                    x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                    both = np.sort(np.concatenate([x, y]))
-                    common = int((both[1:] == both[:-1]).sum())
-                    good.append(100 * common >= percent * (len(x) + len(y) - common))
-                yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
-
-        return (pairs.join(sets.select(F.col("set").alias("a"), F.col("ranks").alias("x")), "a")
+        """The pairs that link."""
+        near = (pairs.join(members.select(F.col("set").alias("a"), "n", F.col("sketch").alias("x")), "a")
+                .join(members.select(F.col("set").alias("b"), F.col("n").alias("m"), F.col("sketch").alias("y")), "b"))
+        near = stored(near.mapInArrow(plausible, "a long, b long"), "pairs")
+        sets = sets_of(near)
+        return (near.join(sets.select(F.col("set").alias("a"), F.col("ranks").alias("x")), "a")
                 .join(sets.select(F.col("set").alias("b"), F.col("ranks").alias("y")), "b")
-                .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
+                .select("a", "b", "x", "y").mapInArrow(similar, "a long, b long"))
 
     def may_link(n: str, place: str, m: str, other: str) -> Column:
         """Length and position bounds of two sets that meet at these places of their order."""
@@ -180,16 +218,26 @@ def near_duplicates(documents: DataFrame, *, key: str = "doc_id", text: str = "t
                .join(heads, "group").where("a != head").select(F.least("a", "head").alias("a"), F.greatest("a", "head").alias("b")))
     links = stored(verified(within.union(nearest).distinct()), "links")
 
+    # A group's members in one component are a part of it. Parts of different components are
+    # joined where their common shingles begin: not where both had the same one just before.
     roots = components(links).select(F.col("node").alias("set"), "root")
-    known = stored(live.join(roots, "set", "left").select("token", "set", "n", "place", F.coalesce("root", "set").alias("root")).distinct(), "known")
-    mixed = known.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("token")
-    left = stored(known.join(mixed, "token"), "open")
-    right = left.select("token", F.col("set").alias("b"), F.col("n").alias("m"), F.col("place").alias("other"), F.col("root").alias("root_b"))
-    rest = (left.withColumnRenamed("set", "a").join(right, "token")
-            .where((F.col("root") < F.col("root_b")) & may_link("n", "place", "m", "other")).select("a", "b").distinct())
+    parts = stored(members.select("group", "set").join(roots, "set", "left").withColumn("root", F.coalesce("root", "set")), "parts")
+    known = stored(live.join(parts.select("group", "root").distinct(), "group"), "known")
+    between = known.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("token")
+    order = Window.partitionBy("group", "root").orderBy("place")
+    left = stored(known.join(between, "token").select("*", *[F.lag("token", i).over(order).alias(f"before{i}") for i in (1, 2)]), "open")
+    went_on = reduce(or_, [F.col(f"x.before{i}") == F.col(f"y.before{j}") for i in (1, 2) for j in (1, 2)])
+    met = (left.alias("x").join(left.alias("y"), "token")
+           .where((F.col("x.root") < F.col("y.root")) & may_link("x.n", "x.place", "y.n", "y.place") & ~F.coalesce(went_on, F.lit(False)))
+           .select(*[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in "xy" for c in ("group", "root")]).distinct())
+    rest = (met.join(parts.toDF("a", "x_group", "x_root"), ["x_group", "x_root"])
+            .join(parts.toDF("b", "y_group", "y_root"), ["y_group", "y_root"]).select("a", "b"))
     roots = components(links.union(verified(rest))).select(F.col("node").alias("set"), "root")
 
-    placed = (described.select("key", "n", "set").join(roots, "set", "left").withColumn("root", F.coalesce("root", "set")))
-    least = placed.where("root is not null").groupBy("root").agg(F.min("key").alias("component"))
-    return (placed.join(least, "root", "left")
-            .select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "key").alias("component_id")))
+    sizes = some.groupBy("set").agg(F.min("key").alias("least"), F.count("*").alias("rows"))
+    rooted = stored(sizes.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set")), "roots")
+    least = rooted.groupBy("root").agg(F.min("least").alias("component"), F.count("*").alias("rows"))
+    named = look_up(rooted.select("set", "root", F.col("rows").alias("copies")), least, "root")
+    placed = look_up(some.select("key", "n", "set"), named.select("set", "component", F.col("copies").alias("rows")), "set")
+    return (placed.select("key", "n", "component").union(described.where("n = 0").select("key", "n", F.col("key").alias("component")))
+            .toDF(key, "n_shingles", "component_id"))
