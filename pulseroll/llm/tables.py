@@ -47,20 +47,25 @@ def count_cells(documents: DataFrame, keys: Callable[[pa.RecordBatch], np.ndarra
 
     def rows(slices: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         for i, counts in slices.items():
+            counts = np.minimum(counts, most)
             yield pa.record_batch({"slice": pa.array([i], pa.int32()),
-                                   "counts": pa.array([np.minimum(counts, most).astype(kind).tobytes()], pa.binary())})
+                                   "counts": pa.array([counts.astype(np.min_scalar_type(counts.max())).tobytes()], pa.binary())})
+
+    def unpacked(counts: bytes | pa.Buffer) -> np.ndarray:
+        """Counts are sent in the narrowest type that holds them; their size tells which."""
+        return np.frombuffer(counts, f"u{len(memoryview(counts)) // SLICE}")
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for i, counts in zip(batch["slice"].to_pylist(), batch["counts"]):
-                total[i] = np.minimum(total.get(i, 0) + np.frombuffer(counts.as_buffer(), kind).astype(np.uint64), most)
+                total[i] = np.minimum(total.get(i, 0) + unpacked(counts.as_buffer()).astype(np.uint64), most)
         yield from rows(total)
 
     schema, result = "slice int, counts binary", np.zeros(cells, kind)
     parts = documents.select(F.col(text).alias("text")).mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema)
     for row in parts.toLocalIterator():
-        result[row["slice"] * SLICE:(row["slice"] + 1) * SLICE] = np.frombuffer(row["counts"], kind)
+        result[row["slice"] * SLICE:(row["slice"] + 1) * SLICE] = unpacked(row["counts"])
     return result
 
 
