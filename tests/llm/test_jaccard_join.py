@@ -3,7 +3,10 @@
 import random
 import re
 
-from pulseroll.llm.jaccard_join import near_duplicates
+import numpy as np
+import pyarrow as pa
+
+from pulseroll.llm.jaccard_join import least_apart, near_duplicates, sketch
 
 
 def shingles(text):
@@ -42,3 +45,20 @@ def test_matches_all_pairs(spark):
 
 def test_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_sketches_never_overstate_a_difference():
+    rng = np.random.default_rng(4)
+    for _ in range(300):
+        keys = np.unique(rng.integers(0, 2**63, rng.integers(2, 900)).astype(np.uint64))
+        x, y = (keys[rng.random(len(keys)) < share] for share in (0.9, rng.random()))
+        bound = least_apart(*[pa.scalar(sketch(k), pa.binary()) for k in (x, y)])
+        assert bound <= len(np.setxor1d(x, y))
+    assert least_apart(pa.scalar(sketch(keys), pa.binary()), pa.scalar(sketch(keys), pa.binary())) == 0
+
+
+def test_null_and_shared_keys(spark):
+    rows = [(None, "a b c d e f"), (None, "a b c d e f"), (5, "g h i j k l"), (None, "G h i j k l"), (3, "g h i j k l"), (3, "m n"), (3, "m n"), (None, "")]
+    got = near_duplicates(spark.createDataFrame([(k, t, 1) for k, t in rows], "doc_id long, text string, root int"))
+    found = sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in got.collect())
+    assert found == [(0, 0, 0), (0, 2, 0), (0, 2, 0), (0, 2, 3), (3, 1, 3), (3, 1, 3), (3, 2, 3), (5, 2, 3)]
