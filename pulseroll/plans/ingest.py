@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from pulseroll import schemas
 from pulseroll.functions.dates import event_date
 from pulseroll.schemas import PARTITION
-from pulseroll.sinks.tables import rebalanced
+from pulseroll.sinks.tables import append_one_file, rebalanced
 from pulseroll.sources import landing
 from pulseroll.sources.tables import read_feed_actions, read_message_actions
 from pulseroll.storage import staged
@@ -202,10 +202,10 @@ def ingest_files(spark: SparkSession, lines: DataFrame, root: str, before: dt.da
                    events.groupBy("first.file_name").agg(F.count_if(~known).alias("new_events"), F.count_if(known & earlier).alias("earlier_copies"))]
         counted = reduce(lambda a, b: a.join(b, "file_name", "left"), of_file, files)
         new = F.coalesce("new_events", zero)
-        (counted.select("file_name", F.lit(last + 1).alias("run"), "lines", "invalid_lines", new.alias("new_events"),
-                        (F.coalesce("events", zero) - new).alias("known_events"), F.coalesce("earlier_copies", zero).alias("earlier_copies"),
-                        F.lit(batch).alias("batch"))
-         .coalesce(1).write.mode("append").parquet(f"{root}/ledger"))
+        taken = counted.select("file_name", F.lit(last + 1).alias("run"), "lines", "invalid_lines", new.alias("new_events"),
+                               (F.coalesce("events", zero) - new).alias("known_events"), F.coalesce("earlier_copies", zero).alias("earlier_copies"),
+                               F.lit(batch).alias("batch"))
+        append_one_file(taken, f"{root}/ledger")
     finally:
         events.unpersist()
         parsed.unpersist()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pulseroll import schemas
 from pulseroll.functions.dates import event_date
-from pulseroll.sinks.tables import read_partitioned, rebalanced, write_partitioned
+from pulseroll.sinks.tables import append_one_file, read_partitioned, rebalanced, write_partitioned
 from pulseroll.sources.tables import on_days
 
 SERVICES = {"feed": schemas.FEED_ACTIONS, "message": schemas.MESSAGE_ACTIONS}
@@ -33,8 +33,8 @@ def _note_latest(spark: SparkSession, root: str, service: str, days: list[dt.dat
     rows = read_landed(spark, root, service)
     if days is not None:
         rows = rows.where(F.col("event_date").isin(days))
-    (rows.groupBy("event_date").agg(F.max("loaded_at").alias("latest"), F.current_timestamp().alias("noted"))
-     .coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{service}_latest"))
+    latest = rows.groupBy("event_date").agg(F.max("loaded_at").alias("latest"), F.current_timestamp().alias("noted"))
+    append_one_file(latest, f"{root.rstrip('/')}/{service}_latest")
 
 
 def latest_loads(spark: SparkSession, root: str) -> DataFrame:

@@ -113,3 +113,12 @@ def test_positions_have_no_gaps(spark):
     pairs = got.where("position % 100000 = 0").orderBy("position").collect()
     keys = sorted(i * 7919 % 1_000_003 for i in range(1_000_000))
     assert [r["key"] for r in pairs] == [keys[r["position"] - 1] for r in pairs]
+
+
+def test_one_file_is_computed_by_many_tasks(spark, scratch):
+    rows = spark.range(0, 100, 1, 4).withColumn("task", F.spark_partition_id())
+    sink.append_one_file(rows, scratch)
+    stored = spark.read.parquet(scratch)
+    assert len(stored.inputFiles()) == 1
+    assert stored.count() == 100
+    assert stored.select("task").distinct().count() == 4
