@@ -25,6 +25,7 @@ from pulseroll.operators.ordering import with_position
 from pulseroll.plans.activity import DEFAULT, ActivityOptions, segment_base
 from pulseroll.sinks import tables as sink
 from pulseroll.sinks.tables import TableSpec
+from pulseroll.storage import staged
 
 REPLACE_DAY, APPEND = "replace_day", "append"
 MODES = (REPLACE_DAY, APPEND)
@@ -132,13 +133,18 @@ def resolve_run_requests(requests: DataFrame) -> DataFrame:
         "run_id", "as_of", "report_day", "mode", "position")
 
 
+def in_few_files(table: DataFrame, label: str) -> DataFrame:
+    """A small table that is read many times, stored in few files. Many tasks compute it."""
+    return staged(sink.rebalanced(table), label)
+
+
 def replay_run_requests(spark: SparkSession, feed: DataFrame, messages: DataFrame,
                         requests: DataFrame, wide: TableSpec, long: TableSpec,
                         options: ActivityOptions = DEFAULT) -> DataFrame:
     """Apply requested runs in request order, each with its own write mode.
 
-    The segment base of every requested day is computed in one pass and
-    persisted; each request then writes its day from it. Returns the final wide
+    Both summaries of every requested day are computed in one pass and
+    stored; each request then writes its day from them. Returns the final wide
     table as distinct rows with ``copies``.
     """
     create_summary_tables(spark, wide, long)
@@ -153,16 +159,12 @@ def replay_run_requests(spark: SparkSession, feed: DataFrame, messages: DataFram
         days = sorted({d for _, d, _ in plan})
         base = segment_base(feed, messages, None, options=options, days=days)
         base = base.persist(StorageLevel.MEMORY_AND_DISK)
-        # Each request reads one day of these small tables, so they are kept in one part.
-        level = StorageLevel.MEMORY_AND_DISK
-        segment = summaries.segment_daily(base).coalesce(1).persist(level)
-        dimension = summaries.dimension_daily(base).coalesce(1).persist(level)
         try:
-            _apply_in_order(spark, plan, segment, dimension, wide, long)
+            segment = in_few_files(summaries.segment_daily(base), "segments")
+            dimension = in_few_files(summaries.dimension_daily(base), "dimensions")
         finally:
-            segment.unpersist()
-            dimension.unpersist()
             base.unpersist()
+        _apply_in_order(spark, plan, segment, dimension, wide, long)
     return sink.copies(sink.read(spark, wide))
 
 

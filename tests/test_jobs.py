@@ -86,3 +86,9 @@ def test_late_days_are_found_from_latest_loads(spark, odd, scratch):
                     if loaded >= max(cutoff, dt.datetime.combine(time.date() + dt.timedelta(days=1), dt.time()))}
         got = {r[0] for r in job.late_days(latest_loads(spark, scratch), cutoff.replace(tzinfo=dt.timezone.utc)).collect()}
         assert expected and got == expected - {day}
+
+
+def test_small_tables_are_computed_by_many_tasks(spark):
+    stored = job.in_few_files(spark.range(0, 100, 1, 4).withColumn("task", F.spark_partition_id()), "test")
+    assert len(stored.inputFiles()) == 1
+    assert (stored.count(), stored.select("task").distinct().count()) == (100, 4)
