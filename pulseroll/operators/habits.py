@@ -14,13 +14,22 @@ COUNTS = ("likes", "views", "messages_sent")
 
 
 def _joined(parts: DataFrame, pause: int, *within: str) -> DataFrame:
-    """Parts of visits joined where the next begins at most ``pause`` seconds after the last ends."""
+    """Parts of visits joined where the next begins at most ``pause`` seconds after the last ends.
+
+    A visit's sums are the differences of running sums at the ends of visits, so the parts are
+    sorted once and no task holds a table of its visits.
+    """
     order = Window.partitionBy(*within).orderBy("started_at", "ended_at")
-    ended = F.max("ended_at").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    before, so_far = (order.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0))
+    ended = F.max("ended_at").over(before)
     begins = ended.isNull() | (F.unix_micros("started_at") - F.unix_micros(ended) > pause * 1_000_000)
-    return (parts.withColumn("begins", begins.cast("int")).withColumn("visit", F.sum("begins").over(order))
-            .groupBy(*within, "visit").agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
-                                           *[F.sum(c).alias(c) for c in COUNTS]).drop("visit"))
+    ends = (parts.withColumn("begins", begins)
+            .withColumns({"first": F.last(F.when(F.col("begins"), F.col("started_at")), ignorenulls=True).over(so_far),
+                          "last": F.max("ended_at").over(so_far), "ends": F.lead("begins", 1, True).over(order),
+                          **{c: F.sum(c).over(so_far) for c in COUNTS}})
+            .where("ends"))
+    return ends.select(*within, F.col("first").alias("started_at"), F.col("last").alias("ended_at"),
+                       *[(F.col(c) - F.lag(c, 1, 0).over(order)).alias(c) for c in COUNTS])
 
 
 def user_sessions(feed: DataFrame, messages: DataFrame, pause: int = 1800) -> DataFrame:
@@ -38,7 +47,8 @@ def user_sessions(feed: DataFrame, messages: DataFrame, pause: int = 1800) -> Da
             .unionByName(rows(messages, messages_sent=F.col("reciever_id").isNotNull())))
     moments = (both.groupBy("user_id", "time").agg(*[F.sum(c).alias(c) for c in COUNTS])
                .select("user_id", event_date("time").alias("day"), F.col("time").alias("started_at"), F.col("time").alias("ended_at"), *COUNTS))
-    return _joined(_joined(moments, pause, "user_id", "day").drop("day"), pause, "user_id")
+    of_day = _joined(moments, pause, "user_id", "day").drop("day")
+    return _joined(of_day.repartition("user_id"), pause, "user_id")
 
 
 def weekly_user_growth(active: DataFrame, first: dt.date, last: dt.date) -> DataFrame:

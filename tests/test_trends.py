@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
-from helpers import feed_rows, plain, ts
+from helpers import feed_rows, message_rows, plain, ts
 
 from pulseroll import schemas
 from pulseroll.operators.habits import user_sessions
@@ -231,3 +231,15 @@ def test_post_engagement(spark, odd, tables):
                 for key, (views, likes) in posts.items()}
     rows = [tuple(row) for row in trends.post_engagement_daily(spark, odd).collect()]
     assert len(rows) == len(expected) and set(rows) == expected
+
+
+def _sorts_and_tables(rows) -> tuple[int, int]:
+    """Sorts and hash tables of the last task, which follows the last exchange, in a plan."""
+    plan = rows._jdf.queryExecution().executedPlan().toString().split("Exchange")[0]
+    return plan.count(" Sort ["), plan.count("HashAggregate")
+
+
+def test_visits_are_joined_in_one_sort(spark):
+    feed = feed_rows(spark, [(1, "like", "2025-03-01 10:00:00", 1, 20, "iOS")])
+    messages = message_rows(spark, [(1, 2, "2025-03-01 10:10:00", 1, 20, "iOS")])
+    assert _sorts_and_tables(user_sessions(feed, messages)) == (1, 0)
