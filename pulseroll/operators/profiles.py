@@ -34,11 +34,13 @@ def profile_history(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """
     rows = reduce(DataFrame.unionByName, [
         events.where(F.col("user_id").isNotNull() & F.col("time").isNotNull())
-        .select("user_id", "time", *[F.when(F.col(c).isNotNull(), F.struct(F.lit(rank).alias("rank"), F.col(c).alias("value"))).alias(c) for c in _PROFILE])
+        .select("user_id", "time", F.lit(rank).alias("rank"), *_PROFILE)
         for rank, events in enumerate((messages, feed))])
-    logged = (rows.groupBy("user_id", "time").agg(*[F.max(c).alias(c) for c in _PROFILE])
-              .select("user_id", "time", *[F.col(c)["value"].alias(c) for c in _PROFILE]))
-    by_day = _changes(logged.withColumn("day", event_date("time")), "user_id", "day")
+    # Dealt by user and day, rows are sorted once for both the values of each moment and the changes.
+    logged = (rows.withColumn("day", event_date("time")).repartition("user_id", "day")
+              .groupBy("user_id", "day", "time").agg(*[F.max(F.when(F.col(c).isNotNull(), F.struct("rank", c))).alias(c) for c in _PROFILE])
+              .select("user_id", "day", "time", *[F.col(c)[c].alias(c) for c in _PROFILE]))
+    by_day = _changes(logged, "user_id", "day")
     spans = _changes(by_day, "user_id")
     following = F.lead("time").over(Window.partitionBy("user_id").orderBy("time"))
     return spans.select("user_id", F.col("time").alias("valid_from"), following.alias("valid_to"), *_PROFILE)

@@ -11,6 +11,7 @@ import pytest
 from helpers import feed_rows, message_rows, plain, ts
 
 from pulseroll import schemas
+from pulseroll.operators import profiles
 from pulseroll.operators.habits import user_sessions
 from pulseroll.reports import daily, trends
 
@@ -243,3 +244,10 @@ def test_visits_are_joined_in_one_sort(spark):
     feed = feed_rows(spark, [(1, "like", "2025-03-01 10:00:00", 1, 20, "iOS")])
     messages = message_rows(spark, [(1, 2, "2025-03-01 10:10:00", 1, 20, "iOS")])
     assert _sorts_and_tables(user_sessions(feed, messages)) == (1, 0)
+
+
+def test_profile_spans_take_one_sort_by_day_and_one_by_user(spark):
+    feed = feed_rows(spark, [(1, "like", "2025-03-01 10:00:00", 1, 20, "iOS")])
+    messages = message_rows(spark, [(1, 2, "2025-03-01 10:10:00", 1, 20, "iOS")])
+    history = profiles.profile_history(feed, messages)
+    assert history._jdf.queryExecution().executedPlan().toString().count(" Sort [") == 2
