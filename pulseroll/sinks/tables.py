@@ -148,7 +148,7 @@ def rebalanced(df: DataFrame, *by: str) -> DataFrame:
 def append_one_file(df: DataFrame, path: str) -> None:
     """Append ``df`` as one Parquet file under ``path``. Its rows are computed by many tasks, and
     the one that writes gets only finished rows."""
-    df.repartition(1).write.mode("append").parquet(path)
+    rebalanced(df).coalesce(1).write.mode("append").parquet(path)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: str | list[str] = PARTITION
