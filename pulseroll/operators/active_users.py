@@ -22,6 +22,9 @@ from pulseroll.functions.labels import age_band, gender_label
 
 ROLES = ("feed_users", "senders", "receivers")
 
+#: About so many rows of users are compared by one task.
+ROWS_A_TASK = 500_000
+
 
 def _ids(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """One row per event and role. NULL ids stay, so that every day with events is there."""
@@ -54,6 +57,12 @@ def approx_daily_active_users(feed: DataFrame, messages: DataFrame,
         F.approx_count_distinct("id", rsd).alias("active_users"))
 
 
+def _dealt(rows: DataFrame, *by: str) -> DataFrame:
+    """Rows with equal values ``by`` together, in more parts the more rows there are, so that what
+    a task holds doesn't grow with the table or depend on the session's number of partitions."""
+    return rows.repartition(rows.count() // ROWS_A_TASK + 1, *by)
+
+
 def users_by_label(*shown: DataFrame) -> DataFrame:
     """Distinct users per day and label, from tables of users with their profiles.
 
@@ -64,7 +73,8 @@ def users_by_label(*shown: DataFrame) -> DataFrame:
     rows = reduce(DataFrame.unionByName, [table.select(*columns) for table in shown])
     labels = {"gender": gender_label(F.col("gender")), "os": F.col("os"), "age": age_band(F.col("age")), "all": F.lit("all")}
     pairs = F.array(*[F.struct(F.lit(name).alias("metric"), label.alias("metric_value")) for name, label in labels.items()])
-    return (rows.where(F.col("user_id").isNotNull()).distinct().select("event_date", "user_id", F.inline(pairs))
+    known = _dealt(rows.where(F.col("user_id").isNotNull()), "event_date", "user_id")
+    return (known.distinct().select("event_date", "user_id", F.inline(pairs))
             .where(F.col("metric_value").isNotNull()).distinct())
 
 
@@ -78,7 +88,7 @@ def rolling_active_users(users: DataFrame, first: dt.date, last: dt.date, spans:
     """
     of_user = Window.partitionBy("metric", "metric_value", "user_id").orderBy("event_date")
     near = users.where(F.col("event_date").between(F.lit(first - dt.timedelta(days=max(spans) - 1)), F.lit(last)))
-    following = near.withColumn("next", F.lead("event_date").over(of_user))
+    following = _dealt(near, "user_id").withColumn("next", F.lead("event_date").over(of_user))
     names = [f"users_{n}d" for n in spans]
 
     def change(day: Column, by: dict[str, int]) -> Column:

@@ -11,7 +11,7 @@ import pytest
 from helpers import feed_rows, message_rows, plain, ts
 
 from pulseroll import schemas
-from pulseroll.operators import profiles
+from pulseroll.operators import active_users, profiles
 from pulseroll.operators.habits import user_sessions
 from pulseroll.reports import daily, trends
 
@@ -119,6 +119,14 @@ def test_rolling_active_users(spark, odd, tables):
     assert len(rows) == len(expected) and set(rows) == expected
 
 
+def test_users_are_compared_in_parts_that_follow_their_number(spark, monkeypatch):
+    monkeypatch.setattr(active_users, "ROWS_A_TASK", 10)
+    shown = spark.range(300).selectExpr("date_add(DATE '2025-03-01', int(id % 5)) AS event_date", "id % 150 AS user_id", "1 AS gender", "'iOS' AS os", "30 AS age")
+    users = active_users.users_by_label(shown)
+    assert users.rdd.getNumPartitions() == 31
+    assert users.count() == 4 * 150
+
+
 @pytest.fixture(scope="module")
 def history(tables):
     """Spans of each user's profile, from one row after the other."""
