@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulseroll.llm.tables import cells_of, components, count_cells, stored
+from pulseroll.llm.tables import cells_of, components, count_cells, look_up, stored
 from pulseroll.llm.words import BASE, Words, chunks, mix, split_words, windows
 
 
@@ -104,16 +104,6 @@ def least_apart(x: pa.Scalar, y: pa.Scalar) -> int:
     return int(np.bitwise_count(x ^ y).sum())
 
 
-def look_up(rows: DataFrame, table: DataFrame, on: str, share: int = 1000) -> DataFrame:
-    """Inner join with a table of one row for each value of ``on``, whose column ``rows``
-    tells how many rows have it. The few values with more than one in ``share`` rows are
-    looked up where the rows are."""
-    many = rows.count() // share + 1000
-    frequent = F.broadcast(table.where(F.col("rows") > many).drop("rows"))
-    return (rows.join(frequent, on).unionByName(
-        rows.join(frequent.select(on), on, "left_anti").join(table.where(F.col("rows") <= many).drop("rows"), on)))
-
-
 def near_duplicates(documents: DataFrame, *, key: str = "doc_id", text: str = "text", shingle: int = 5,
                     percent: int = 75, partners: int = 3, broadcast_sets: int = 2_000_000) -> DataFrame:
     """For every row: ``key``, ``n_shingles`` and ``component_id``, the smallest key that

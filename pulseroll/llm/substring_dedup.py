@@ -2,10 +2,11 @@
 
 Rounds name runs of equal tokens and then neighbouring pairs, always by content, so
 equal passages get equal symbols except at their edges. A window of words is represented
-by its widest inner symbol. Only windows whose symbol occurs in several documents can be
-repeated; these few are exchanged and compared as a whole. Each is first reduced to the
-smallest key that has it, and the few windows with a notable share of all places are
-looked up where the places are, so no window's places ever meet in one task.
+by its widest inner symbol, and neighbouring windows mostly share one. So symbols are
+exchanged first, once for each run of windows. Only windows whose symbol occurs in several
+documents can be repeated; these are exchanged and compared as a whole. Symbols and windows
+are first reduced to the smallest key that has them, and the few with a notable share of all
+places are looked up where the places are, so no window's places ever meet in one task.
 """
 
 from __future__ import annotations
@@ -18,13 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulseroll.llm.tables import cells_of, count_cells, stored
+from pulseroll.llm.tables import look_up, stored
 from pulseroll.llm.words import BASE, Words, chunks, mix, split_words, windows
+from pulseroll.storage import discard
 
 ROUNDS = 3
-#: Symbols are counted in so many cells, as a power of two.
-SYMBOL_BITS = 24
-#: A window with more than one in so many of all places is looked up without an exchange.
+#: A symbol or window with more than one in so many of all places is looked up without an exchange.
 FREQUENT = 20_000
 
 
@@ -83,6 +83,13 @@ def represent(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return at, keys, np.where(symbol == 2**64 - 1, keys, mix(symbol))
 
 
+def in_several(places: DataFrame, on: str) -> DataFrame:
+    """Values of ``on`` that documents with different keys have, with the ``least`` key and
+    the number of ``rows``."""
+    return (places.groupBy(on).agg(F.min("key").alias("least"), F.max("key").alias("most"), F.count("*").alias("rows"))
+            .where("least < most").select(on, "least", "rows"))
+
+
 def drop_repeated_passages(documents: DataFrame, *, key: str = "doc_id", text: str = "text", size: int = 13) -> DataFrame:
     """For every row: ``key``, ``n_words``, ``n_removed`` and ``kept``, the words that stay,
     joined by single spaces.
@@ -94,32 +101,48 @@ def drop_repeated_passages(documents: DataFrame, *, key: str = "doc_id", text: s
     """
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(key, text).alias("row"))
 
-    def symbols(part: pa.RecordBatch) -> np.ndarray:
-        words = split_words(part["text"])
-        at, _, symbol = represent(words, size)
-        return mix(np.unique(np.stack([words.document[at].astype(np.uint64), symbol]), axis=1)[1]) if len(at) else symbol
-
-    shared = np.packbits(count_cells(documents, symbols, text, bits=SYMBOL_BITS) > 1)
+    def symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Runs of neighbouring windows with the same symbol."""
+        for part in chunks(batches):
+            part = part.filter(part["key"].is_valid())
+            words = split_words(part["text"])
+            at, _, symbol = represent(words, size)
+            owner = words.document[at]
+            new = np.ones(len(at), bool)
+            new[1:] = (symbol[1:] != symbol[:-1]) | (owner[1:] != owner[:-1])
+            runs = np.flatnonzero(new)
+            yield placed(part, words, "symbol", symbol[runs], at[runs]).append_column(
+                "length", pa.array(np.diff(np.append(runs, len(at))).astype(np.int32)))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The windows of these runs."""
         for part in chunks(batches):
-            part = part.filter(part["key"].is_valid())
             words = split_words(part["text"])
-            at, keys, symbol = represent(words, size)
-            cell = cells_of(mix(symbol), SYMBOL_BITS)
-            found = np.flatnonzero((shared[cell >> 3] >> (7 - (cell & 7))) & 1)
-            owner = words.document[at[found]]
-            yield pa.record_batch([pa.array(keys[found].view(np.int64)), part["key"].cast(pa.int64()).take(pa.array(owner)), part["row"].take(pa.array(owner)),
-                                   pa.array((at[found] - words.first[owner]).astype(np.int32))], names=["window", "key", "row", "place"])
-
-    sent = stored(rows.mapInArrow(send, "window long, key long, row long, place int"), "places")
-    least = stored(sent.groupBy("window").agg(F.min("key").alias("least"), F.max("key").alias("most"), F.count("*").alias("n"))
-                   .where("least < most").select("window", "least", "n"), "windows")
-    many = sent.count() // FREQUENT + 1000
-    frequent = F.broadcast(least.where(F.col("n") > many))
-    others = sent.join(frequent, "window", "left_anti").join(least.where(F.col("n") <= many), "window")
-    repeats = sent.join(frequent, "window").unionByName(others).where("key > least").select("row", "place")
-    places = repeats.groupBy("row").agg(F.collect_list("place").alias("places"))
+            at, keys = windows(words, size)
+            runs = part["runs"].flatten()
+            starts = runs.field("place").to_numpy() + np.repeat(words.first[:-1], part["runs"].value_lengths().to_numpy())
+            edges = np.zeros(len(words.hash) + 1, np.int64)
+            np.add.at(edges, starts, 1)
+            np.add.at(edges, starts + runs.field("length").to_numpy(), -1)
+            found = np.flatnonzero(np.cumsum(edges)[at] > 0)
+            yield placed(part, words, "window", keys[found], at[found])
+
+    def placed(part: pa.RecordBatch, words: Words, name: str, hashes: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+        owner = words.document[at]
+        return pa.record_batch([pa.array(hashes.view(np.int64)), part["key"].cast(pa.int64()).take(pa.array(owner)), part["row"].take(pa.array(owner)),
+                                pa.array((at - words.first[owner]).astype(np.int32))], names=[name, "key", "row", "place"])
+
+    named = stored(rows.mapInArrow(symbols, "symbol long, key long, row long, place int, length int"), "symbols")
+    shared = stored(in_several(named, "symbol"), "shared")
+    runs = stored(look_up(named, shared.drop("least"), "symbol", FREQUENT).groupBy("row")
+                  .agg(F.collect_set(F.struct("place", "length")).alias("runs")), "runs")
+    discard(named, shared)
+    sent = stored(rows.join(runs, "row").select("key", "text", "row", "runs").mapInArrow(send, "window long, key long, row long, place int"), "places")
+    discard(runs)
+    least = stored(in_several(sent, "window"), "windows")
+    places = stored(look_up(sent, least, "window", FREQUENT).where("key > least").groupBy("row")
+                    .agg(F.sort_array(F.collect_set("place")).alias("places")), "repeats")
+    discard(sent, least)
     schema = T.StructType([T.StructField(key, rows.schema["key"].dataType), T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType()), T.StructField("kept", T.StringType())])
 

@@ -8,11 +8,17 @@ job never falls back to a machine-local folder.
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseroll.sinks.tables import TableSpec, long_table, wide_table
 
+#: Whether Spark removes the shuffle files of a query as soon as it ends.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Folders of the staged tables that are still referred to.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; raises if none is configured."""
@@ -29,10 +35,26 @@ def fresh_location(spark: SparkSession, label: str) -> str:
 
 def staged(frame: DataFrame, label: str) -> DataFrame:
     """``frame`` written to a folder of its own and read back, so that every later use sees
-    the same rows, also when the tables it was read from are written meanwhile."""
-    path = fresh_location(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    the same rows, also when the tables it was read from are written meanwhile. The shuffle
+    files behind it are removed, since later uses read the folder."""
+    spark, path = frame.sparkSession, fresh_location(frame.sparkSession, label)
+    before = spark.conf.get(CLEAN_UP, "false")
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of tables that ``staged`` returned and that nothing will read again."""
+    for table in tables:
+        spark = table.sparkSession
+        folder = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def fresh_database(spark: SparkSession, label: str) -> str:

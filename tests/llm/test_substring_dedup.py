@@ -1,8 +1,10 @@
+import glob
 import random
 import re
 
 from pulseroll.llm import substring_dedup
 from pulseroll.llm.substring_dedup import drop_repeated_passages
+from pulseroll.storage import shared_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -43,3 +45,12 @@ def test_a_passage_in_most_documents_is_not_held_by_one_task(spark, monkeypatch)
     got = drop_repeated_passages(documents)
     assert {(r.doc_id, r.n_removed, r.kept.split()[-1]) for r in got.collect()} == {(i, 13 * (i > 0), f"own{i}") for i in range(3000)}
     assert plans and not any("FlatMapGroupsInArrow" in plan for plan in plans)
+
+
+def test_only_the_table_that_the_result_reads_stays_on_disk(spark):
+    folders = lambda: set(glob.glob(shared_dir(spark).removeprefix("file:") + "/pulseroll/*"))
+    before = folders()
+    passage = " ".join(f"w{i}" for i in range(20))
+    got = drop_repeated_passages(spark.range(50).selectExpr("id doc_id", f"concat('{passage} own', id) text"))
+    assert len(folders() - before) == 1
+    assert got.where("n_removed = 20").count() == 49
