@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from pulseroll.llm.tables import cells_of, components, count_cells, look_up, stored
 from pulseroll.llm.words import BASE, Words, chunks, mix, split_words, windows
+from pulseroll.storage import discard
 
 
 #: Words and shingles are counted in so many cells each, as a power of two.
@@ -143,14 +144,14 @@ def near_duplicates(documents: DataFrame, *, key: str = "doc_id", text: str = "t
     some = described.where("n > 0")
     members = stored(some.groupBy("group", "set").agg(F.min("n").alias("n"), F.min("sketch").alias("sketch")), "members")
     heads = members.groupBy("group").agg(F.min("set").alias("head"))
-    groups = some.groupBy("group").agg(F.min("n").alias("n"), F.first("prefix").alias("prefix"), (F.min("set") != F.max("set")).alias("mixed"))
+    groups = stored(some.groupBy("group").agg(F.min("n").alias("n"), F.first("prefix").alias("prefix"), (F.min("set") != F.max("set")).alias("mixed")), "groups")
     postings = groups.select("group", "n", "mixed", F.posexplode("prefix").alias("place", "token"))
-    shared = postings.groupBy("token").agg(F.sum(F.when(F.col("mixed"), 2).otherwise(1)).alias("sets")).where("sets > 1")
-    live = stored(postings.drop("mixed").join(shared.select("token"), "token"), "postings")
+    shared = stored(postings.groupBy("token").agg(F.sum(F.when(F.col("mixed"), 2).otherwise(1)).alias("sets")).where("sets > 1").select("token"), "shared")
+    live = stored(postings.drop("mixed").join(shared, "token"), "postings")
+    discard(groups, shared)
 
-    def sets_of(pairs: DataFrame) -> DataFrame:
-        """Shingle sets of the members that pairs name."""
-        wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "wanted")
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        """Shingle sets of these members."""
         few = wanted.count() <= broadcast_sets
 
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,14 +182,18 @@ def near_duplicates(documents: DataFrame, *, key: str = "doc_id", text: str = "t
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        """The pairs that link."""
+        """The pairs that link, stored."""
         near = (pairs.join(members.select(F.col("set").alias("a"), "n", F.col("sketch").alias("x")), "a")
                 .join(members.select(F.col("set").alias("b"), F.col("n").alias("m"), F.col("sketch").alias("y")), "b"))
         near = stored(near.mapInArrow(plausible, "a long, b long"), "pairs")
-        sets = sets_of(near)
-        return (near.join(sets.select(F.col("set").alias("a"), F.col("ranks").alias("x")), "a")
-                .join(sets.select(F.col("set").alias("b"), F.col("ranks").alias("y")), "b")
-                .select("a", "b", "x", "y").mapInArrow(similar, "a long, b long"))
+        wanted = stored(near.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "wanted")
+        sets = sets_of(wanted)
+        links = (near.join(sets.select(F.col("set").alias("a"), F.col("ranks").alias("x")), "a")
+                 .join(sets.select(F.col("set").alias("b"), F.col("ranks").alias("y")), "b")
+                 .select("a", "b", "x", "y").mapInArrow(similar, "a long, b long"))
+        links = stored(links, "links")
+        discard(near, wanted)
+        return links
 
     def may_link(n: str, place: str, m: str, other: str) -> Column:
         """Length and position bounds of two sets that meet at these places of their order."""
@@ -206,28 +211,34 @@ def near_duplicates(documents: DataFrame, *, key: str = "doc_id", text: str = "t
         for i in range(partners)])
     nearest = (chosen.join(heads, "group").select(F.col("head").alias("a"), F.explode(F.array(*[f"p{i}.group" for i in range(partners)])).alias("group"))
                .join(heads, "group").where("a != head").select(F.least("a", "head").alias("a"), F.greatest("a", "head").alias("b")))
-    links = stored(verified(within.union(nearest).distinct()), "links")
+    links = verified(within.union(nearest).distinct())
 
     # A group's members in one component are a part of it. Parts of different components are
     # joined where their common shingles begin: not where both had the same one just before.
     roots = components(links).select(F.col("node").alias("set"), "root")
     parts = stored(members.select("group", "set").join(roots, "set", "left").withColumn("root", F.coalesce("root", "set")), "parts")
     known = stored(live.join(parts.select("group", "root").distinct(), "group"), "known")
+    discard(live)
     between = known.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("token")
     order = Window.partitionBy("group", "root").orderBy("place")
     left = stored(known.join(between, "token").select("*", *[F.lag("token", i).over(order).alias(f"before{i}") for i in (1, 2)]), "open")
+    discard(known)
     went_on = reduce(or_, [F.col(f"x.before{i}") == F.col(f"y.before{j}") for i in (1, 2) for j in (1, 2)])
     met = (left.alias("x").join(left.alias("y"), "token")
            .where((F.col("x.root") < F.col("y.root")) & may_link("x.n", "x.place", "y.n", "y.place") & ~F.coalesce(went_on, F.lit(False)))
            .select(*[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in "xy" for c in ("group", "root")]).distinct())
     rest = (met.join(parts.toDF("a", "x_group", "x_root"), ["x_group", "x_root"])
             .join(parts.toDF("b", "y_group", "y_root"), ["y_group", "y_root"]).select("a", "b"))
-    roots = components(links.union(verified(rest))).select(F.col("node").alias("set"), "root")
+    more = verified(rest)
+    discard(members, parts, left)
+    roots = components(links.union(more)).select(F.col("node").alias("set"), "root")
+    discard(links, more)
 
     sizes = some.groupBy("set").agg(F.min("key").alias("least"), F.count("*").alias("rows"))
     rooted = stored(sizes.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set")), "roots")
     least = rooted.groupBy("root").agg(F.min("least").alias("component"), F.count("*").alias("rows"))
     named = look_up(rooted.select("set", "root", F.col("rows").alias("copies")), least, "root")
     placed = look_up(some.select("key", "n", "set"), named.select("set", "component", F.col("copies").alias("rows")), "set")
-    return (placed.select("key", "n", "component").union(described.where("n = 0").select("key", "n", F.col("key").alias("component")))
-            .toDF(key, "n_shingles", "component_id"))
+    result = stored(placed.select("key", "n", "component").union(described.where("n = 0").select("key", "n", F.col("key").alias("component"))), "components")
+    discard(described, rooted)
+    return result.toDF(key, "n_shingles", "component_id")

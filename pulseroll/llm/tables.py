@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseroll.llm.words import chunks
-from pulseroll.storage import staged
+from pulseroll.storage import discard, staged
 
 #: Cells that are counted and shipped together.
 SLICE = 1 << 18
@@ -82,12 +82,14 @@ def components(links: DataFrame) -> DataFrame:
     smallest node, ``root``. Labels spread along links and jump along themselves, so the
     number of rounds grows with the logarithm of a component's width."""
     both = stored(links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
-    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.col("node"), F.min("b")).alias("root")), "labels")
+    last = labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.col("node"), F.min("b")).alias("root")), "labels")
     while True:
         near = both.join(labels, both.b == labels.node).groupBy("a").agg(F.min("root").alias("near"))
         spread = labels.join(near, labels.node == near.a).select("node", F.least("root", "near").alias("next"), F.col("root").alias("was"))
         above = labels.select(F.col("node").alias("next"), F.col("root").alias("above"))
         moved = stored(spread.join(above, "next", "left").select("node", F.least("next", "above").alias("root"), "was"), "labels")
-        labels = moved.select("node", "root")
+        discard(last)
+        last, labels = moved, moved.select("node", "root")
         if moved.where("root != was").isEmpty():
+            discard(both)
             return labels

@@ -1,5 +1,6 @@
 """Components are compared with those of all pairs of small documents."""
 
+import glob
 import random
 import re
 
@@ -7,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from pulseroll.llm.jaccard_join import least_apart, near_duplicates, sketch
+from pulseroll.storage import shared_dir
 
 
 def shingles(text):
@@ -62,3 +64,11 @@ def test_null_and_shared_keys(spark):
     got = near_duplicates(spark.createDataFrame([(k, t, 1) for k, t in rows], "doc_id long, text string, root int"))
     found = sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in got.collect())
     assert found == [(0, 0, 0), (0, 2, 0), (0, 2, 0), (0, 2, 3), (3, 1, 3), (3, 1, 3), (3, 2, 3), (5, 2, 3)]
+
+
+def test_only_tables_that_the_result_reads_stay_on_disk(spark):
+    files = lambda: set(glob.glob(shared_dir(spark).removeprefix("file:") + "/pulseroll/*"))
+    before = files()
+    got = near_duplicates(spark.range(60).selectExpr("id doc_id", "concat('a b c d e f g h i j k l m n o p q r s t u v ', id % 20) text"))
+    assert {tuple(r) for r in got.select("n_shingles", "component_id").collect()} == {(19, 0)}
+    assert {folder.rsplit("/", 1)[1].split("-")[0] for folder in files() - before} <= {"components", "labels"}
