@@ -132,17 +132,18 @@ def near_duplicates(documents: DataFrame, *, key: str = "doc_id", text: str = "t
                 prefix = ranks[:n - -(-percent * n // 100) + 1]
                 rows.append((n, _signature(ranks), _signature(np.append(prefix, np.uint64(n))), prefix.view(np.int64), sketch(ranks))
                             if n else (0, None, None, None, None))
-            yield pa.record_batch([part["key"], *[pa.array(values, kind) for values, kind in zip(
+            yield pa.record_batch([part["key"], part["origin"], *[pa.array(values, kind) for values, kind in zip(
                 zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()))]],
-                names=["key", "n", "set", "group", "prefix", "sketch"])
+                names=["key", "origin", "n", "set", "group", "prefix", "sketch"])
 
-    source = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    schema = T.StructType([source.schema["key"], *[T.StructField(c, T.LongType()) for c in ("n", "set", "group")],
+    # The origin of a set is the hash of a text that has it, by which the text is found again.
+    source = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(F.col(text)).alias("origin"))
+    schema = T.StructType([source.schema["key"], *[T.StructField(c, T.LongType()) for c in ("origin", "n", "set", "group")],
                            T.StructField("prefix", T.ArrayType(T.LongType())), T.StructField("sketch", T.BinaryType())])
     described = stored(source.mapInArrow(describe, schema), "sets")
 
     some = described.where("n > 0")
-    members = stored(some.groupBy("group", "set").agg(F.min("n").alias("n"), F.min("sketch").alias("sketch")), "members")
+    members = stored(some.groupBy("group", "set").agg(F.min("n").alias("n"), F.min("sketch").alias("sketch"), F.min("origin").alias("origin")), "members")
     heads = members.groupBy("group").agg(F.min("set").alias("head"))
     groups = stored(some.groupBy("group").agg(F.min("n").alias("n"), F.first("prefix").alias("prefix"), (F.min("set") != F.max("set")).alias("mixed")), "groups")
     postings = groups.select("group", "n", "mixed", F.posexplode("prefix").alias("place", "token"))
@@ -151,8 +152,9 @@ def near_duplicates(documents: DataFrame, *, key: str = "doc_id", text: str = "t
     discard(groups, shared)
 
     def sets_of(wanted: DataFrame) -> DataFrame:
-        """Shingle sets of these members."""
+        """Shingle sets of these members. Unless they are very many, only their texts are split again."""
         few = wanted.count() <= broadcast_sets
+        texts = source.join(F.broadcast(wanted.select("origin")), "origin", "left_semi") if few else source
 
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in chunks(batches):
@@ -160,8 +162,8 @@ def near_duplicates(documents: DataFrame, *, key: str = "doc_id", text: str = "t
                 yield pa.record_batch({"set": pa.array([_signature(r) for r in found], pa.int64()),
                                        "ranks": pa.array([r.tobytes() for r in found], pa.binary())})
 
-        built = source.select("text").mapInArrow(build, "set long, ranks binary")
-        return built.join(F.broadcast(wanted) if few else wanted, "set").groupBy("set").agg(F.first("ranks").alias("ranks"))
+        built = texts.select("text").mapInArrow(build, "set long, ranks binary")
+        return built.join(F.broadcast(wanted.select("set")) if few else wanted.select("set"), "set").groupBy("set").agg(F.first("ranks").alias("ranks"))
 
     def plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pairs whose sketches don't show that they differ too much."""
@@ -186,7 +188,8 @@ def near_duplicates(documents: DataFrame, *, key: str = "doc_id", text: str = "t
         near = (pairs.join(members.select(F.col("set").alias("a"), "n", F.col("sketch").alias("x")), "a")
                 .join(members.select(F.col("set").alias("b"), F.col("n").alias("m"), F.col("sketch").alias("y")), "b"))
         near = stored(near.mapInArrow(plausible, "a long, b long"), "pairs")
-        wanted = stored(near.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "wanted")
+        wanted = near.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+        wanted = stored(wanted.join(members.select("set", "origin"), "set"), "wanted")
         sets = sets_of(wanted)
         links = (near.join(sets.select(F.col("set").alias("a"), F.col("ranks").alias("x")), "a")
                  .join(sets.select(F.col("set").alias("b"), F.col("ranks").alias("y")), "b")

@@ -72,3 +72,20 @@ def test_only_tables_that_the_result_reads_stay_on_disk(spark):
     got = near_duplicates(spark.range(60).selectExpr("id doc_id", "concat('a b c d e f g h i j k l m n o p q r s t u v ', id % 20) text"))
     assert {tuple(r) for r in got.select("n_shingles", "component_id").collect()} == {(19, 0)}
     assert {folder.rsplit("/", 1)[1].split("-")[0] for folder in files() - before} <= {"components", "labels"}
+
+
+def test_only_texts_of_sets_to_compare_are_split_again(spark, monkeypatch):
+    near = "a b c d e f g h i j k l m n o p q r s t u v "
+    rows = [(0, near + "w"), (1, near + "x"), (2, (near + "x").upper()), *[(i, " ".join(f"{i}.{j}" for j in range(20))) for i in range(3, 40)]]
+    documents, split = spark.createDataFrame(rows, "doc_id long, text string"), []
+    whole = type(documents).mapInArrow
+
+    def watched(frame, function, *args, **kwargs):
+        if frame.columns == ["text"] and function.__name__ == "build":
+            split.append(frame.count())
+        return whole(frame, function, *args, **kwargs)
+
+    monkeypatch.setattr(type(documents), "mapInArrow", watched)
+    got = {r.doc_id: r.component_id for r in near_duplicates(documents).collect()}
+    assert got == {i: i if i > 2 else 0 for i in range(40)}
+    assert split and max(split) <= 3
